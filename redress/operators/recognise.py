@@ -1,0 +1,86 @@
+"""Recognising text in uploaded documents that have no stored recogniser output.
+
+Three kinds of content are handled, all as ordered typed blocks
+``(upload_id, pos, block_type, text)``:
+
+* plain-text files (valid UTF-8): one LINE block per line;
+* PDFs with an uncompressed text layer: the strings shown by ``Tj`` text
+  operators, one LINE block each, in content-stream order;
+* images and other PDFs: only through a caller-supplied recogniser
+  function, run on executors with ``mapInPandas``. Without one they get no
+  block, so document analysis reports them as ``processing_failed`` rather
+  than inventing text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from redress.operators.documents import text_file_blocks
+
+BLOCKS_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("block_type", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
+# A literal string operand of the PDF "show text" operator: (text) Tj
+PDF_SHOW_TEXT = r"\(((?:[^()\\]|\\.)*)\)\s*Tj"
+
+Recogniser = Callable[[bytes], list[tuple[str, str]]]
+
+
+def content_kind(content) -> F.Column:
+    head = F.substring(content, 1, 5)
+    return (
+        F.when(head == F.lit(bytearray(b"%PDF-")), F.lit("pdf"))
+        .when(F.try_validate_utf8(content.cast("string")).isNotNull(), F.lit("text"))
+        .otherwise(F.lit("image"))
+    )
+
+
+def pdf_text_blocks(docs: DataFrame) -> DataFrame:
+    """LINE blocks from the literal strings of ``Tj`` operators of text-layer PDFs."""
+    latin = F.decode(F.col("content"), "ISO-8859-1")
+    shown = F.regexp_extract_all(latin, F.lit(PDF_SHOW_TEXT), 1)
+    unescaped = F.transform(shown, lambda s: F.regexp_replace(s, r"\\(.)", "$1"))
+    rows = docs.select("upload_id", F.posexplode(unescaped).alias("pos", "text"))
+    return rows.select("upload_id", F.col("pos").cast("int"), F.lit("LINE").alias("block_type"), "text")
+
+
+def _external_blocks(docs: DataFrame, recogniser: Recogniser) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = {"upload_id": [], "pos": [], "block_type": [], "text": []}
+            for upload_id, content in zip(batch["upload_id"], batch["content"]):
+                try:
+                    blocks = recogniser(bytes(content))
+                except Exception:  # an unreadable document yields no blocks
+                    continue
+                for pos, (kind, text) in enumerate(blocks):
+                    out["upload_id"].append(upload_id)
+                    out["pos"].append(pos)
+                    out["block_type"].append(kind)
+                    out["text"].append(text)
+            yield pd.DataFrame(out)
+
+    return docs.select("upload_id", "content").mapInPandas(run, BLOCKS_SCHEMA)
+
+
+def recognise_documents(landed: DataFrame, recogniser: Recogniser | None = None) -> DataFrame:
+    """Typed blocks of each landed document (upload_id, content) by its content kind."""
+    kinds = landed.select("upload_id", "content", content_kind(F.col("content")).alias("_kind"))
+    text = text_file_blocks(kinds.where(F.col("_kind") == "text"))
+    pdf = pdf_text_blocks(kinds.where(F.col("_kind") == "pdf"))
+    out = text.unionByName(pdf)
+    if recogniser is not None:
+        pdf_ids = pdf.select("upload_id").distinct()
+        rest = kinds.where(F.col("_kind") != "text").join(pdf_ids, "upload_id", "left_anti")
+        out = out.unionByName(_external_blocks(rest, recogniser))
+    return out

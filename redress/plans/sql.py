@@ -1,0 +1,2 @@
+"""Placeholder until reference SQL is added beside each query."""
+REFERENCE_SQL: dict[str, str] = {}
