@@ -218,3 +218,37 @@ def document_status_checks_job(spark: SparkSession, tables_dir: str) -> DataFram
         read_table(spark, tables_dir, "upload_requests"),
         read_table(spark, tables_dir, "ocr_blocks"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the paging answers are.
+RANKING_PAGE_REQUESTS_SQL = """
+WITH req AS (
+  SELECT * FROM api_requests
+  WHERE coalesce(check_name, '') = '' AND coalesce(company, '') = '' AND coalesce(more, '') <> ''),
+p AS (
+  SELECT request_id,
+         CASE WHEN more IN ('top_companies', 'top_issues') THEN more END AS dataset,
+         CASE WHEN more IN ('top_companies', 'top_issues') THEN CAST(least(greatest(
+           CASE WHEN regexp_full_match(trim("limit"), '[+-]?[0-9]+') THEN TRY_CAST(trim("limit") AS HUGEINT) ELSE 8 END,
+           1), 50) AS INTEGER) END AS page_limit,
+         CASE WHEN more IN ('top_companies', 'top_issues') THEN CAST(least(greatest(
+           CASE WHEN regexp_full_match(trim("offset"), '[+-]?[0-9]+') THEN TRY_CAST(trim("offset") AS HUGEINT) ELSE 0 END,
+           0), 10000) AS INTEGER) END AS page_offset,
+         CASE WHEN more IN ('top_companies', 'top_issues') THEN NULL ELSE 'unknown_dataset' END AS error
+  FROM req),
+ranks AS (
+  SELECT 'top_companies' AS dataset, company AS label, COUNT(*) AS count,
+         CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, company ASC NULLS LAST) AS INTEGER) AS rank
+  FROM complaints GROUP BY company
+  UNION ALL
+  SELECT 'top_issues', issue, COUNT(*),
+         CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, issue ASC NULLS LAST) AS INTEGER)
+  FROM complaints GROUP BY issue),
+hits AS (
+  SELECT p.request_id, p.dataset, p.page_limit, p.page_offset, r.rank, r.label, r.count, p.error
+  FROM p JOIN ranks r ON r.dataset = p.dataset AND r.rank > p.page_offset AND r.rank <= p.page_offset + p.page_limit)
+SELECT * FROM hits
+UNION ALL
+SELECT request_id, dataset, page_limit, page_offset, NULL, NULL, NULL, error
+FROM p WHERE request_id NOT IN (SELECT request_id FROM hits)
+"""

@@ -148,3 +148,135 @@ def curate_complaints_job(spark: SparkSession, tables_dir: str, output: str | No
     return spark.read.parquet(f"{base}/complaints").select(
         *X.FIELDS, "narrative_clean", "narrative_word_count", F.col("year").cast("int").alias("year")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over tables named as in the folder.
+# WS is one Unicode white-space character (the White_Space property plus U+001C..U+001F).
+WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+NON_WS = WS.replace("[", "[^", 1)
+
+CLEAN_NARRATIVES_SQL = f"""
+SELECT complaint_id,
+       regexp_replace(regexp_replace(narrative, '{WS}+', ' ', 'g'), '^ | $', '', 'g') AS narrative_clean,
+       CAST(coalesce(len(regexp_extract_all(narrative, '{NON_WS}+')), 0) AS INTEGER) AS narrative_word_count
+FROM complaints
+"""
+
+ELIGIBLE_NARRATIVES_SQL = f"""
+SELECT DISTINCT complaint_id, narrative_clean, narrative_word_count FROM ({CLEAN_NARRATIVES_SQL.replace(
+    "FROM complaints", "FROM complaints WHERE narrative IS NOT NULL AND narrative <> ''")})
+WHERE narrative_word_count >= 5
+"""
+
+TRUNCATE_NARRATIVE_BYTES_SQL = """
+WITH c AS (
+  SELECT complaint_id,
+         CASE WHEN strlen(narrative) <= 4900 THEN narrative
+              ELSE left(narrative, len(list_filter(range(1, 4901), lambda i: strlen(left(narrative, i)) <= 4900)))
+         END AS narrative_cut
+  FROM complaints WHERE narrative IS NOT NULL)
+SELECT complaint_id, narrative_cut, CAST(strlen(narrative_cut) AS INTEGER) AS n_bytes FROM c
+"""
+
+FIRST_NARRATIVES_SQL = """
+WITH f AS (SELECT DISTINCT complaint_id, narrative FROM complaints WHERE narrative IS NOT NULL
+           ORDER BY complaint_id, narrative LIMIT 500)
+SELECT complaint_id,
+       CASE WHEN strlen(narrative) <= 4900 THEN narrative
+            ELSE left(narrative, len(list_filter(range(1, 4901), lambda i: strlen(left(narrative, i)) <= 4900)))
+       END AS narrative
+FROM f
+"""
+
+NARRATIVE_PREVIEWS_SQL = """
+SELECT complaint_id, left(narrative, 60) AS preview_60, left(narrative, 150) AS preview_150
+FROM complaints WHERE narrative IS NOT NULL
+"""
+
+COMPANY_NARRATIVES_SQL = """
+WITH c AS (SELECT DISTINCT company, complaint_id, narrative FROM complaints WHERE company IS NOT NULL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY company ORDER BY complaint_id, narrative NULLS FIRST) AS rn FROM c),
+k AS (SELECT * FROM r WHERE rn <= 15 AND narrative IS NOT NULL AND narrative <> '')
+SELECT company, CAST(ROW_NUMBER() OVER (PARTITION BY company ORDER BY rn) AS INTEGER) AS position,
+       complaint_id, narrative
+FROM k
+"""
+
+COMPANY_CONTEXT_SQL = """
+WITH c AS (SELECT DISTINCT company, complaint_id, narrative FROM complaints
+           WHERE company IS NOT NULL AND narrative IS NOT NULL AND narrative <> ''),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY company ORDER BY complaint_id, narrative) AS rn FROM c)
+SELECT company, CAST(COUNT(*) AS INTEGER) AS n_narratives,
+       string_agg(narrative, chr(10) || chr(10) ORDER BY rn) AS context
+FROM r WHERE rn <= 15 GROUP BY company
+"""
+
+DUPLICATE_COMPLAINT_IDS_SQL = """
+WITH v AS (SELECT complaint_id, date_received, company, product, issue, state, timely_response, narrative,
+                  COUNT(*) AS n FROM complaints GROUP BY ALL)
+SELECT complaint_id, CAST(SUM(n) AS BIGINT) AS n_rows, COUNT(*) AS n_versions, COUNT(*) > 1 AS conflicting
+FROM v GROUP BY complaint_id HAVING SUM(n) >= 2
+"""
+
+COMPANY_COMPLAINTS_SQL = """
+SELECT * FROM complaints WHERE company = 'MERIDIAN INFORMATION SOLUTIONS INC.'
+"""
+
+CURRENT_SCORES_CTE = """
+current_scores AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY complaint_id
+                                 ORDER BY scored_at DESC, model_version DESC, sentiment DESC, positive_score DESC) AS rn
+    FROM narrative_sentiment) WHERE rn = 1)
+"""
+
+LATEST_NARRATIVE_SENTIMENT_SQL = f"""
+WITH {CURRENT_SCORES_CTE}
+SELECT complaint_id, sentiment, positive_score, negative_score, neutral_score, mixed_score, model_version, scored_at
+FROM current_scores
+"""
+
+SENTIMENT_BREAKDOWN_SQL = f"""
+WITH {CURRENT_SCORES_CTE}
+SELECT sentiment, COUNT(*) AS count FROM current_scores GROUP BY sentiment ORDER BY count DESC, sentiment
+"""
+
+SENTIMENT_WITH_COMPLAINTS_SQL = f"""
+WITH {CURRENT_SCORES_CTE}, rows AS (SELECT DISTINCT * FROM complaints)
+SELECT r.complaint_id, r.date_received, r.company, r.issue, r.timely_response,
+       s.sentiment, s.positive_score, s.negative_score, s.neutral_score, s.mixed_score
+FROM rows r JOIN current_scores s ON r.complaint_id = s.complaint_id
+"""
+
+UNSCORED_NARRATIVES_SQL = """
+SELECT complaint_id, CAST(MAX(strlen(narrative)) AS INTEGER) AS narrative_bytes
+FROM complaints
+WHERE narrative IS NOT NULL AND narrative <> ''
+  AND complaint_id NOT IN (SELECT complaint_id FROM narrative_sentiment)
+GROUP BY complaint_id
+"""
+
+ORPHAN_SENTIMENT_ROWS_SQL = """
+SELECT complaint_id, COUNT(*) AS n_rows, MAX(scored_at) AS last_scored_at
+FROM narrative_sentiment
+WHERE complaint_id NOT IN (SELECT complaint_id FROM complaints)
+GROUP BY complaint_id
+"""
+
+MONTHLY_SENTIMENT_TREND_SQL = f"""
+WITH {CURRENT_SCORES_CTE},
+pairs AS (SELECT DISTINCT complaint_id, strftime(date_received, '%Y-%m') AS month FROM complaints),
+c AS (SELECT p.month, s.sentiment, COUNT(*) AS count FROM pairs p JOIN current_scores s USING (complaint_id)
+      GROUP BY p.month, s.sentiment)
+SELECT month, sentiment, count, CAST(count AS DOUBLE) / SUM(count) OVER (PARTITION BY month) AS share FROM c
+"""
+
+COMPANY_SENTIMENT_PROFILE_SQL = f"""
+WITH {CURRENT_SCORES_CTE},
+pairs AS (SELECT DISTINCT complaint_id, company FROM complaints),
+j AS (SELECT p.company, s.sentiment, s.negative_score FROM pairs p JOIN current_scores s USING (complaint_id))
+SELECT company, COUNT(*) AS scored, COUNT(*) FILTER (WHERE sentiment = 'NEGATIVE') AS negative,
+       CAST(COUNT(*) FILTER (WHERE sentiment = 'NEGATIVE') AS DOUBLE) / COUNT(*) AS negative_share,
+       AVG(negative_score) AS mean_negative_score
+FROM j GROUP BY company
+"""

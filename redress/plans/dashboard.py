@@ -175,3 +175,35 @@ def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, output: str | N
     long_form = cut_lineage(long_form)
     publish_dashboard(long_form, errors, output or f"{work_dir(spark, 'dashboard')}/snapshot")
     return long_form
+
+
+# Reference SQL (DuckDB dialect) of the six datasets in long form.
+DASHBOARD_SNAPSHOT_SQL = """
+WITH current_scores AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY complaint_id
+                                 ORDER BY scored_at DESC, model_version DESC, sentiment DESC) AS rn
+    FROM narrative_sentiment) WHERE rn = 1),
+m AS (SELECT strftime(date_received, '%Y-%m') AS label, COUNT(*) AS value FROM complaints GROUP BY 1),
+t AS (SELECT timely_response AS label, COUNT(*) AS value FROM complaints GROUP BY 1),
+s AS (SELECT sentiment AS label, COUNT(*) AS value FROM current_scores GROUP BY 1),
+c AS (SELECT company AS label, COUNT(*) AS value FROM complaints GROUP BY 1),
+i AS (SELECT issue AS label, COUNT(*) AS value FROM complaints GROUP BY 1)
+SELECT 'monthly_trend' AS dataset, CAST(ROW_NUMBER() OVER (ORDER BY label) AS INTEGER) AS position, label, value FROM m
+UNION ALL
+SELECT 'response_timeliness', CAST(ROW_NUMBER() OVER (ORDER BY label NULLS LAST) AS INTEGER), label, value FROM t
+UNION ALL
+SELECT 'summary_stats', 1, 'total_complaints', COUNT(*) FROM complaints
+UNION ALL
+SELECT 'summary_stats', 2, 'unique_companies', COUNT(DISTINCT company) FROM complaints
+UNION ALL
+SELECT 'summary_stats', 3, 'states_represented', COUNT(DISTINCT state) FROM complaints
+UNION ALL
+SELECT 'sentiment_breakdown', CAST(ROW_NUMBER() OVER (ORDER BY value DESC, label) AS INTEGER), label, value FROM s
+UNION ALL
+SELECT * FROM (SELECT 'top_companies', CAST(ROW_NUMBER() OVER (ORDER BY value DESC, label NULLS LAST) AS INTEGER) AS p,
+                      label, value FROM c) WHERE p <= 8
+UNION ALL
+SELECT * FROM (SELECT 'top_issues', CAST(ROW_NUMBER() OVER (ORDER BY value DESC, label NULLS LAST) AS INTEGER) AS p,
+                      label, value FROM i) WHERE p <= 8
+"""

@@ -153,3 +153,30 @@ def document_result_files_job(spark: SparkSession, tables_dir: str, output: str
     path = output or f"{work_dir(spark, 'document_results')}/results"
     write_result_objects(D.latest_results(_analysis(spark, tables_dir)), path)
     return D.stored_result_view(read_result_objects(spark, path))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over tables named as in the folder.
+# WS is one Unicode white-space character (the White_Space property plus U+001C..U+001F).
+WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+LINE_TEXT_CTE = """
+blocks AS (SELECT upload_id, pos, any_value(block_type) AS block_type, any_value(text) AS text
+           FROM ocr_blocks GROUP BY upload_id, pos),
+line_text AS (
+  SELECT upload_id,
+         coalesce(string_agg(coalesce(text, ''), chr(10) ORDER BY pos) FILTER (WHERE block_type = 'LINE'), '')
+           AS extracted_text,
+         CAST(COUNT(*) FILTER (WHERE block_type = 'LINE') AS INTEGER) AS n_lines
+  FROM blocks GROUP BY upload_id)
+"""
+
+OCR_LINE_TEXT_SQL = f"""
+WITH {LINE_TEXT_CTE}
+SELECT upload_id, extracted_text, n_lines FROM line_text
+"""
+
+BLANK_DOCUMENT_ROUTING_SQL = f"""
+WITH {LINE_TEXT_CTE}
+SELECT upload_id, CASE WHEN regexp_full_match(extracted_text, '{WS}*') THEN 'no_text' ELSE 'analyse' END AS route
+FROM line_text
+"""

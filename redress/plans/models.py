@@ -92,3 +92,31 @@ def classification_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def company_summary_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_prompts(_complaints(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) of the company-prior baseline report.
+CLASSIFICATION_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT complaint_id, company, issue FROM complaints WHERE company IS NOT NULL),
+ci AS (SELECT company, issue, COUNT(*) AS n FROM r GROUP BY company, issue),
+prior AS (SELECT company, issue AS prediction FROM (
+            SELECT *, ROW_NUMBER() OVER (PARTITION BY company ORDER BY n DESC, issue) AS rn FROM ci) WHERE rn = 1),
+p AS (SELECT r.issue AS label, prior.prediction FROM r JOIN prior USING (company)),
+classes AS (SELECT label AS class FROM p UNION SELECT prediction FROM p),
+sup AS (SELECT label AS class, COUNT(*) AS support FROM p GROUP BY label),
+pre AS (SELECT prediction AS class, COUNT(*) AS predicted FROM p GROUP BY prediction),
+hit AS (SELECT label AS class, COUNT(*) AS tp FROM p WHERE label = prediction GROUP BY label),
+m AS (SELECT c.class, coalesce(sup.support, 0) AS support, coalesce(pre.predicted, 0) AS predicted,
+             coalesce(hit.tp, 0) AS tp
+      FROM classes c LEFT JOIN sup USING (class) LEFT JOIN pre USING (class) LEFT JOIN hit USING (class)),
+k AS (SELECT class, support,
+             CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+             CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall FROM m),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM k),
+n AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE label = prediction) AS tp FROM p)
+SELECT class, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'accuracy', tp / n, tp / n, tp / n, n FROM n
+UNION ALL SELECT 'macro avg', AVG(precision), AVG(recall), AVG(f1), (SELECT n FROM n) FROM f
+UNION ALL SELECT 'weighted avg', SUM(precision * support) / SUM(support), SUM(recall * support) / SUM(support),
+                 SUM(f1 * support) / SUM(support), (SELECT n FROM n) FROM f
+"""

@@ -71,3 +71,90 @@ def company_on_time_rates_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def company_monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.company_monthly_trend(_complaints(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over tables named as in the folder.
+
+TOP_COMPANIES_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, company, complaint_count FROM (
+  SELECT company, COUNT(*) AS complaint_count,
+         ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, company ASC NULLS LAST) AS rank
+  FROM complaints GROUP BY company)
+WHERE rank BETWEEN 1 AND 8
+"""
+
+TOP_ISSUES_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, issue, issue_count FROM (
+  SELECT issue, COUNT(*) AS issue_count,
+         ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, issue ASC NULLS LAST) AS rank
+  FROM complaints GROUP BY issue)
+WHERE rank BETWEEN 1 AND 8
+"""
+
+MONTHLY_TREND_SQL = """
+SELECT strftime(date_received, '%Y-%m') AS month, COUNT(*) AS complaints
+FROM complaints GROUP BY 1 ORDER BY 1
+"""
+
+RESPONSE_TIMELINESS_SQL = """
+SELECT timely_response, COUNT(*) AS count FROM complaints GROUP BY timely_response
+"""
+
+SUMMARY_STATS_SQL = """
+SELECT COUNT(*) AS total_complaints, COUNT(DISTINCT company) AS unique_companies,
+       COUNT(DISTINCT state) AS states_represented
+FROM complaints
+"""
+
+ON_TIME_RATE_SQL = """
+SELECT yes_rows, all_rows,
+       CAST(floor(CAST(yes_rows AS DOUBLE) / NULLIF(all_rows, 0) * 100 + 0.5) AS BIGINT) AS on_time_pct
+FROM (SELECT COUNT(*) FILTER (WHERE timely_response = 'Yes') AS yes_rows, COUNT(*) AS all_rows FROM complaints)
+"""
+
+TIMELINESS_LABELS_SQL = """
+SELECT CASE WHEN timely_response = 'Yes' THEN 'Timely' ELSE 'Untimely' END AS label, COUNT(*) AS count
+FROM complaints GROUP BY 1
+"""
+
+COMPANY_SHARE_OF_TOTAL_SQL = """
+WITH g AS (SELECT company, COUNT(*) AS complaint_count FROM complaints GROUP BY company),
+r AS (SELECT company, complaint_count,
+             ROW_NUMBER() OVER (ORDER BY complaint_count DESC, company ASC NULLS LAST) AS rank,
+             SUM(complaint_count) OVER (ORDER BY complaint_count DESC, company ASC NULLS LAST
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+             SUM(complaint_count) OVER () AS total
+      FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, company, complaint_count,
+       CAST(complaint_count AS DOUBLE) / total AS share, CAST(running AS DOUBLE) / total AS running_share
+FROM r
+"""
+
+ISSUE_RATIO_TO_MAX_SQL = """
+WITH g AS (SELECT issue, COUNT(*) AS issue_count FROM complaints GROUP BY issue)
+SELECT issue, issue_count, CAST(issue_count AS DOUBLE) / MAX(issue_count) OVER () AS ratio FROM g
+"""
+
+STATE_SUMMARY_SQL = """
+SELECT state, COUNT(*) AS complaints, COUNT(DISTINCT company) AS companies,
+       CAST(floor(CAST(COUNT(*) FILTER (WHERE timely_response = 'Yes') AS DOUBLE) / COUNT(*) * 100 + 0.5) AS BIGINT)
+         AS on_time_pct
+FROM complaints GROUP BY state
+"""
+
+COMPANY_ON_TIME_RATES_SQL = """
+WITH g AS (
+  SELECT company, COUNT(*) AS complaints, COUNT(*) FILTER (WHERE timely_response = 'Yes') AS yes_rows
+  FROM complaints GROUP BY company),
+p AS (SELECT *, CAST(floor(CAST(yes_rows AS DOUBLE) / complaints * 100 + 0.5) AS BIGINT) AS on_time_pct FROM g)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY on_time_pct ASC, complaints DESC, company ASC NULLS LAST) AS INTEGER) AS rank,
+       company, complaints, yes_rows, on_time_pct
+FROM p
+"""
+
+COMPANY_MONTHLY_TREND_SQL = """
+WITH c AS (SELECT company, strftime(date_received, '%Y-%m') AS month FROM complaints),
+g AS (SELECT company, month, COUNT(*) AS complaints FROM c GROUP BY company, month)
+SELECT company, month, complaints, CAST(complaints AS DOUBLE) / SUM(complaints) OVER (PARTITION BY month) AS share
+FROM g
+"""
