@@ -10,6 +10,8 @@ carry no meaning of their own, so they are renumbered by cluster size
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -44,22 +46,34 @@ def embed_texts(texts: DataFrame, text_col: str = "narrative_clean", dim: int =
     return unit.withColumn("embedding", vector_to_array("_unit", "float32")).drop("_tokens", "_tf", "_tfidf", "_unit")
 
 
-def best_kmeans(points: DataFrame, k: int = 8, seed: int = 42, n_init: int = 10, max_iter: int = 300):
+def best_kmeans(
+    points: DataFrame,
+    k: int = 8,
+    seed: int = 42,
+    n_init: int = 10,
+    max_iter: int = 300,
+    init_mode: str = "random",
+    parallel_fits: int = 4,
+):
     """Fit k-means from ``n_init`` seeds (``seed``, ``seed + 1``, ...) and keep the lowest cost.
 
-    ``points`` needs a ``features`` vector column; it is cached across fits.
-    Each fit runs to convergence (no centre moves), so the kept centres are
-    the means of their members.
+    ``points`` needs a ``features`` vector column; it is cached across fits,
+    and up to ``parallel_fits`` fits run as concurrent Spark jobs. Each fit
+    runs to convergence (no centre moves), so the kept centres are the means
+    of their members. Random initial centres are the default: on
+    near-orthogonal sentence vectors the k-means|| seeding tends to leave
+    single-point clusters and a higher cost.
     """
     points = points.persist()
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features",
-                       predictionCol="_cluster").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+
+    def fit(i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode=init_mode,
+                       featuresCol="features", predictionCol="_cluster").fit(points)
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, n_init))) as pool:
+        fits = list(pool.map(fit, range(n_init)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def cluster_points(points: DataFrame, k: int = 8, seed: int = 42, n_init: int = 10) -> DataFrame:
