@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redress.functions.parallel import spread
+
 MAX_UPLOAD_BYTES = 8 * 1024 * 1024
 MAX_NAME_CHARS = 200
 STRICT_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
@@ -72,7 +74,7 @@ def unpack_envelopes(requests: DataFrame) -> DataFrame:
     object (strict quoting, no trailing text); members that are not strings
     come back as their JSON text.
     """
-    distinct = requests.dropDuplicates(["upload_id"])
+    distinct = spread(requests, "upload_id").dropDuplicates(["upload_id"])
     raw = F.when(F.coalesce(F.col("body"), F.lit("")) == "", F.lit("{}")).otherwise(F.col("body"))
     wrapped = F.coalesce(F.col("is_base64_encoded"), F.lit(False))
     unwrapped = F.when(wrapped, F.try_validate_utf8(_lenient_base64(raw).cast("string"))).otherwise(raw)

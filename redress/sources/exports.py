@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from redress.functions.parallel import spread
 from redress.functions.text import clean_text, unicode_trim, word_count
 
 # Text fields equal to one of these tokens are read as null (the usual CSV null markers).
@@ -58,7 +59,7 @@ def split_export_records(exports: DataFrame) -> DataFrame:
                     n += 1
             yield pd.DataFrame({"export_id": ids, "record_no": numbers, "fields": fields})
 
-    files = exports.dropDuplicates(["export_id"]).select("export_id", "csv_text")
+    files = spread(exports, "export_id").dropDuplicates(["export_id"]).select("export_id", "csv_text")
     return files.mapInPandas(split, RECORDS_SCHEMA)
 
 

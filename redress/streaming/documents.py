@@ -43,7 +43,7 @@ def start_result_stream(
     checkpoint: str,
     blocks: DataFrame,
     lexicon: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int = 8,
 ):
     """Start the stream from ``landing`` to ``results_log``; runs until the landing table is drained."""
     source = (
