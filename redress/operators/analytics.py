@@ -7,7 +7,7 @@ and a null key forms its own group placed after all names of equal count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.params import (
@@ -129,12 +129,6 @@ def top_issues(complaints: DataFrame, limit=PAGE_LIMIT_DEFAULT, offset=PAGE_OFFS
     return ranking_page(complaints, "issue", "issue_count", limit, offset)
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row with a broadcast equi-join on a constant key."""
-    key = "_one"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(totals.withColumn(key, F.lit(0))), key).drop(key)
-
-
 def company_share_of_total(complaints: DataFrame) -> DataFrame:
     """Each company's share of all rows and the running share down the ranking."""
     counts = group_counts(complaints, "company", "complaint_count")
@@ -156,11 +150,12 @@ def company_share_of_total(complaints: DataFrame) -> DataFrame:
 def issue_ratio_to_max(complaints: DataFrame) -> DataFrame:
     """Each issue's count relative to the largest issue count."""
     counts = group_counts(complaints, "issue", "issue_count")
-    top = counts.agg(F.max("issue_count").alias("_max"))
-    return attach_totals(counts, top).select(
+    # The window runs over the aggregated rows only: one row per issue of the taxonomy.
+    largest = F.max("issue_count").over(Window.partitionBy(F.lit(0)))
+    return counts.select(
         "issue",
         "issue_count",
-        F.coalesce(F.try_divide(F.col("issue_count").cast("double"), F.col("_max")), F.lit(0.0)).alias("ratio"),
+        F.coalesce(F.try_divide(F.col("issue_count").cast("double"), largest), F.lit(0.0)).alias("ratio"),
     )
 
 
@@ -192,9 +187,6 @@ def company_monthly_trend(complaints: DataFrame) -> DataFrame:
     per = complaints.groupBy("company", year_month("date_received").alias("month")).agg(
         F.count(F.lit(1)).alias("complaints")
     )
-    month_totals = complaints.groupBy(year_month("date_received").alias("month")).agg(
-        F.count(F.lit(1)).alias("_month_total")
-    )
-    return per.join(month_totals, "month").select(
-        "company", "month", "complaints", (F.col("complaints") / F.col("_month_total")).alias("share")
-    )
+    # A month's total is the sum over its company groups, so one scan serves both.
+    month_total = F.sum("complaints").over(Window.partitionBy("month"))
+    return per.select("company", "month", "complaints", (F.col("complaints") / month_total).alias("share"))

@@ -14,6 +14,8 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from redress.session import cut_lineage
+
 
 def fit_issue_classifier(train: DataFrame, max_iter: int = 1000):
     """Fit on rows of (features, label)."""
@@ -39,6 +41,8 @@ def classification_report(predictions: DataFrame, label: str = "label", predicti
     denominator is 0 is 0.
     """
     pairs = predictions.groupBy(F.col(label).alias("t"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    # The confusion counts (at most classes squared rows) feed every metric; compute them once.
+    pairs = cut_lineage(pairs)
     support = pairs.groupBy(F.col("t").alias("class")).agg(F.sum("n").alias("support"))
     predicted = pairs.groupBy(F.col("p").alias("class")).agg(F.sum("n").alias("predicted"))
     hits = pairs.where(F.col("t") == F.col("p")).groupBy(F.col("t").alias("class")).agg(F.sum("n").alias("tp"))

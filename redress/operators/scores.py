@@ -9,7 +9,7 @@ order), then the greater ``positive_score``. It is picked with one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.text import utf8_length, year_month
@@ -66,10 +66,8 @@ def monthly_sentiment_trend(complaints: DataFrame, scores: DataFrame) -> DataFra
     counted = pairs.join(current, "complaint_id").groupBy("month", "sentiment").agg(
         F.count(F.lit(1)).alias("count")
     )
-    totals = counted.groupBy("month").agg(F.sum("count").alias("_month_total"))
-    return counted.join(totals, "month").select(
-        "month", "sentiment", "count", (F.col("count") / F.col("_month_total")).alias("share")
-    )
+    month_total = F.sum("count").over(Window.partitionBy("month"))
+    return counted.select("month", "sentiment", "count", (F.col("count") / month_total).alias("share"))
 
 
 def company_sentiment_profile(complaints: DataFrame, scores: DataFrame) -> DataFrame:

@@ -122,10 +122,8 @@ def cluster_issue_crosstab(clusters: DataFrame) -> DataFrame:
     """Distinct (complaint_id, issue) counts per cluster and issue, with the share of the cluster."""
     pairs = clusters.select("topic_cluster_id", "complaint_id", "issue").distinct()
     counts = pairs.groupBy("topic_cluster_id", "issue").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy("topic_cluster_id").agg(F.sum("count").alias("_total"))
-    return counts.join(totals, "topic_cluster_id").select(
-        "topic_cluster_id", "issue", "count", (F.col("count") / F.col("_total")).alias("share")
-    )
+    cluster_total = F.sum("count").over(Window.partitionBy("topic_cluster_id"))
+    return counts.select("topic_cluster_id", "issue", "count", (F.col("count") / cluster_total).alias("share"))
 
 
 def sample_ids(ids: DataFrame, n: int | None = 2000, seed: int = 42) -> DataFrame:

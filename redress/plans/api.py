@@ -42,23 +42,29 @@ def _empty(c: str):
 def ranked_heads(complaints: DataFrame) -> DataFrame:
     """The first ranks of both rankings, as far as any page can reach (offset 10,000 + 50).
 
-    Each is a bounded top-k over the group counts, so its size does not grow
-    with the data.
+    Company and issue counts come from one scan (grouping sets); each ranking
+    is then a bounded top-k over its groups, so its size does not grow with
+    the data. The result is materialised: every request reads it.
     """
+    grouped = complaints.groupingSets([[F.col("company")], [F.col("issue")]], "company", "issue").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")
+    )
     heads = []
-    for dataset, (key, count) in DATASETS.items():
-        counts = A.group_counts(complaints, key, count)
-        order = A.ranking_order(key, count)
+    for dataset, (key, _) in DATASETS.items():
+        # grouping_id is 1 for the company set (issue not grouped) and 2 for the issue set.
+        gid = 1 if key == "company" else 2
+        counts = grouped.where(F.col("_gid") == gid).select(key, "count")
+        order = A.ranking_order(key, "count")
         head = counts.orderBy(*order).limit(MAX_RANK)
         heads.append(
             head.select(
                 F.lit(dataset).alias("dataset"),
                 F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                 F.col(key).alias("label"),
-                F.col(count).alias("count"),
+                "count",
             )
         )
-    return heads[0].unionByName(heads[1])
+    return cut_lineage(heads[0].unionByName(heads[1]))
 
 
 def ranking_page_requests(requests: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def ranking_page_requests(requests: DataFrame, complaints: DataFrame) -> DataFra
         "request_id", "dataset", "page_limit", "page_offset",
         F.explode(F.sequence(F.col("page_offset") + 1, F.col("page_offset") + F.col("page_limit"))).alias("rank"),
     )
-    rows = wanted.join(ranked_heads(complaints), ["dataset", "rank"], "inner")
+    rows = cut_lineage(wanted.join(ranked_heads(complaints), ["dataset", "rank"], "inner"))
     answered = rows.select("request_id", "dataset", "page_limit", "page_offset", "rank", "label", "count",
                            F.lit(None).cast("string").alias("error"))
     empty_pages = valid.join(rows.select("request_id").distinct(), "request_id", "left_anti").select(
