@@ -170,8 +170,10 @@ def object_keys(requests: DataFrame) -> DataFrame:
 
 
 def upload_rejection_summary(requests: DataFrame) -> DataFrame:
-    """Upload outcomes per UTC day of receipt."""
-    outcomes = validate_uploads(requests).select(F.to_date("received_at").alias("day"), "status")
+    """Upload outcomes per UTC day of receipt, whatever the session time zone."""
+    session_zone = requests.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), session_zone))
+    outcomes = validate_uploads(requests).select(utc_day.alias("day"), "status")
     return outcomes.groupBy("day", "status").agg(F.count(F.lit(1)).alias("uploads"))
 
 
