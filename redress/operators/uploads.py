@@ -66,30 +66,43 @@ def _lenient_base64(body: Column) -> Column:
     return F.try_to_binary(padded, F.lit("base64"))
 
 
-def unpack_envelopes(requests: DataFrame) -> DataFrame:
-    """One row per distinct upload_id with ``readable``, ``filename`` and ``file_base64``.
+def _envelopes(requests: DataFrame) -> DataFrame:
+    """One row per distinct upload_id: the parsed envelope and the payload checks, computed once.
 
-    A null or empty body reads as '{}'. A wrapped body is base64-decoded and
-    must be UTF-8. The body is readable when it parses as exactly one JSON
-    object (strict quoting, no trailing text); members that are not strings
-    come back as their JSON text.
+    Everything is computed below the de-duplicating aggregate and kept in
+    one struct, so a later filter on the outcome cannot be pushed beneath it
+    and re-parse multi-megabyte bodies once per reference.
     """
-    distinct = spread(requests, "upload_id").dropDuplicates(["upload_id"])
     raw = F.when(F.coalesce(F.col("body"), F.lit("")) == "", F.lit("{}")).otherwise(F.col("body"))
     wrapped = F.coalesce(F.col("is_base64_encoded"), F.lit(False))
     unwrapped = F.when(wrapped, F.try_validate_utf8(_lenient_base64(raw).cast("string"))).otherwise(raw)
     parsed = F.from_json(F.concat(F.lit("["), unwrapped, F.lit("]")), ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
-    # The body is parsed once in its own projection; the fields are read from the parsed value.
-    staged = distinct.select("upload_id", "received_at", parsed.alias("_parsed"))
+    staged = spread(requests, "upload_id").select("upload_id", "received_at", parsed.alias("_parsed"))
     readable = F.coalesce((F.size("_parsed") == 1) & F.element_at("_parsed", 1).isNotNull(), F.lit(False))
     envelope = F.element_at("_parsed", 1)
-    return staged.select(
+    fields = staged.select(
         "upload_id",
         "received_at",
         readable.alias("readable"),
         F.when(readable, envelope["filename"]).alias("filename"),
         F.when(readable, envelope["file_base64"]).alias("file_base64"),
     )
+    checked = fields.select("*", payload_body(F.col("file_base64")).alias("_payload"))
+    checked = checked.select("*", strict_base64_size(F.col("_payload")).alias("_size"))
+    columns = ["received_at", "readable", "filename", "file_base64", "_payload", "_size"]
+    per_id = checked.groupBy("upload_id").agg(F.first(F.struct(*columns)).alias("_e"))
+    return per_id.select("upload_id", *[F.col(f"_e.{c}").alias(c) for c in columns])
+
+
+def unpack_envelopes(requests: DataFrame) -> DataFrame:
+    """One row per distinct upload_id with ``readable``, ``filename`` and ``file_base64``.
+
+    A null or empty body reads as '{}'. A wrapped body is base64-decoded and
+    must be UTF-8. The body is readable when it parses as exactly one JSON
+    object (strict quoting, no trailing text); members that are not strings
+    come back as their JSON text.
+    """
+    return _envelopes(requests).select("upload_id", "received_at", "readable", "filename", "file_base64")
 
 
 def payload_body(file_base64: Column) -> Column:
@@ -99,10 +112,20 @@ def payload_body(file_base64: Column) -> Column:
     return F.when(is_uri, F.substring(file_base64, F.instr(file_base64, ",") + 1, 1 << 30)).otherwise(file_base64)
 
 
+def is_strict_base64(text: Column) -> Column:
+    """Only the base64 alphabet, at most two trailing '=', whole 4-character quads."""
+    return text.rlike(STRICT_BASE64) & (F.length(text) % 4 == 0)
+
+
+def strict_base64_size(text: Column) -> Column:
+    """Decoded size of strict base64, from its length and padding alone; null when not strict."""
+    padding = F.when(text.endswith("=="), F.lit(2)).when(text.endswith("="), F.lit(1)).otherwise(F.lit(0))
+    return F.when(is_strict_base64(text), (F.length(text) / 4 * 3 - padding).cast("bigint"))
+
+
 def strict_base64_bytes(text: Column) -> Column:
-    """Decoded bytes of strict base64 (alphabet only, at most two '=', whole quads); else null."""
-    valid = text.rlike(STRICT_BASE64) & (F.length(text) % 4 == 0)
-    return F.when(valid, F.try_to_binary(text, F.lit("base64")))
+    """Decoded bytes of strict base64; else null."""
+    return F.when(is_strict_base64(text), F.try_to_binary(text, F.lit("base64")))
 
 
 def decode_payloads(envelopes: DataFrame) -> DataFrame:
@@ -119,16 +142,21 @@ def decode_payloads(envelopes: DataFrame) -> DataFrame:
 
 
 def validate_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
-    """Every distinct upload with its outcome; accepted rows carry name, key, size and content."""
-    env = unpack_envelopes(requests)
+    """Every distinct upload with its outcome; accepted rows carry name, key, size and content.
+
+    The outcome needs only the payload's text: its decoded size follows from
+    its length and padding. Bytes are decoded for accepted rows alone, so a
+    filter on the outcome never decodes a payload twice.
+    """
+    env = _envelopes(requests)
     missing = (F.coalesce(F.col("filename"), F.lit("")) == "") | (F.coalesce(F.col("file_base64"), F.lit("")) == "")
-    content = strict_base64_bytes(payload_body(F.col("file_base64")))
-    staged = env.select("*", content.alias("content"))
+    staged = env
+    size = F.col("_size")
     status = (
         F.when(~F.col("readable"), F.lit("upload_failed"))
         .when(missing, F.lit("missing_fields"))
-        .when(F.col("content").isNull(), F.lit("invalid_file_data"))
-        .when(F.octet_length("content") > max_bytes, F.lit("file_too_large"))
+        .when(size.isNull(), F.lit("invalid_file_data"))
+        .when(size > max_bytes, F.lit("file_too_large"))
         .otherwise(F.lit("uploaded"))
     )
     staged = staged.withColumn("status", status)
@@ -141,8 +169,8 @@ def validate_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) ->
         F.col("filename").alias("raw_filename"),
         F.when(accepted, safe).alias("filename"),
         F.when(accepted, incoming_key(safe)).alias("key"),
-        F.when(accepted, F.octet_length("content").cast("bigint")).alias("n_bytes"),
-        F.when(accepted, F.col("content")).alias("content"),
+        F.when(accepted, F.col("_size")).alias("n_bytes"),
+        F.when(accepted, F.try_to_binary(F.col("_payload"), F.lit("base64"))).alias("content"),
     )
 
 

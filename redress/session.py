@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -51,6 +52,16 @@ def work_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared folder."""
+    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+
+    The rows are cached while the checkpoint is written: otherwise Spark
+    computes them once to count and again to write the checkpoint files.
+    Later reads come from the checkpoint files, so losing an executor
+    does not force a recomputation.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
