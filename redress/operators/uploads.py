@@ -24,7 +24,6 @@ MAX_UPLOAD_BYTES = 8 * 1024 * 1024
 MAX_NAME_CHARS = 200
 STRICT_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
 ENVELOPE_SCHEMA = "array<struct<filename:string,file_base64:string>>"
-OUTCOMES = ("upload_failed", "missing_fields", "invalid_file_data", "file_too_large", "uploaded")
 
 
 def sanitize_filename(c: Column) -> Column:
@@ -150,7 +149,6 @@ def validate_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) ->
     """
     env = _envelopes(requests)
     missing = (F.coalesce(F.col("filename"), F.lit("")) == "") | (F.coalesce(F.col("file_base64"), F.lit("")) == "")
-    staged = env
     size = F.col("_size")
     status = (
         F.when(~F.col("readable"), F.lit("upload_failed"))
@@ -159,7 +157,7 @@ def validate_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) ->
         .when(size > max_bytes, F.lit("file_too_large"))
         .otherwise(F.lit("uploaded"))
     )
-    staged = staged.withColumn("status", status)
+    staged = env.withColumn("status", status)
     accepted = F.col("status") == "uploaded"
     safe = sanitize_filename(F.col("filename"))
     return staged.select(

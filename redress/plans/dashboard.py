@@ -25,9 +25,6 @@ from redress.session import cut_lineage, work_dir
 from redress.sources.tables import read_table
 
 TOP_N = 8
-DATASET_ORDER = (
-    "monthly_trend", "response_timeliness", "summary_stats", "sentiment_breakdown", "top_companies", "top_issues",
-)
 NEEDS = {
     "monthly_trend": {"date_received"},
     "response_timeliness": {"timely_response"},

@@ -21,14 +21,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is configured.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``. When the
-    setting is absent (a local session), a fresh folder is made for this session
-    and recorded in the setting, so later calls agree.
+    setting is absent in a local session, a fresh folder is made for this
+    session and recorded in the setting, so later calls agree. A cluster
+    session without the setting is an error: a machine-local folder would not
+    survive the loss of the machine.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="redress-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if sc.getCheckpointDir() is None:

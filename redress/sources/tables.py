@@ -102,3 +102,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = tuple(SCHEMAS)) -> None:
+    """Register the tables of ``tables_dir`` as temporary views under their names."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def query_tables(spark: SparkSession, tables_dir: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run Spark SQL over the complaint tables with named bind parameters (``:name``).
+
+    Parameters are values, never spliced into the query text, so quotes or
+    SQL inside them can only fail to match.
+    """
+    register_tables(spark, tables_dir)
+    return spark.sql(sql, args=params or {})

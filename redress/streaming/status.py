@@ -25,16 +25,6 @@ from redress.operators.uploads import sanitize_filename, validate_uploads
 from redress.session import work_dir
 from redress.sources.tables import API_REQUESTS, UPLOAD_REQUESTS, read_table
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("upload_id", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("is_base64_encoded", T.BooleanType()),
-])
 LOG_SCHEMA = T.StructType([
     T.StructField("kind", T.IntegerType()),
     T.StructField("filename", T.StringType()),
@@ -42,6 +32,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("upload_id", T.LongType()),
     T.StructField("code", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
 ])
 ANSWER_SCHEMA = T.StructType([
@@ -53,6 +44,9 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 CHECK, UPLOAD = 1, 0
+# The event log is partitioned by a hash bucket of the file name, so a batch re-reads only
+# the buckets of the names it touched.
+NAME_BUCKETS = 64
 
 
 def stage_in_arrival_order(df: DataFrame, id_col: str, path: str, files: int) -> None:
@@ -118,12 +112,19 @@ def start_status_stream(
             F.when(F.col("route").isNull(), F.lit("processing_failed"))
             .when(F.col("route") == "no_text", F.lit("no_text")).alias("code"),
         )
-        new_events = new_checks.unionByName(with_code).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        bucket = F.pmod(F.xxhash64("filename"), F.lit(NAME_BUCKETS)).cast("int")
+        new_events = new_checks.unionByName(with_code).withColumn("bucket", bucket).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint"))
         (new_events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
-        touched = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("batch_id") == batch_id).select(
-            "filename").distinct()
-        known = spark.read.schema(LOG_SCHEMA).parquet(log_path).join(touched, "filename", "left_semi")
+         .partitionBy("bucket", "batch_id").parquet(log_path))
+        logged = _read_or_empty(spark, LOG_SCHEMA, log_path)
+        mine = logged.where(F.col("batch_id") == batch_id)
+        # At most NAME_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        touched = mine.select("filename").distinct()
+        known = logged.where(F.col("bucket").isin(*buckets)).join(touched, "filename", "left_semi")
         answers = answer_checks(known).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (answers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(answers_path))
