@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.text import prefix_chars
 from redress.operators.narratives import clean_narratives, has_text
+from redress.session import cut_lineage
 
 MIN_WORDS = 5
 
@@ -53,25 +54,28 @@ def best_kmeans(
     n_init: int = 10,
     max_iter: int = 300,
     init_mode: str = "random",
-    parallel_fits: int = 4,
+    parallel_fits: int | None = None,
 ):
     """Fit k-means from ``n_init`` seeds (``seed``, ``seed + 1``, ...) and keep the lowest cost.
 
-    ``points`` needs a ``features`` vector column; it is cached across fits,
-    and up to ``parallel_fits`` fits run as concurrent Spark jobs. Each fit
+    ``points`` needs a ``features`` vector column. It is checkpointed, not
+    cached: MLlib then caches its own vector form for each fit instead of
+    converting cached rows on every pass. Up to ``parallel_fits`` fits (all
+    of them by default) run as concurrent Spark jobs. Each fit
     runs to convergence (no centre moves), so the kept centres are the means
     of their members. Random initial centres are the default: on
     near-orthogonal sentence vectors the k-means|| seeding tends to leave
     single-point clusters and a higher cost.
     """
-    points = points.persist()
+    points = cut_lineage(points)
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode=init_mode,
                        featuresCol="features", predictionCol="_cluster").fit(points)
         return model.summary.trainingCost, i, model
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, n_init))) as pool:
+    workers = n_init if parallel_fits is None else parallel_fits
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, n_init))) as pool:
         fits = list(pool.map(fit, range(n_init)))
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 
