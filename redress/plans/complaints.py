@@ -232,7 +232,8 @@ current_scores AS (
 
 LATEST_NARRATIVE_SENTIMENT_SQL = f"""
 WITH {CURRENT_SCORES_CTE}
-SELECT complaint_id, sentiment, positive_score, negative_score, neutral_score, mixed_score, model_version, scored_at
+SELECT complaint_id, sentiment, positive_score, negative_score, neutral_score, mixed_score, model_version,
+       CAST(scored_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS scored_at
 FROM current_scores
 """
 
@@ -257,7 +258,7 @@ GROUP BY complaint_id
 """
 
 ORPHAN_SENTIMENT_ROWS_SQL = """
-SELECT complaint_id, COUNT(*) AS n_rows, MAX(scored_at) AS last_scored_at
+SELECT complaint_id, COUNT(*) AS n_rows, CAST(MAX(scored_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_scored_at
 FROM narrative_sentiment
 WHERE complaint_id NOT IN (SELECT complaint_id FROM complaints)
 GROUP BY complaint_id
