@@ -180,3 +180,86 @@ WITH {LINE_TEXT_CTE}
 SELECT upload_id, CASE WHEN regexp_full_match(extracted_text, '{WS}*') THEN 'no_text' ELSE 'analyse' END AS route
 FROM line_text
 """
+
+# Upload outcomes: each distinct upload_id once, the body unwrapped and parsed, the payload checked.
+UPLOAD_OUTCOMES_CTE = """
+req AS (SELECT DISTINCT ON (upload_id) * FROM upload_requests ORDER BY upload_id),
+raw AS (SELECT upload_id, received_at,
+               CASE WHEN coalesce(body, '') = '' THEN '{}' ELSE body END AS body,
+               coalesce(is_base64_encoded, false) AS wrapped
+        FROM req),
+unwrapped AS (SELECT upload_id, received_at,
+                     CASE WHEN wrapped THEN TRY(decode(from_base64(regexp_replace(body, '[^A-Za-z0-9+/=]', '', 'g'))))
+                          ELSE body END AS body
+              FROM raw),
+env AS (SELECT upload_id, received_at,
+               coalesce(TRY(json_valid(body) AND json_type(body) = 'OBJECT'), false) AS readable, body
+        FROM unwrapped),
+fields AS (SELECT upload_id, received_at, readable,
+                  CASE WHEN readable THEN json_extract_string(body, '$.filename') END AS filename,
+                  CASE WHEN readable THEN json_extract_string(body, '$.file_base64') END AS file_base64
+           FROM env),
+payload AS (SELECT *, CASE WHEN regexp_matches(file_base64, '^\\s*data:') AND strpos(file_base64, ',') > 0
+                           THEN substr(file_base64, strpos(file_base64, ',') + 1) ELSE file_base64 END AS rest
+            FROM fields),
+sized AS (SELECT *, CASE WHEN regexp_full_match(rest, '[A-Za-z0-9+/]*={0,2}') AND length(rest) % 4 = 0
+                         THEN CAST(length(rest) // 4 * 3 - CASE WHEN suffix(rest, '==') THEN 2
+                                                               WHEN suffix(rest, '=') THEN 1 ELSE 0 END AS BIGINT)
+                    END AS n_bytes
+          FROM payload),
+outcomes AS (
+  SELECT upload_id, received_at, filename AS raw_filename, n_bytes, rest,
+         CASE WHEN NOT readable THEN 'upload_failed'
+              WHEN coalesce(filename, '') = '' OR coalesce(file_base64, '') = '' THEN 'missing_fields'
+              WHEN n_bytes IS NULL THEN 'invalid_file_data'
+              WHEN n_bytes > 8388608 THEN 'file_too_large'
+              ELSE 'uploaded' END AS status,
+         left(coalesce(nullif(regexp_replace(regexp_replace(regexp_replace(filename, '^.*/', ''),
+                                                            '[^A-Za-z0-9._-]', '_', 'g'),
+                                             '^[._]+|[._]+$', '', 'g'), ''), 'upload'), 200) AS safe_name
+  FROM sized),
+accepted AS (SELECT upload_id, received_at, raw_filename, safe_name AS filename, n_bytes FROM outcomes
+             WHERE status = 'uploaded')
+"""
+
+DOCUMENT_INTAKE_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT upload_id, status,
+       CASE WHEN status = 'uploaded' THEN safe_name END AS filename,
+       CASE WHEN status = 'uploaded' THEN 'incoming/' || safe_name END AS key,
+       CASE WHEN status = 'uploaded' THEN n_bytes END AS n_bytes
+FROM outcomes
+"""
+
+OBJECT_KEYS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT upload_id, filename, 'incoming/' || filename AS incoming_key, 'results/' || filename || '.json' AS result_key,
+       filename AS name_from_key
+FROM accepted
+"""
+
+FILENAME_COLLISIONS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT filename, COUNT(*) AS n_uploads, COUNT(DISTINCT raw_filename) AS n_raw_names, MAX(upload_id) AS winner_upload_id
+FROM accepted GROUP BY filename HAVING COUNT(*) >= 2
+"""
+
+FAILED_DOCUMENT_RESULTS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT upload_id, filename, 'processing_failed' AS error,
+       left(sha256('document-result:' || CAST(upload_id AS VARCHAR)), 12) AS request_id
+FROM accepted WHERE upload_id NOT IN (SELECT upload_id FROM ocr_blocks)
+"""
+
+UPLOAD_REJECTION_SUMMARY_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, status, COUNT(*) AS uploads
+FROM outcomes GROUP BY 1, 2
+"""
+
+DECODE_UPLOAD_PAYLOADS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE.replace("coalesce(filename, '') = '' OR coalesce(file_base64, '') = ''", "false")}
+SELECT s.upload_id, s.n_bytes IS NOT NULL AS valid, s.n_bytes,
+       CASE WHEN s.n_bytes IS NOT NULL THEN sha256(from_base64(s.rest)) END AS sha256
+FROM sized s WHERE s.readable AND coalesce(s.file_base64, '') <> ''
+"""

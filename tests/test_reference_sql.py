@@ -43,6 +43,12 @@ CASES = [
     (documents.ocr_line_text_job, documents.OCR_LINE_TEXT_SQL),
     (documents.blank_document_routing_job, documents.BLANK_DOCUMENT_ROUTING_SQL),
     (models.classification_report_job, models.CLASSIFICATION_REPORT_SQL),
+    (documents.document_intake_job, documents.DOCUMENT_INTAKE_SQL),
+    (documents.object_keys_job, documents.OBJECT_KEYS_SQL),
+    (documents.filename_collisions_job, documents.FILENAME_COLLISIONS_SQL),
+    (documents.failed_document_results_job, documents.FAILED_DOCUMENT_RESULTS_SQL),
+    (documents.upload_rejection_summary_job, documents.UPLOAD_REJECTION_SUMMARY_SQL),
+    (documents.decode_upload_payloads_job, documents.DECODE_UPLOAD_PAYLOADS_SQL),
 ]
 
 
