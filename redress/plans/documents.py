@@ -263,3 +263,37 @@ SELECT s.upload_id, s.n_bytes IS NOT NULL AS valid, s.n_bytes,
        CASE WHEN s.n_bytes IS NOT NULL THEN sha256(from_base64(s.rest)) END AS sha256
 FROM sized s WHERE s.readable AND coalesce(s.file_base64, '') <> ''
 """
+
+UNPACK_UPLOAD_ENVELOPES_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT upload_id, readable, filename, file_base64 FROM fields
+"""
+
+SANITIZE_FILENAMES_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE},
+names AS (SELECT filename AS raw_name FROM fields WHERE readable AND filename IS NOT NULL
+          UNION SELECT check_name FROM api_requests WHERE check_name IS NOT NULL)
+SELECT raw_name,
+       left(coalesce(nullif(regexp_replace(regexp_replace(regexp_replace(raw_name, '^.*/', ''),
+                                                          '[^A-Za-z0-9._-]', '_', 'g'),
+                                           '^[._]+|[._]+$', '', 'g'), ''), 'upload'), 200) AS safe_name
+FROM names
+"""
+
+LAND_ACCEPTED_UPLOADS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE}
+SELECT a.upload_id, a.filename, 'incoming/' || a.filename AS key, from_base64(o.rest) AS content
+FROM accepted a JOIN outcomes o USING (upload_id)
+"""
+
+TEXT_FILE_BLOCKS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE},
+texts AS (SELECT a.upload_id, regexp_replace(TRY(decode(from_base64(o.rest))), '^\\x{{FEFF}}', '') AS txt
+          FROM accepted a JOIN outcomes o USING (upload_id)),
+pieces AS (SELECT upload_id, unnest(string_split(txt, chr(10))) AS piece,
+                  unnest(range(len(string_split(txt, chr(10))))) AS pos,
+                  len(string_split(txt, chr(10))) AS n
+           FROM texts WHERE txt IS NOT NULL)
+SELECT upload_id, CAST(pos AS INTEGER) AS pos, 'LINE' AS block_type, regexp_replace(piece, '\\r$', '') AS text
+FROM pieces WHERE NOT (pos = n - 1 AND piece = '')
+"""

@@ -49,6 +49,10 @@ CASES = [
     (documents.failed_document_results_job, documents.FAILED_DOCUMENT_RESULTS_SQL),
     (documents.upload_rejection_summary_job, documents.UPLOAD_REJECTION_SUMMARY_SQL),
     (documents.decode_upload_payloads_job, documents.DECODE_UPLOAD_PAYLOADS_SQL),
+    (documents.unpack_upload_envelopes_job, documents.UNPACK_UPLOAD_ENVELOPES_SQL),
+    (documents.sanitize_filenames_job, documents.SANITIZE_FILENAMES_SQL),
+    (documents.land_accepted_uploads_job, documents.LAND_ACCEPTED_UPLOADS_SQL),
+    (documents.text_file_blocks_job, documents.TEXT_FILE_BLOCKS_SQL),
 ]
 
 
