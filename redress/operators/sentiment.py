@@ -107,3 +107,28 @@ def complaint_sentiment(complaints: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.max("narrative").alias("narrative")
     )
     return flatten_scores(score_text(texts, ["complaint_id"], "narrative", lexicon))
+
+
+# Reference SQL (DuckDB dialect) of the method, over a CTE `texts(id, txt)` and the `lexicon` table.
+LEXICON_SCORES_CTE = """
+lex AS (SELECT lower(regexp_replace(term, '^\\s+|\\s+$', '', 'g')) AS term, MIN(polarity) AS lo, MAX(polarity) AS hi
+        FROM lexicon GROUP BY 1),
+terms AS (SELECT term, lo AS polarity FROM lex WHERE lo = hi AND term <> ''),
+cut AS (SELECT id,
+               CASE WHEN strlen(txt) <= 4900 THEN txt
+                    ELSE left(txt, len(list_filter(range(1, 4901), lambda i: strlen(left(txt, i)) <= 4900))) END AS txt
+        FROM texts),
+tokens AS (SELECT id, unnest(regexp_extract_all(lower(txt), '\\p{L}+')) AS term FROM cut),
+hits AS (SELECT id, COUNT(*) FILTER (WHERE polarity = 1) AS p, COUNT(*) FILTER (WHERE polarity = -1) AS n
+         FROM tokens JOIN terms USING (term) GROUP BY id),
+counts AS (SELECT c.id, coalesce(h.p, 0) AS p, coalesce(h.n, 0) AS n, least(coalesce(h.p, 0), coalesce(h.n, 0)) AS m
+           FROM cut c LEFT JOIN hits h USING (id)),
+lexicon_scores AS (
+  SELECT id,
+         CASE WHEN n - m >= p - m AND n - m >= 2 * m AND n - m >= 1 THEN 'NEGATIVE'
+              WHEN p - m >= 2 * m AND p - m >= 1 THEN 'POSITIVE'
+              WHEN 2 * m >= 1 THEN 'MIXED' ELSE 'NEUTRAL' END AS sentiment,
+         (p - m) / (p + n + 1.0) AS positive_score, (n - m) / (p + n + 1.0) AS negative_score,
+         1 / (p + n + 1.0) AS neutral_score, 2 * m / (p + n + 1.0) AS mixed_score
+  FROM counts)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from redress.operators import narratives as N
 from redress.operators import scores as S
-from redress.operators.sentiment import complaint_sentiment
+from redress.operators.sentiment import LEXICON_SCORES_CTE, complaint_sentiment
 from redress.operators.summaries import company_summaries
 from redress.session import work_dir
 from redress.sources import exports as X
@@ -281,3 +281,11 @@ SELECT company, COUNT(*) AS scored, COUNT(*) FILTER (WHERE sentiment = 'NEGATIVE
        AVG(negative_score) AS mean_negative_score
 FROM j GROUP BY company
 """
+
+COMPLAINT_SENTIMENT_JOB_SQL = (
+    "WITH texts AS (SELECT complaint_id AS id, MAX(narrative) AS txt FROM complaints "
+    "WHERE narrative IS NOT NULL GROUP BY complaint_id),\n"
+    + LEXICON_SCORES_CTE
+    + "SELECT id AS complaint_id, sentiment, positive_score, negative_score, neutral_score, mixed_score "
+    "FROM lexicon_scores"
+)

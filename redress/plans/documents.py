@@ -9,7 +9,7 @@ from redress.operators import documents as D
 from redress.operators import prompts as P
 from redress.operators import uploads as U
 from redress.operators.recognise import recognise_documents
-from redress.operators.sentiment import flatten_scores
+from redress.operators.sentiment import LEXICON_SCORES_CTE, flatten_scores
 from redress.session import cut_lineage, work_dir
 from redress.sources.landing import (
     LANDING_SCHEMA,
@@ -297,3 +297,43 @@ pieces AS (SELECT upload_id, unnest(string_split(txt, chr(10))) AS piece,
 SELECT upload_id, CAST(pos AS INTEGER) AS pos, 'LINE' AS block_type, regexp_replace(piece, '\\r$', '') AS text
 FROM pieces WHERE NOT (pos = n - 1 AND piece = '')
 """
+
+DOCUMENT_SENTIMENT_SQL = f"""
+WITH {LINE_TEXT_CTE},
+texts AS (SELECT upload_id AS id, extracted_text AS txt FROM line_text WHERE NOT regexp_full_match(extracted_text, '{WS}*')),
+{LEXICON_SCORES_CTE}
+SELECT id AS upload_id, sentiment, positive_score, negative_score, neutral_score, mixed_score FROM lexicon_scores
+"""
+
+DOCUMENT_RESULTS_CTE = f"""
+{UPLOAD_OUTCOMES_CTE},
+{LINE_TEXT_CTE},
+results AS (
+  SELECT a.upload_id, a.filename,
+         CASE WHEN l.upload_id IS NULL THEN 'processing_failed'
+              WHEN regexp_full_match(l.extracted_text, '{WS}*') THEN 'no_text' END AS error,
+         l.extracted_text
+  FROM accepted a LEFT JOIN line_text l USING (upload_id)),
+texts AS (SELECT upload_id AS id, extracted_text AS txt FROM results WHERE error IS NULL),
+{LEXICON_SCORES_CTE},
+scored AS (SELECT r.upload_id, r.filename, r.error, s.sentiment, s.positive_score, s.negative_score,
+                  s.neutral_score, s.mixed_score
+           FROM results r LEFT JOIN lexicon_scores s ON s.id = r.upload_id),
+latest AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY filename ORDER BY upload_id DESC) AS rn,
+                                 COUNT(*) OVER (PARTITION BY filename) AS n_results FROM scored) WHERE rn = 1)
+"""
+
+FLATTEN_DOCUMENT_SCORES_SQL = f"""
+WITH {DOCUMENT_RESULTS_CTE}
+SELECT upload_id, sentiment, positive_score, negative_score, neutral_score, mixed_score FROM scored WHERE error IS NULL
+"""
+
+LATEST_DOCUMENT_RESULTS_SQL = f"""
+WITH {DOCUMENT_RESULTS_CTE}
+SELECT filename, upload_id, sentiment, error, n_results FROM latest
+"""
+
+DOCUMENT_SENTIMENT_BREAKDOWN_SQL = f"""
+WITH {DOCUMENT_RESULTS_CTE}
+SELECT coalesce(error, sentiment) AS outcome, COUNT(*) AS count FROM latest GROUP BY 1 ORDER BY 2 DESC, 1
+"""

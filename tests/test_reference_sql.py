@@ -53,6 +53,11 @@ CASES = [
     (documents.sanitize_filenames_job, documents.SANITIZE_FILENAMES_SQL),
     (documents.land_accepted_uploads_job, documents.LAND_ACCEPTED_UPLOADS_SQL),
     (documents.text_file_blocks_job, documents.TEXT_FILE_BLOCKS_SQL),
+    (documents.document_sentiment_job, documents.DOCUMENT_SENTIMENT_SQL),
+    (documents.flatten_document_scores_job, documents.FLATTEN_DOCUMENT_SCORES_SQL),
+    (documents.latest_document_results_job, documents.LATEST_DOCUMENT_RESULTS_SQL),
+    (documents.document_sentiment_breakdown_job, documents.DOCUMENT_SENTIMENT_BREAKDOWN_SQL),
+    (complaints.complaint_sentiment_job, complaints.COMPLAINT_SENTIMENT_JOB_SQL),
 ]
 
 
