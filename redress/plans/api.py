@@ -25,6 +25,7 @@ from redress.functions.ranking import running_max_by_key
 from redress.functions.text import unicode_trim
 from redress.operators import analytics as A
 from redress.operators.documents import blank_routing
+from redress.plans.documents import LINE_TEXT_CTE, UPLOAD_OUTCOMES_CTE, WS
 from redress.operators.narratives import company_narratives
 from redress.operators.summaries import no_narratives_notice, summarize_groups
 from redress.operators.uploads import accepted_uploads, sanitize_filename
@@ -258,3 +259,26 @@ UNION ALL
 SELECT request_id, dataset, page_limit, page_offset, NULL, NULL, NULL, error
 FROM p WHERE request_id NOT IN (SELECT request_id FROM hits)
 """
+
+# Reference SQL (DuckDB dialect) of the status answers, batch and streamed alike.
+DOCUMENT_STATUS_CHECKS_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE},
+{LINE_TEXT_CTE},
+checks AS (
+  SELECT request_id, requested_at,
+         left(coalesce(nullif(regexp_replace(regexp_replace(regexp_replace(check_name, '^.*/', ''),
+                                                            '[^A-Za-z0-9._-]', '_', 'g'),
+                                             '^[._]+|[._]+$', '', 'g'), ''), 'upload'), 200) AS filename
+  FROM api_requests WHERE coalesce(check_name, '') <> ''),
+answers AS (
+  SELECT c.request_id, c.filename,
+         (SELECT MAX(a.upload_id) FROM accepted a WHERE a.filename = c.filename AND a.received_at <= c.requested_at)
+           AS upload_id
+  FROM checks c)
+SELECT a.request_id, a.filename, CASE WHEN a.upload_id IS NULL THEN 'processing' ELSE 'ready' END AS status,
+       a.upload_id,
+       CASE WHEN a.upload_id IS NULL THEN NULL
+            WHEN l.upload_id IS NULL THEN 'processing_failed'
+            WHEN regexp_full_match(l.extracted_text, '{WS}*') THEN 'no_text' END AS error
+FROM answers a LEFT JOIN line_text l ON l.upload_id = a.upload_id
+"""

@@ -58,6 +58,7 @@ CASES = [
     (documents.latest_document_results_job, documents.LATEST_DOCUMENT_RESULTS_SQL),
     (documents.document_sentiment_breakdown_job, documents.DOCUMENT_SENTIMENT_BREAKDOWN_SQL),
     (complaints.complaint_sentiment_job, complaints.COMPLAINT_SENTIMENT_JOB_SQL),
+    (api.document_status_checks_job, api.DOCUMENT_STATUS_CHECKS_SQL),
 ]
 
 
