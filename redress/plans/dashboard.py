@@ -141,10 +141,11 @@ def build_dashboard(complaints: DataFrame | None, scores: DataFrame | None) -> t
 
 def publish_dashboard(long_form: DataFrame, errors: dict[str, str], path: str) -> None:
     """Write one JSON document: ``data`` maps each dataset to its rows; ``errors`` names failed ones."""
+    # Null labels (a null timely_response, a null company) stay in the document as JSON nulls.
     rows = F.to_json(F.transform(
         F.array_sort(F.collect_list(F.struct("position", "label", "value"))),
         lambda r: F.struct(r["label"].alias("label"), r["value"].alias("value")),
-    ))
+    ), {"ignoreNullFields": "false"})
     per_dataset = long_form.groupBy("dataset").agg(rows.alias("rows"))
     quoted_name = F.regexp_replace(F.to_json(F.array(F.col("dataset"))), r"^\[|\]$", "")
     entries = per_dataset.select(F.concat(quoted_name, F.lit(":"), F.col("rows")).alias("entry"))
