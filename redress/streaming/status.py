@@ -119,7 +119,7 @@ def start_status_stream(
          .partitionBy("bucket", "batch_id").parquet(log_path))
         logged = _read_or_empty(spark, LOG_SCHEMA, log_path)
         mine = logged.where(F.col("batch_id") == batch_id)
-        # At most NAME_BUCKETS small integers reach the driver.
+        # At most NAME_BUCKETS small integers reach the Spark driver.
         buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
         if not buckets:
             return
