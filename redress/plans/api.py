@@ -282,3 +282,21 @@ SELECT a.request_id, a.filename, CASE WHEN a.upload_id IS NULL THEN 'processing'
             WHEN regexp_full_match(l.extracted_text, '{WS}*') THEN 'no_text' END AS error
 FROM answers a LEFT JOIN line_text l ON l.upload_id = a.upload_id
 """
+
+RANKING_PAGE_WALK_SQL = """
+WITH g AS (SELECT company, COUNT(*) AS c FROM complaints GROUP BY company),
+r AS (SELECT company, c, ROW_NUMBER() OVER (ORDER BY c DESC, company ASC NULLS LAST) AS rank FROM g),
+total AS (SELECT COUNT(*) AS n FROM g),
+sized AS (SELECT CAST(p AS INTEGER) AS page, CAST((p - 1) * 8 AS INTEGER) AS page_offset,
+                 CAST(greatest(0, least(8, n - (p - 1) * 8)) AS INTEGER) AS n_rows
+          FROM range(1, 1300) t(p), total),
+flags AS (SELECT *, page_offset + n_rows AS next_offset, n_rows < 8 OR page_offset + n_rows > 10000 AS done FROM sized),
+last AS (SELECT MIN(page) AS last_page FROM flags WHERE done)
+SELECT f.page, f.page_offset, f.n_rows,
+       coalesce((SELECT list(company ORDER BY rank) FROM r
+                 WHERE rank > f.page_offset AND rank <= f.page_offset + 8), []) AS companies,
+       coalesce((SELECT list(c ORDER BY rank) FROM r
+                 WHERE rank > f.page_offset AND rank <= f.page_offset + 8), []) AS counts,
+       f.next_offset, f.done
+FROM flags f, last WHERE f.page <= last.last_page
+"""

@@ -59,6 +59,7 @@ CASES = [
     (documents.document_sentiment_breakdown_job, documents.DOCUMENT_SENTIMENT_BREAKDOWN_SQL),
     (complaints.complaint_sentiment_job, complaints.COMPLAINT_SENTIMENT_JOB_SQL),
     (api.document_status_checks_job, api.DOCUMENT_STATUS_CHECKS_SQL),
+    (api.ranking_page_walk_job, api.RANKING_PAGE_WALK_SQL),
 ]
 
 
