@@ -17,6 +17,7 @@ from redress.operators.sentiment import LEXICON_SCORES_CTE, complaint_sentiment
 from redress.operators.summaries import company_summaries
 from redress.session import work_dir
 from redress.sources import exports as X
+from redress.sources.sinks import write_sentiment_csv
 from redress.sources.tables import read_table
 
 SENTIMENT_CSV_SCHEMA = (
@@ -113,7 +114,7 @@ def complaint_sentiment_job(spark: SparkSession, tables_dir: str, output: str |
     """Score every narrative with the lexicon and overwrite the scores as CSV with a header."""
     scores = complaint_sentiment(_complaints(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
     path = output or work_dir(spark, "complaint_sentiment")
-    scores.write.mode("overwrite").option("header", True).csv(path)
+    write_sentiment_csv(scores, path)
     return spark.read.schema(SENTIMENT_CSV_SCHEMA).option("header", True).csv(path)
 
 

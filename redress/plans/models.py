@@ -10,6 +10,7 @@ from redress.operators import topics as T
 from redress.operators.narratives import eligible_narratives
 from redress.operators.prompts import company_prompts
 from redress.session import work_dir
+from redress.sources.sinks import write_clusters
 from redress.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def topic_clustering_job(
     assignments = T.cluster_points(points, k, seed, n_init)
     table = T.cluster_table(complaints, assignments)
     base = output or work_dir(spark, "topic_clusters")
-    table.write.mode("overwrite").parquet(f"{base}/clusters")
+    write_clusters(table, f"{base}/clusters")
     written = spark.read.parquet(f"{base}/clusters")
     T.cluster_sizes(written).write.mode("overwrite").parquet(f"{base}/sizes")
     T.cluster_examples(written).write.mode("overwrite").parquet(f"{base}/examples")
