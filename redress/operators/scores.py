@@ -47,7 +47,8 @@ def unscored_narratives(complaints: DataFrame, scores: DataFrame) -> DataFrame:
     """Complaints with a non-empty narrative and no stored score at all."""
     with_text = complaints.where(F.col("narrative").isNotNull() & (F.col("narrative") != ""))
     per_id = with_text.groupBy("complaint_id").agg(F.max(utf8_length("narrative")).alias("narrative_bytes"))
-    scored_ids = scores.select("complaint_id")
+    # Key columns are de-duplicated before the join, so a repeated id costs one row in the shuffle.
+    scored_ids = scores.select("complaint_id").distinct()
     return per_id.join(scored_ids, "complaint_id", "left_anti")
 
 
@@ -56,7 +57,7 @@ def orphan_sentiment_rows(complaints: DataFrame, scores: DataFrame) -> DataFrame
     per_id = scores.groupBy("complaint_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("scored_at").alias("last_scored_at")
     )
-    return per_id.join(complaints.select("complaint_id"), "complaint_id", "left_anti")
+    return per_id.join(complaints.select("complaint_id").distinct(), "complaint_id", "left_anti")
 
 
 def monthly_sentiment_trend(complaints: DataFrame, scores: DataFrame) -> DataFrame:

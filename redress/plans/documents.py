@@ -94,7 +94,7 @@ def text_file_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recognise_scanned_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered typed blocks for every accepted upload that has no stored recogniser output."""
     accepted = U.accepted_uploads(_requests(spark, tables_dir))
-    pending = accepted.join(_blocks(spark, tables_dir).select("upload_id"), "upload_id", "left_anti")
+    pending = accepted.join(_blocks(spark, tables_dir).select("upload_id").distinct(), "upload_id", "left_anti")
     return recognise_documents(cut_lineage(pending.select("upload_id", "content")))
 
 
