@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redress.functions.params import NARRATIVE_LIMIT_DEFAULT, NARRATIVE_LIMIT_RANGE, parse_int
-from redress.functions.text import clean_text, prefix_chars, truncate_utf8, utf8_length, word_count
+from redress.functions.text import clean_text, is_blank, prefix_chars, truncate_utf8, utf8_length, word_count
 from redress.sources.tables import COMPLAINTS
 
 SERVICE_MAX_BYTES = 4900
@@ -173,3 +173,22 @@ def company_complaints(spark: SparkSession, complaints: DataFrame, company: str)
         args={"company": company.strip()},
         complaints=complaints,
     )
+
+
+def narrative_length_report(complaints: DataFrame, max_bytes: int = SERVICE_MAX_BYTES) -> DataFrame:
+    """One row: how many narratives are present, empty, blank, or over the service byte limit.
+
+    Blank means white space only. ``over_limit`` narratives are cut before
+    scoring, so their tails never reach the sentiment method.
+    """
+    present = F.col("narrative").isNotNull()
+    size = utf8_length("narrative")
+    return complaints.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(present).cast("bigint").alias("narratives"),
+        F.count_if(present & (F.col("narrative") == "")).cast("bigint").alias("empty"),
+        F.count_if(present & is_blank("narrative")).cast("bigint").alias("blank"),
+        F.count_if(size > max_bytes).cast("bigint").alias("over_limit"),
+        F.max(size).cast("bigint").alias("max_bytes"),
+        F.avg(size).alias("mean_bytes"),
+    )

@@ -68,6 +68,10 @@ def company_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_summaries(_complaints(spark, tables_dir))
 
 
+def narrative_length_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.narrative_length_report(_complaints(spark, tables_dir))
+
+
 def duplicate_complaint_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.duplicate_complaint_ids(_complaints(spark, tables_dir))
 
@@ -290,3 +294,12 @@ COMPLAINT_SENTIMENT_JOB_SQL = (
     + "SELECT id AS complaint_id, sentiment, positive_score, negative_score, neutral_score, mixed_score "
     "FROM lexicon_scores"
 )
+
+NARRATIVE_LENGTH_REPORT_SQL = f"""
+SELECT COUNT(*) AS rows, COUNT(narrative) AS narratives,
+       COUNT(*) FILTER (WHERE narrative = '') AS empty,
+       COUNT(*) FILTER (WHERE narrative IS NOT NULL AND regexp_full_match(narrative, '{WS}*')) AS blank,
+       COUNT(*) FILTER (WHERE strlen(narrative) > 4900) AS over_limit,
+       CAST(MAX(strlen(narrative)) AS BIGINT) AS max_bytes, AVG(strlen(narrative)) AS mean_bytes
+FROM complaints
+"""

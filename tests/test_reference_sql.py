@@ -60,6 +60,7 @@ CASES = [
     (complaints.complaint_sentiment_job, complaints.COMPLAINT_SENTIMENT_JOB_SQL),
     (api.document_status_checks_job, api.DOCUMENT_STATUS_CHECKS_SQL),
     (api.ranking_page_walk_job, api.RANKING_PAGE_WALK_SQL),
+    (complaints.narrative_length_report_job, complaints.NARRATIVE_LENGTH_REPORT_SQL),
 ]
 
 
