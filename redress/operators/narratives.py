@@ -148,21 +148,21 @@ def complaint_profile(complaints: DataFrame, n: int = 3, preview_chars: int = 60
             for i, c in enumerate(columns)
         ]
     )
-    one = "_one"
-    both = counts.withColumn(one, F.lit(0)).join(F.broadcast(samples.withColumn(one, F.lit(0))), one)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col("_total").alias("total_rows"),
-                F.col(f"_nulls_{i}").alias("null_count"),
-                F.coalesce(F.col(f"_sample_{i}"), F.lit("")).alias("sample"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    # Both one-row aggregates become one row per column, joined on the column position.
+    per_column = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                 F.col("_total").alias("total_rows"), F.col(f"_nulls_{i}").alias("null_count"))
+        for i, c in enumerate(columns)
+    ])))
+    sample_rows = samples.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.col(f"_sample_{i}").alias("sample"))
+        for i in range(len(columns))
+    ])))
+    joined = per_column.join(sample_rows, "position", "left")
+    return joined.select(
+        F.col("position").cast("int"), "column_name", "total_rows", "null_count",
+        F.coalesce("sample", F.lit("")).alias("sample"),
     )
-    return both.select(F.inline(entries))
 
 
 def company_complaints(spark: SparkSession, complaints: DataFrame, company: str) -> DataFrame:
