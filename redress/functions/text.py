@@ -18,7 +18,8 @@ UNICODE = "(?U)"
 # Sentence pieces: text up to and including a terminator, or the rest of the text.
 SENTENCE_PATTERN = r"[^.!?]*[.!?]|[^.!?]+\z"
 LINE_SENTENCE_PATTERN = r"[^.!?\n]*[.!?\n]|[^.!?\n]+\z"
-WORD_PATTERN = UNICODE + r"\w+"
+# A word: a run of Unicode letters, digits and underscores.
+WORD_PATTERN = r"[\p{L}\p{N}_]+"
 LETTER_RUN_PATTERN = r"\p{L}+"
 
 

@@ -94,3 +94,46 @@ def company_summaries(complaints: DataFrame, limit: int = 15, k: int = 4) -> Dat
             "summary"
         ),
     )
+
+
+# Reference SQL (DuckDB dialect) of the company summaries.
+_WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
+
+
+def summary_sql_ctes(keys: str, pattern: str, k: int) -> str:
+    """CTEs turning `chosen(<keys>, doc, narrative)` into `summaries(<keys>, summary)`."""
+    return f"""
+pieces AS (SELECT {keys}, doc, unnest(regexp_extract_all(narrative, '{pattern}')) AS raw,
+                  unnest(range(len(regexp_extract_all(narrative, '{pattern}')))) AS pos
+           FROM chosen),
+trimmed AS (SELECT {keys}, doc, pos, regexp_replace(raw, '^{_WS}+|{_WS}+$', '', 'g') AS sentence FROM pieces),
+firsts AS (SELECT {keys}, doc, pos, sentence FROM trimmed WHERE sentence <> ''
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY {keys}, sentence ORDER BY doc, pos) = 1),
+group_words AS (SELECT {keys}, unnest(regexp_extract_all(lower(narrative), '[\\p{{L}}\\p{{N}}_]+')) AS word FROM chosen),
+freq AS (SELECT {keys}, word, COUNT(*) AS f FROM group_words WHERE word NOT IN ({_STOP_LIST}) GROUP BY ALL),
+sentence_words AS (SELECT {keys}, doc, pos,
+                          unnest(regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{N}}_]+')) AS word FROM firsts),
+scores AS (SELECT w.{keys}, w.doc, w.pos, AVG(coalesce(f.f, 0)) AS score
+           FROM sentence_words w LEFT JOIN freq f USING ({keys}, word)
+           WHERE w.word NOT IN ({_STOP_LIST}) GROUP BY ALL),
+ranked AS (SELECT s.*, coalesce(sc.score, 0.0) AS score FROM firsts s LEFT JOIN scores sc USING ({keys}, doc, pos)
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY {keys} ORDER BY score DESC, doc, pos) <= {k}),
+summaries AS (SELECT {keys}, string_agg(sentence, ' ' ORDER BY doc, pos) AS summary FROM ranked GROUP BY ALL)
+"""
+
+
+COMPANY_SUMMARIES_SQL = f"""
+WITH c AS (SELECT DISTINCT company, complaint_id, narrative FROM complaints
+           WHERE company IS NOT NULL AND narrative IS NOT NULL AND narrative <> ''),
+chosen AS (SELECT company, narrative,
+                  ROW_NUMBER() OVER (PARTITION BY company ORDER BY complaint_id, narrative) AS doc
+           FROM c QUALIFY doc <= 15),
+{summary_sql_ctes("company", "[^.!?]*[.!?]|[^.!?]+$", 4)},
+counts AS (SELECT company, CAST(COUNT(*) AS INTEGER) AS n FROM chosen GROUP BY company),
+companies AS (SELECT DISTINCT company FROM complaints WHERE company IS NOT NULL)
+SELECT k.company, CAST(coalesce(n.n, 0) AS INTEGER) AS n_narratives,
+       CASE WHEN coalesce(n.n, 0) = 0 THEN 'No complaint narratives found for "' || k.company || '".'
+            ELSE coalesce(s.summary, '') END AS summary
+FROM companies k LEFT JOIN counts n USING (company) LEFT JOIN summaries s USING (company)
+"""

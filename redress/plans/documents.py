@@ -10,6 +10,7 @@ from redress.operators import prompts as P
 from redress.operators import uploads as U
 from redress.operators.recognise import recognise_documents
 from redress.operators.sentiment import LEXICON_SCORES_CTE, flatten_scores
+from redress.operators.summaries import summary_sql_ctes
 from redress.session import cut_lineage, work_dir
 from redress.sources.landing import (
     LANDING_SCHEMA,
@@ -337,3 +338,12 @@ DOCUMENT_SENTIMENT_BREAKDOWN_SQL = f"""
 WITH {DOCUMENT_RESULTS_CTE}
 SELECT coalesce(error, sentiment) AS outcome, COUNT(*) AS count FROM latest GROUP BY 1 ORDER BY 2 DESC, 1
 """
+
+DOCUMENT_SUMMARIES_SQL = f"""
+WITH {UPLOAD_OUTCOMES_CTE},
+{LINE_TEXT_CTE},
+chosen AS (SELECT upload_id, 0 AS doc, left(extracted_text, 3000) AS narrative FROM line_text
+           WHERE upload_id IN (SELECT upload_id FROM accepted) AND NOT regexp_full_match(extracted_text, '{WS}*')),
+{summary_sql_ctes("upload_id", "[^.!?\\n]*[.!?\\n]|[^.!?\\n]+$", 3)}
+SELECT upload_id, summary FROM summaries
+"""

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from redress.operators import summaries
 from redress.plans import api, complaints, dashboard, documents, models, reports
 from tests.compare import assert_same_rows
 
@@ -61,6 +62,8 @@ CASES = [
     (api.document_status_checks_job, api.DOCUMENT_STATUS_CHECKS_SQL),
     (api.ranking_page_walk_job, api.RANKING_PAGE_WALK_SQL),
     (complaints.narrative_length_report_job, complaints.NARRATIVE_LENGTH_REPORT_SQL),
+    (complaints.company_summaries_job, summaries.COMPANY_SUMMARIES_SQL),
+    (documents.document_summaries_job, documents.DOCUMENT_SUMMARIES_SQL),
 ]
 
 
