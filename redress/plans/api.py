@@ -27,7 +27,7 @@ from redress.operators import analytics as A
 from redress.operators.documents import blank_routing
 from redress.plans.documents import LINE_TEXT_CTE, UPLOAD_OUTCOMES_CTE, WS
 from redress.operators.narratives import company_narratives
-from redress.operators.summaries import no_narratives_notice, summarize_groups
+from redress.operators.summaries import no_narratives_notice, summarize_groups, summary_sql_ctes
 from redress.operators.uploads import accepted_uploads, sanitize_filename
 from redress.session import cut_lineage
 from redress.sources.tables import read_table
@@ -300,3 +300,25 @@ SELECT f.page, f.page_offset, f.n_rows,
        f.next_offset, f.done
 FROM flags f, last WHERE f.page <= last.last_page
 """
+
+COMPANY_SUMMARY_REQUESTS_SQL = f"""
+WITH asks AS (
+  SELECT request_id, trim(company) AS company,
+         CAST(least(greatest(CASE WHEN regexp_full_match(trim("limit"), '[+-]?[0-9]+')
+                                  THEN TRY_CAST(trim("limit") AS HUGEINT) ELSE 15 END, 1), 50) AS INTEGER)
+           AS narrative_limit
+  FROM api_requests WHERE coalesce(check_name, '') = '' AND coalesce(company, '') <> ''),
+pairs AS (SELECT DISTINCT company, narrative_limit FROM asks),
+c AS (SELECT DISTINCT company, complaint_id, narrative FROM complaints
+      WHERE narrative IS NOT NULL AND narrative <> '' AND company IN (SELECT company FROM pairs)),
+numbered AS (SELECT company, narrative, ROW_NUMBER() OVER (PARTITION BY company ORDER BY complaint_id, narrative) AS doc
+             FROM c),
+chosen AS (SELECT p.company, p.narrative_limit, r.doc, r.narrative
+           FROM pairs p JOIN numbered r ON r.company = p.company AND r.doc <= p.narrative_limit),
+{summary_sql_ctes("company, narrative_limit", "[^.!?]*[.!?]|[^.!?]+$", 4)},
+counts AS (SELECT company, narrative_limit, COUNT(*) AS n FROM chosen GROUP BY ALL)
+SELECT a.request_id, a.company, a.narrative_limit, CAST(coalesce(n.n, 0) AS INTEGER) AS n_narratives,
+       CASE WHEN coalesce(n.n, 0) = 0 THEN 'No complaint narratives found for "' || a.company || '".'
+            ELSE coalesce(s.summary, '') END AS summary
+FROM asks a LEFT JOIN counts n USING (company, narrative_limit) LEFT JOIN summaries s USING (company, narrative_limit)
+"""

@@ -64,6 +64,7 @@ CASES = [
     (complaints.narrative_length_report_job, complaints.NARRATIVE_LENGTH_REPORT_SQL),
     (complaints.company_summaries_job, summaries.COMPANY_SUMMARIES_SQL),
     (documents.document_summaries_job, documents.DOCUMENT_SUMMARIES_SQL),
+    (api.company_summary_requests_job, api.COMPANY_SUMMARY_REQUESTS_SQL),
 ]
 
 
