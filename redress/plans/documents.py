@@ -347,3 +347,32 @@ chosen AS (SELECT upload_id, 0 AS doc, left(extracted_text, 3000) AS narrative F
 {summary_sql_ctes("upload_id", "[^.!?\\n]*[.!?\\n]|[^.!?\\n]+$", 3)}
 SELECT upload_id, summary FROM summaries
 """
+
+_ANALYSIS_CTE = f"""
+{DOCUMENT_RESULTS_CTE},
+chosen AS (SELECT upload_id, 0 AS doc, left(extracted_text, 3000) AS narrative FROM results WHERE error IS NULL),
+{summary_sql_ctes("upload_id", "[^.!?\\n]*[.!?\\n]|[^.!?\\n]+$", 3)},
+analysis AS (
+  SELECT r.upload_id, r.filename,
+         CASE WHEN r.error IS NULL THEN r.extracted_text END AS extracted_text,
+         s.sentiment,
+         CASE WHEN r.error IS NULL THEN struct_pack(Positive := s.positive_score, Negative := s.negative_score,
+                                                    Neutral := s.neutral_score, Mixed := s.mixed_score) END
+           AS sentiment_scores,
+         CASE WHEN r.error IS NULL THEN coalesce(m.summary, '') END AS summary,
+         r.error,
+         CASE WHEN r.error = 'processing_failed'
+              THEN left(sha256('document-result:' || CAST(r.upload_id AS VARCHAR)), 12) END AS request_id
+  FROM results r LEFT JOIN lexicon_scores s ON s.id = r.upload_id LEFT JOIN summaries m ON m.upload_id = r.upload_id)
+"""
+
+DOCUMENT_ANALYSIS_SQL = f"""
+WITH {_ANALYSIS_CTE}
+SELECT upload_id, filename, extracted_text, sentiment, sentiment_scores, summary, error, request_id FROM analysis
+"""
+
+DOCUMENT_RESULT_STREAM_SQL = f"""
+WITH {_ANALYSIS_CTE}
+SELECT filename, upload_id, extracted_text, sentiment, sentiment_scores, summary, error, request_id FROM analysis
+QUALIFY ROW_NUMBER() OVER (PARTITION BY filename ORDER BY upload_id DESC) = 1
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from redress.operators import summaries
 from redress.plans import api, complaints, dashboard, documents, models, reports
+from redress.streaming import documents as stream_documents
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     (complaints.company_summaries_job, summaries.COMPANY_SUMMARIES_SQL),
     (documents.document_summaries_job, documents.DOCUMENT_SUMMARIES_SQL),
     (api.company_summary_requests_job, api.COMPANY_SUMMARY_REQUESTS_SQL),
+    (documents.document_analysis_job, documents.DOCUMENT_ANALYSIS_SQL),
+    (stream_documents.document_result_stream_job, documents.DOCUMENT_RESULT_STREAM_SQL),
 ]
 
 
