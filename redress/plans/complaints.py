@@ -303,3 +303,23 @@ SELECT COUNT(*) AS rows, COUNT(narrative) AS narratives,
        CAST(MAX(strlen(narrative)) AS BIGINT) AS max_bytes, AVG(strlen(narrative)) AS mean_bytes
 FROM complaints
 """
+
+_PROFILE_COLUMNS = ["complaint_id", "date_received", "company", "product", "issue", "state", "timely_response", "narrative"]
+_PROFILE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _PROFILE_COLUMNS)
+
+
+def _profile_row(position: int, column: str) -> str:
+    value = f"left({column}, 60)" if column == "narrative" else f"CAST({column} AS VARCHAR)"
+    return (
+        f"SELECT CAST({position} AS INTEGER) AS position, '{column}' AS column_name, "
+        f"(SELECT COUNT(*) FROM complaints) AS total_rows, "
+        f"(SELECT COUNT(*) FROM complaints WHERE {column} IS NULL) AS null_count, "
+        f"(SELECT string_agg(coalesce({value}, 'null'), ' | ' ORDER BY rn) FROM head) AS sample"
+    )
+
+
+COMPLAINT_PROFILE_SQL = (
+    f"WITH head AS (SELECT *, ROW_NUMBER() OVER (ORDER BY {_PROFILE_ORDER}) AS rn FROM complaints "
+    f"QUALIFY rn <= 3)\n"
+    + "\nUNION ALL\n".join(_profile_row(i + 1, c) for i, c in enumerate(_PROFILE_COLUMNS))
+)

@@ -376,3 +376,12 @@ WITH {_ANALYSIS_CTE}
 SELECT filename, upload_id, extracted_text, sentiment, sentiment_scores, summary, error, request_id FROM analysis
 QUALIFY ROW_NUMBER() OVER (PARTITION BY filename ORDER BY upload_id DESC) = 1
 """
+
+DOCUMENT_RESULT_FILES_SQL = f"""
+WITH {_ANALYSIS_CTE}
+SELECT 'results/' || filename || '.json' AS result_key, filename,
+       CASE WHEN error IS NULL THEN 'success' WHEN error = 'no_text' THEN 'no_text' ELSE 'failure' END AS shape,
+       sentiment, error
+FROM analysis
+QUALIFY ROW_NUMBER() OVER (PARTITION BY filename ORDER BY upload_id DESC) = 1
+"""

@@ -68,6 +68,8 @@ CASES = [
     (api.company_summary_requests_job, api.COMPANY_SUMMARY_REQUESTS_SQL),
     (documents.document_analysis_job, documents.DOCUMENT_ANALYSIS_SQL),
     (stream_documents.document_result_stream_job, documents.DOCUMENT_RESULT_STREAM_SQL),
+    (documents.document_result_files_job, documents.DOCUMENT_RESULT_FILES_SQL),
+    (complaints.complaint_profile_job, complaints.COMPLAINT_PROFILE_SQL),
 ]
 
 
