@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from redress.functions.text import letter_runs, truncate_utf8, unicode_trim
 
 SERVICE_MAX_BYTES = 4900
-LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED")
 INLINE_LIMIT = 20_000
 
 
