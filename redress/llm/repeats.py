@@ -13,13 +13,15 @@ mostly share theirs, so far fewer keys than windows have to be counted.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from redress.llm.buckets import ask_corpus, bucketed, questions
 from redress.llm.words import chunks, gram_hashes, hash_words
@@ -32,7 +34,8 @@ MOST_CELL_BITS = 30
 SLICE_BITS = 20
 #: One odd factor for each row of a sketch spreads the keys over its cells.
 FACTORS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15))
-KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
+DIGESTS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
+_WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
 def _windows(texts: list[bytes | None], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,23 +90,34 @@ def repeated_cells(docs: DataFrame, bits: int, window: int = WINDOW) -> list[np.
     return list(merged.reshape(len(FACTORS), -1))
 
 
+def _left(text: bytes, mask: list[bool]) -> bytes:
+    """The words of ``text`` that stay, with the white space after each."""
+    return b"".join(compress(_WORD.findall(text), mask)).strip()
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Take out of all ``docs`` (``doc_id``, ``text``) the passages that start in a document with a smaller id.
+    """``docs`` without the passages that start in a document with a smaller id; all columns and rows stay.
 
     A word goes when a window of ``window`` consecutive words that covers it
     occurs in such a document, too; windows are judged on the texts as given.
-    One row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``
-    (UTF-8 bytes of the words left, joined by a space; null where nothing was
-    removed, so that the text can stay as it is). Null and empty texts have no
-    words; a null id counts as the largest; rows with one id never remove each
-    other's words; other columns are not read; an empty table gives no rows.
+    Texts that lose nothing, null ones among them, stay as they are; one that
+    repeats others from end to end becomes empty. ``n_chars``, where there is
+    such a column, follows the text. A null id counts as the largest; rows with
+    one id never remove each other's words; an empty table gives no rows.
     """
-    return _judge(docs, window, lambda words, mask: b" ".join(compress(words, mask)) if mask is not None else None, KEPT)
-
-
-def _judge(docs: DataFrame, window: int, keep: Callable[[list[bytes], list[bool] | None], object], schema: pa.Schema) -> DataFrame:
-    """Rows of ``doc_id``, ``n_words``, ``n_removed`` and what ``keep(words, mask)`` gives; no mask: every word stays."""
-    texts, number, size = bucketed(docs)
+    rest = [c for c in docs.columns if c != "text"]
+    row = F.struct(*[F.col(f"`{c}`") for c in rest])
+    kind = to_arrow_type(docs.select(row.alias("row")).schema["row"].dataType)
+    schema = pa.schema([("row", kind), ("text", pa.binary())])
+    judged = _judge(docs, window, lambda row, text, _n, mask: (row, text if mask is None else _left(text, mask)), schema, row)
+    text = F.col("text").cast("string")
+    fresh = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return judged.select(*[fresh[c].alias(c) if c in fresh else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+
+
+def _judge(docs: DataFrame, window: int, keep: Callable[..., tuple], schema: pa.Schema, carried: Column) -> DataFrame:
+    """Rows that ``keep(carried, text, words, mask)`` gives, where ``mask`` says which words stay; no mask: all of them."""
+    texts, number, size = bucketed(docs, carried.alias("carried"))
     bits = min(max((size // BYTES_PER_CELL).bit_length(), 10), MOST_CELL_BITS)
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, bits, window))
 
@@ -139,20 +153,28 @@ def _judge(docs: DataFrame, window: int, keep: Callable[[list[bytes], list[bool]
         np.add.at(edges, starts[gone], 1)
         np.add.at(edges, starts[gone] + window, -1)
         stays, at, rows = np.cumsum(edges[:-1]) == 0, 0, []
-        for doc_id, text, n in zip(batch["doc_id"].to_pylist(), texts, counts.tolist()):
+        for row, text, n in zip(batch["carried"].to_pylist(), texts, counts.tolist()):
             own = stays[at : at + n]
             at += n
-            removed = n - int(own.sum())
-            rows.append((doc_id, n, removed, keep((text or b"").split(), own.tolist() if removed else None)))
+            rows.append(keep(row, text, n, None if own.all() else own.tolist()))
         return rows
 
     return ask_corpus(texts, number, ask, add_up, "<i8", finish, schema)
 
 
 def passage_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``remove_repeats`` with ``kept_sha256`` (lower-case hex of the words left, joined by a space) for the text itself."""
-    schema = pa.schema([*list(KEPT)[:3], ("kept_sha256", pa.string())])
-    return _judge(docs, window, lambda words, mask: hashlib.sha256(b" ".join(words if mask is None else compress(words, mask))).hexdigest(), schema)
+    """What ``remove_repeats`` leaves of each document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``.
+
+    The digest is the lower-case hex of the words left, joined by one space.
+    Null and empty texts have no words.
+    """
+
+    def digest(doc_id: int, text: bytes | None, n: int, mask: list[bool] | None) -> tuple:
+        words = (text or b"").split()
+        left = words if mask is None else list(compress(words, mask))
+        return doc_id, n, n - len(left), hashlib.sha256(b" ".join(left)).hexdigest()
+
+    return _judge(docs, window, digest, DIGESTS, F.col("doc_id"))
 
 
 def remove_repeats_job(spark: SparkSession, tables: str) -> DataFrame:
