@@ -85,7 +85,7 @@ def repeated_cells(docs: DataFrame, bits: int, window: int = WINDOW) -> list[np.
 
     sketches = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(sketch, "slice int, cells binary")
     merged = np.zeros((len(FACTORS) << (bits - part), (1 << part) // 8), np.uint8)
-    for row in sketches.groupBy("slice").applyInArrow(merge, "slice int, bits binary").toLocalIterator():
+    for row in sketches.groupBy("slice").applyInArrow(merge, "slice int, bits binary").collect():  # as large as the sketch
         merged[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return list(merged.reshape(len(FACTORS), -1))
 
