@@ -28,14 +28,14 @@ ANSWER = pa.schema([("bucket", pa.int32()), ("fragment", pa.int32()), ("kind", p
 _HALF = np.uint64(32)
 
 
-def bucketed(docs: DataFrame, *more: Column) -> tuple[DataFrame, int, int]:
+def bucketed(docs: DataFrame, *more: Column, most: int = BUCKET_BYTES) -> tuple[DataFrame, int, int]:
     """``doc_id``, ``text`` as bytes, ``bucket`` and ``more`` of every row, the number of buckets and the bytes of text.
 
     The number grows with the text, so that a bucket stays near
-    ``BUCKET_BYTES``; it is never below the session's shuffle partitions.
+    ``most`` bytes; it is never below the session's shuffle partitions.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    number = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    number = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // most))
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(number)).cast("int")
     return docs.select(F.col("doc_id").alias("doc_id"), F.col("text").cast("binary").alias("text"), bucket.alias("bucket"), *more), number, size
 

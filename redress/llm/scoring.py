@@ -23,6 +23,8 @@ from redress.llm.words import gram_hashes, hash_words
 
 ORDER = 2
 PRIOR = 100.0
+#: A token takes several times the memory of its text here.
+BUCKET_BYTES = 10 << 20
 _END = np.uint64(0x51ED270B7F3A9C45)
 SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
@@ -94,7 +96,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
     plus ``prior``; words alone give up a discount to those never seen.
     """
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    texts, number, _ = bucketed(docs, out.alias("held_out"))
+    texts, number, _ = bucketed(docs, out.alias("held_out"), most=BUCKET_BYTES)
 
     def ask(bucket: int, batch: pa.Table) -> list[tuple]:
         tokens, starts = _tokens(batch["text"].to_pylist())
@@ -116,15 +118,16 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
         counts = []
         for n in range(1, order + 1):
             grams, at = _grams(tokens, starts, n)
-            here = np.zeros(len(tokens))
-            here[at] = np.frombuffer(answers[n], "<u4")[np.unique(grams, return_inverse=True)[1]]
+            here = np.zeros(len(tokens), np.uint32)
+            here[at] = np.frombuffer(answers[n], "<u4")[np.searchsorted(np.unique(grams), grams)]
             counts.append(here)
+        del grams, at, tokens
         total, kinds, once, twice = totals if len(totals) == 4 else np.zeros(4)
         known = counts[0] > 0
-        base = np.log10((counts[0] + 1) / (total + kinds + 1))
+        base = np.log10((counts[0] + 1.0) / (total + kinds + 1))
         discount = (once + 1) / (once + 2 * twice + 2)
-        chance = np.where(known, counts[0] - discount, discount * kinds) / total if total else np.ones(len(tokens))
-        arcs, failures = [np.log10(chance)], [np.zeros(len(tokens))]
+        chance = np.where(known, counts[0] - discount, discount * kinds) / total if total else np.ones(len(known))
+        arcs, failures = [np.log10(chance)], [np.zeros(0)]
         for n in range(1, order):
             # How often the context occurred: the n-gram that ends one token earlier. A text's first context is an end mark.
             context = np.concatenate(([0.0], counts[n - 1][:-1]))
