@@ -91,15 +91,27 @@ def apply_model(
 ) -> DataFrame:
     """Send texts to ``fn`` in batches of ``batch_size`` and gather answers by id.
 
-    ``fn`` takes a list of texts and returns one answer per text. A batch
-    whose call raises gives every row of it an ``error`` naming the exception
-    type, and no answer; other batches are unaffected. ``concurrency`` caps
+    ``fn`` takes a list of texts and returns one answer per text. When the
+    call for a batch raises, its texts are sent again one by one, so that only
+    a text that fails by itself gets an ``error`` (the exception type) and no
+    answer. ``concurrency`` caps
     the number of partitions calling the service at once.
     """
     rows = df.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     if concurrency is not None:
         rows = rows.repartition(concurrency)
 
+    def ask(texts: list[str]) -> list[tuple[str | None, str | None]]:
+        try:
+            answers = list(fn(texts))
+            if len(answers) != len(texts):
+                raise ValueError("model returned a different number of answers")
+            return [(answer, None) for answer in answers]
+        except Exception as exc:  # reported with the text that causes it, never dropped
+            if len(texts) == 1:
+                return [(None, type(exc).__name__)]
+            return [found for text in texts for found in ask([text])]
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = True
         for batch in batches:
@@ -108,14 +120,8 @@ def apply_model(
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
-                ids = part["id"].tolist()
-                try:
-                    answers = list(fn(part["text"].tolist()))
-                    if len(answers) != len(ids):
-                        raise ValueError("model returned a different number of answers")
-                    yield pd.DataFrame({"id": ids, "answer": answers, "error": [None] * len(ids)})
-                except Exception as exc:  # a failed batch is reported per row, never dropped
-                    yield pd.DataFrame({"id": ids, "answer": [None] * len(ids), "error": [type(exc).__name__] * len(ids)})
+                answers = ask(part["text"].tolist())
+                yield pd.DataFrame([(i, *a) for i, a in zip(part["id"], answers)], columns=["id", "answer", "error"])
 
     answers = rows.mapInPandas(call, ANSWER_SCHEMA)
     id_type = df.schema[id_col].dataType

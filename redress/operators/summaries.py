@@ -2,7 +2,7 @@
 
 Text is split into sentence pieces, trimmed; empty and repeated sentences
 are dropped (the first occurrence stays). A sentence scores the mean, over
-its lower-cased words outside a fixed English stop-word list, of that word's
+its lower-cased words outside Spark's English stop words, of that word's
 count in the whole group text. The best ``k`` sentences (ties by earlier
 document, then earlier position) are joined by one space in source order.
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +22,10 @@ from redress.functions.text import sentences, unicode_trim, words_lower
 from redress.operators.narratives import company_narratives
 from redress.session import cut_lineage
 
-# Common English function words that carry no topic; our own list.
-STOP_WORDS = (
-    "a about above after again against all am an and any are as at be because been before being below "
-    "between both but by can could did do does doing down during each few for from further had has have "
-    "having he her here hers herself him himself his how i if in into is it its itself just me more most "
-    "my myself no nor not now of off on once only or other our ours ourselves out over own same she "
-    "should so some such than that the their theirs them themselves then there these they this those "
-    "through to too under until up very was we were what when where which while who whom why will with "
-    "would you your yours yourself yourselves"
-).split()
+
+def stop_words() -> list[str]:
+    """Spark's bundled English stop words, without those that hold an apostrophe: words here never do."""
+    return [w for w in StopWordsRemover.loadDefaultStopWords("english") if "'" not in w]
 
 
 def summarize_groups(
@@ -53,7 +48,7 @@ def summarize_groups(
     first = trimmed.groupBy(*keys, "sentence").agg(F.min(F.struct("_doc", "_pos")).alias("_at"))
     unique = first.select(*keys, "sentence", F.col("_at._doc").alias("_doc"), F.col("_at._pos").alias("_pos"))
 
-    stop = list(STOP_WORDS)
+    stop = stop_words()
     group_words = docs.select(*keys, F.explode(words_lower(text_col)).alias("word")).where(~F.col("word").isin(*stop))
     frequencies = group_words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("_freq"))
 
@@ -98,6 +93,15 @@ def company_summaries(complaints: DataFrame, limit: int = 15, k: int = 4) -> Dat
 
 # Reference SQL (DuckDB dialect) of the company summaries.
 _WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Spark's bundled English stop words in their own order, without those that hold an apostrophe.
+STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers "
+    "herself it its itself they them their theirs themselves what which who whom this that these those am is are "
+    "was were be been being have has had having do does did doing a an the and but if or because as until while of "
+    "at by for with about against between into through during before after above below to from up down in out on "
+    "off over under again further then once here there when where why how all any both each few more most other "
+    "some such no nor not only own same so than too very s t can will just don should now cannot could ought would"
+).split()
 _STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 

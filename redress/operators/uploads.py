@@ -22,7 +22,7 @@ from redress.functions.parallel import spread
 
 MAX_UPLOAD_BYTES = 8 * 1024 * 1024
 MAX_NAME_CHARS = 200
-STRICT_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+STRICT_BASE64 = r"\A[A-Za-z0-9+/]*={0,2}\z"
 ENVELOPE_SCHEMA = "array<struct<filename:string,file_base64:string>>"
 
 
@@ -75,7 +75,12 @@ def _envelopes(requests: DataFrame) -> DataFrame:
     raw = F.when(F.coalesce(F.col("body"), F.lit("")) == "", F.lit("{}")).otherwise(F.col("body"))
     wrapped = F.coalesce(F.col("is_base64_encoded"), F.lit(False))
     unwrapped = F.when(wrapped, F.try_validate_utf8(_lenient_base64(raw).cast("string"))).otherwise(raw)
-    parsed = F.from_json(F.concat(F.lit("["), unwrapped, F.lit("]")), ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
+    # A second element that no body can foresee must come out as well: text after the object would hide it.
+    seal = F.xxhash64(unwrapped).cast("string")
+    sealed = F.concat(F.lit("["), unwrapped, F.lit(', {"filename": "'), seal, F.lit('"}]'))
+    both = F.from_json(sealed, ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & (F.try_element_at(both, F.lit(2))["filename"] == seal)
+    parsed = F.when(whole, F.slice(both, 1, 1))
     staged = spread(requests, "upload_id").select("upload_id", "received_at", parsed.alias("_parsed"))
     readable = F.coalesce((F.size("_parsed") == 1) & F.element_at("_parsed", 1).isNotNull(), F.lit(False))
     envelope = F.element_at("_parsed", 1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from redress.functions.text import year_month
 from redress.operators.scores import sentiment_breakdown
 from redress.session import cut_lineage, work_dir
-from redress.sources.tables import read_table
+from redress.sources.tables import read_parquet, table_path
 
 TOP_N = 8
 NEEDS = {
@@ -75,7 +75,9 @@ def complaint_datasets(complaints: DataFrame, wanted: list[str]) -> DataFrame:
             F.row_number().over(Window.orderBy(F.col("timely_response").asc_nulls_last())).alias("position"),
             F.col("timely_response").alias("label"), "value"))
     if "summary_stats" in wanted:
-        total = part(None).select(F.lit(1).alias("position"), F.lit("total_complaints").alias("label"), "value")
+        # Grouping sets give no grand total for an empty table; a sum over it still counts 0.
+        total = part(None).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value")).select(
+            F.lit(1).alias("position"), F.lit("total_complaints").alias("label"), "value")
         companies = part("company").where(F.col("company").isNotNull()).agg(F.count(F.lit(1)).alias("value")).select(
             F.lit(2).alias("position"), F.lit("unique_companies").alias("label"), "value")
         states = part("state").where(F.col("state").isNotNull()).agg(F.count(F.lit(1)).alias("value")).select(
@@ -165,7 +167,7 @@ def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, output: str | N
     """Build and publish the dashboard; returns its datasets in long form."""
     def load(name: str) -> DataFrame | None:
         try:
-            return read_table(spark, tables_dir, name)
+            return read_parquet(spark, table_path(tables_dir, name))  # with the columns it really has
         except Exception:  # a missing table is reported per dataset, not raised
             return None
 

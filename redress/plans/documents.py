@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from redress.operators import documents as D
 from redress.operators import prompts as P
 from redress.operators import uploads as U
-from redress.operators.recognise import recognise_documents
 from redress.operators.sentiment import LEXICON_SCORES_CTE, flatten_scores
 from redress.operators.summaries import summary_sql_ctes
 from redress.session import cut_lineage, work_dir
 from redress.sources.landing import (
     LANDING_SCHEMA,
-    append_landing,
+    append_landing, log_rejected,
     read_landing,
     read_result_objects,
     write_result_objects,
@@ -68,8 +67,7 @@ def document_intake_job(spark: SparkSession, tables_dir: str, output: str | None
     base = output or work_dir(spark, "document_intake")
     outcomes = U.validate_uploads(_requests(spark, tables_dir))
     append_landing(spark, outcomes.where(F.col("status") == "uploaded"), f"{base}/landing")
-    rejected = outcomes.where(F.col("status") != "uploaded").select("upload_id", "received_at", "raw_filename", "status")
-    rejected.write.mode("overwrite").parquet(f"{base}/rejected")
+    log_rejected(spark, outcomes, f"{base}/rejected")
     return outcomes.select("upload_id", "status", "filename", "key", "n_bytes")
 
 
@@ -92,13 +90,6 @@ def text_file_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.text_file_blocks(U.accepted_uploads(_requests(spark, tables_dir)).select("upload_id", "content"))
 
 
-def recognise_scanned_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordered typed blocks for every accepted upload that has no stored recogniser output."""
-    accepted = U.accepted_uploads(_requests(spark, tables_dir))
-    pending = accepted.join(_blocks(spark, tables_dir).select("upload_id").distinct(), "upload_id", "left_anti")
-    return recognise_documents(cut_lineage(pending.select("upload_id", "content")))
-
-
 def document_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = D.line_text(_blocks(spark, tables_dir))
     return flatten_scores(D.document_sentiment(text, _lexicon(spark, tables_dir)))

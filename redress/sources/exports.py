@@ -4,8 +4,8 @@ Each export row holds one whole CSV file. Splitting it into records must
 follow RFC 4180 quoting (quoted commas, doubled quotes, quoted line breaks),
 which needs a sequential scan of the file; that is the only step done in
 Python, inside ``mapInPandas``, one file per row, by the standard ``csv``
-module. Everything after it (header mapping, null tokens, validation,
-typing, the upsert and the curated write) is DataFrame work.
+module, which also puts the fields under their names. Everything after it
+(null tokens, validation, typing, the upsert and the curated write) is DataFrame work.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from redress.functions.parallel import spread
-from redress.functions.text import clean_text, unicode_trim, word_count
+from redress.functions.text import clean_text, word_count
 
 # Text fields equal to one of these tokens are read as null (the usual CSV null markers).
 NULL_TOKENS = (
@@ -29,35 +29,39 @@ NULL_TOKENS = (
 )
 FIELDS = ["complaint_id", "date_received", "company", "product", "issue", "state", "timely_response", "narrative"]
 
-RECORDS_SCHEMA = T.StructType([
-    T.StructField("export_id", T.LongType()),
-    T.StructField("record_no", T.IntegerType()),
-    T.StructField("fields", T.ArrayType(T.StringType())),
-])
+RECORDS_SCHEMA = "export_id long, record_no int, malformed boolean, " + ", ".join(f"{c} string" for c in FIELDS)
+RECORDS_AT_ONCE = 5000
 
 
 def split_export_records(exports: DataFrame) -> DataFrame:
-    """(export_id, record_no, fields) for every record of every distinct export.
+    """Every record of every distinct export, its fields under the names of ``FIELDS``.
 
-    Record 0 is the header; blank lines are skipped. The splitter is defined
-    inside this function so that it ships to executors by value.
+    The first record that is not blank is the header. Its names are trimmed and
+    lower-cased, and a U+FEFF before it is dropped. ``malformed`` marks records
+    with another number of fields than the header. Fields may have any length.
     """
 
+    def records(export_id: int, text: str) -> Iterator[tuple]:
+        # The module's own limit on the length of a field would fail the whole job.
+        csv.field_size_limit(2**31 - 1)
+        header, number = None, 0
+        for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=False):
+            if not record:
+                continue
+            if header is None:
+                header = [name.strip().lower() for name in record]
+                places = [header.index(c) if c in header else len(header) for c in FIELDS]
+                continue
+            number += 1
+            yield (export_id, number, len(record) != len(header), *[record[p] if p < len(record) else None for p in places])
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["export_id", "record_no", "malformed", *FIELDS]
         for batch in batches:
-            ids, numbers, fields = [], [], []
             for export_id, text in zip(batch["export_id"], batch["csv_text"]):
-                if text is None:
-                    continue
-                n = 0
-                for record in csv.reader(io.StringIO(text, newline=""), strict=False):
-                    if not record:
-                        continue
-                    ids.append(export_id)
-                    numbers.append(n)
-                    fields.append(record)
-                    n += 1
-            yield pd.DataFrame({"export_id": ids, "record_no": numbers, "fields": fields})
+                found = records(export_id, text or "")
+                while part := list(islice(found, RECORDS_AT_ONCE)):
+                    yield pd.DataFrame(part, columns=names)
 
     files = spread(exports, "export_id").dropDuplicates(["export_id"]).select("export_id", "csv_text")
     return files.mapInPandas(split, RECORDS_SCHEMA)
@@ -78,27 +82,10 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """
     meta = exports.dropDuplicates(["export_id"]).select("export_id", "file_name", "exported_at")
     records = split_export_records(exports)
-    headers = records.where(F.col("record_no") == 0).select(
-        "export_id",
-        F.transform(
-            "fields", lambda h: F.lower(unicode_trim(F.regexp_replace(h, r"^\x{FEFF}", "")))
-        ).alias("header"),
-    )
-    data = records.where(F.col("record_no") > 0).join(headers, "export_id")
-
-    def field(name: str):
-        idx = F.array_position(F.col("header"), F.lit(name))
-        return _null_token(F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int"))))
-
-    raw = data.select(
-        "export_id",
-        F.col("record_no").cast("int").alias("record_no"),
-        (F.size("fields") != F.size("header")).alias("_malformed"),
-        *[field(c).alias(c) for c in FIELDS],
-    )
-    id_ok = F.coalesce(F.col("complaint_id").rlike(r"^[0-9]+$"), F.lit(False))
+    raw = records.select("export_id", "record_no", F.col("malformed").alias("_malformed"), *[_null_token(F.col(c)).alias(c) for c in FIELDS])
+    id_ok = F.coalesce(F.col("complaint_id").rlike(r"\A[0-9]+\z"), F.lit(False))
     parsed_id = F.when(id_ok, F.col("complaint_id").try_cast("bigint"))
-    date_ok = F.coalesce(F.col("date_received").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+    date_ok = F.coalesce(F.col("date_received").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
     parsed_date = F.when(date_ok, F.try_to_date(F.col("date_received"), "yyyy-MM-dd"))
     typed = raw.select(
         "export_id", "record_no", "_malformed", parsed_id.alias("_id"), parsed_date.alias("_date"), *FIELDS[2:]

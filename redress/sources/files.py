@@ -11,23 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from redress.sources.exports import FIELDS, NULL_TOKENS
 from redress.sources.landing import LANDING_SCHEMA
 
 
 def read_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw complaint CSV files (header, quoted commas, doubled quotes, quoted line breaks) as typed rows."""
+    """Raw complaint CSV files (header, quoted commas, doubled quotes, quoted line breaks) as typed rows.
+
+    Columns are found by their header names, whatever their order and case;
+    others are left out. The files of one folder share a header.
+    """
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .schema(T.StructType([T.StructField(c, T.StringType()) for c in FIELDS]))
         .csv(path)
     )
-    text = {c: F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)) for c in FIELDS}
+    stored = {}
+    for c in raw.columns:
+        stored.setdefault(c.removeprefix("\ufeff").strip().lower(), F.col(f"`{c}`"))
+    text = {c: stored.get(c, F.lit(None).cast("string")) for c in FIELDS}
+    text = {c: F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value) for c, value in text.items()}
     return raw.select(
         text["complaint_id"].try_cast("bigint").alias("complaint_id"),
         F.try_to_date(text["date_received"], "yyyy-MM-dd").alias("date_received"),
@@ -40,14 +46,16 @@ def read_documents(spark: SparkSession, path: str, loose_files: bool = False) ->
 
     By default ``path`` is the landing table. With ``loose_files`` it is a
     folder of files read with the ``binaryFile`` source; the key is the path
-    below that folder and the upload id a hash of it.
+    below that folder and the upload id a hash of it. Stored results, under
+    ``results/``, are no documents and are skipped.
     """
     if not loose_files:
         return spark.read.schema(LANDING_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").load(path)
-    key = F.concat(F.lit("incoming/"), F.substring_index(F.col("path"), "/", -1))
-    return files.select(
-        F.xxhash64("path").alias("upload_id"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    folder = "/" + path.split(":", 1)[-1].strip("/") + "/"
+    key = F.substr("path", F.locate(folder, F.col("path")) + len(folder))
+    return files.where(~key.startswith("results/")).select(
+        F.xxhash64(key).alias("upload_id"),
         F.substring_index(F.col("path"), "/", -1).alias("filename"),
         key.alias("key"),
         F.col("content"),

@@ -41,12 +41,29 @@ STORED_RESULT_SCHEMA = T.StructType([
 ])
 
 
+REJECTED_SCHEMA = "upload_id long, received_at timestamp, raw_filename string, status string"
+
+
+def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or an empty one when nothing has been written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landed uploads, or an empty table when nothing has landed yet."""
-    try:
-        return spark.read.schema(LANDING_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], LANDING_SCHEMA)
+    return _read_stored(spark, path, LANDING_SCHEMA)
+
+
+def log_rejected(spark: SparkSession, outcomes: DataFrame, path: str) -> None:
+    """Append rejected uploads, with their category, that are not in the log yet."""
+    rejected = outcomes.where(F.col("status") != "uploaded").select("upload_id", "received_at", "raw_filename", "status")
+    known = _read_stored(spark, path, REJECTED_SCHEMA).select("upload_id")
+    rejected.join(known, "upload_id", "left_anti").write.mode("append").parquet(path)
 
 
 def append_landing(spark: SparkSession, accepted: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from redress.operators.documents import RESULT_SCHEMA, analyze_documents, latest_results
 from redress.operators.uploads import validate_uploads
 from redress.session import work_dir
-from redress.sources.landing import LANDING_SCHEMA, append_landing, write_result_objects
+from redress.sources.landing import LANDING_SCHEMA, append_landing, log_rejected, write_result_objects
 from redress.sources.tables import read_table
 
 STORE_COLUMNS = ["filename", "upload_id", "extracted_text", "sentiment", "sentiment_scores", "summary", "error",
@@ -31,9 +31,7 @@ def intake(spark: SparkSession, requests: DataFrame, landing: str, rejected: str
     """Validate requests; land accepted uploads once and log rejected ones with their category."""
     outcomes = validate_uploads(requests)
     append_landing(spark, outcomes.where(F.col("status") == "uploaded"), landing)
-    outcomes.where(F.col("status") != "uploaded").select(
-        "upload_id", "received_at", "raw_filename", "status"
-    ).write.mode("overwrite").parquet(rejected)
+    log_rejected(spark, outcomes, rejected)
 
 
 def start_result_stream(

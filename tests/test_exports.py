@@ -85,3 +85,24 @@ def test_merge_latest_export_wins_and_is_idempotent(spark, data_root):
     key = FIELDS
     assert sorted(map(tuple, again.select(*key).collect()), key=str) == sorted(
         map(tuple, merged.select(*key).collect()), key=str)
+
+
+EXPORTS = "export_id BIGINT, file_name STRING, exported_at TIMESTAMP, csv_text STRING"
+
+
+def test_parse_quoted_header_long_field_and_strict_id(spark):
+    # A made-up export: U+FEFF before a quoted header, a very long field, an id that ends in a line feed.
+    text = '\ufeff"complaint_id",date_received,narrative\n1,2020-01-02,' + "x" * 200_000 + '\n"12\n",2020-01-02,y\n'
+    exports = spark.createDataFrame([(1, "f.csv", dt.datetime(2021, 1, 1), text)], EXPORTS)
+    got = {r["record_no"]: r for r in X.parse_exports(exports).collect()}
+    assert got[1]["reason"] is None and got[1]["complaint_id"] == 1 and len(got[1]["narrative"]) == 200_000
+    assert got[2]["reason"] == "bad_id"
+
+
+def test_merge_takes_the_latest_version(spark):
+    # Made-up exports that revise one complaint; the later export was read first.
+    text = "complaint_id,date_received,company\n5,2020-01-02,{}\n"
+    exports = spark.createDataFrame([(2, "b", dt.datetime(2022, 1, 1), text.format("new")), (3, "a", dt.datetime(2021, 1, 1), text.format("old"))], EXPORTS)
+    complaints = spark.createDataFrame([(5, None, "stored")], "complaint_id BIGINT, date_received DATE, company STRING")
+    complaints = complaints.select("*", *[F.lit(None).cast("string").alias(c) for c in FIELDS[3:]])
+    assert [r["company"] for r in X.merge_exports(complaints, X.parse_exports(exports)).collect()] == ["new"]

@@ -112,7 +112,7 @@ def test_apply_model_batches_keep_ids(spark):
                                                concurrency=1).collect()}
         assert sorted(out) == list(range(n))
         for i, r in out.items():
-            if n > 30 and 25 <= i < 50:
+            if i == 30:
                 assert r["answer"] is None and r["error"] == "RuntimeError"
             else:
                 assert r["answer"] == f"TEXT {i}" and r["error"] is None

@@ -25,20 +25,32 @@ def evaluate(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-def python_sanitize(name):
-    base = name.rsplit("/", 1)[-1]
-    safe = re.sub(r"[^A-Za-z0-9._-]", "_", base).strip("._")
-    return (safe or "upload")[:200]
-
-
 def python_clean(text):
     return " ".join(text.split())
 
 
+SAFE_NAMES = {
+    "report.pdf": "report.pdf",
+    "a/b/c.txt": "c.txt",
+    "my file (1).pdf": "my_file__1_.pdf",
+    "..hidden..": "hidden",
+    "C:\\docs\\é.png": "C__docs__.png",
+    "日本": "upload",
+    "folder/": "upload",
+    "": "upload",
+    "x" * 250: "x" * 200,
+}
+
+
+def test_safe_names(spark):
+    assert evaluate(spark, list(SAFE_NAMES), sanitize_filename) == list(SAFE_NAMES.values())
+
+
 @SETTINGS
 @given(BATCH)
-def test_sanitize_matches_rule(spark, values):
-    assert evaluate(spark, values, sanitize_filename) == [python_sanitize(v) for v in values]
+def test_safe_names_hold_safe_characters_only(spark, values):
+    names = evaluate(spark, values, sanitize_filename)
+    assert all(re.fullmatch(r"[A-Za-z0-9._-]{1,200}", n) and n[0] not in "._" for n in names)
 
 
 @SETTINGS

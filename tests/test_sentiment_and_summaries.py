@@ -80,3 +80,9 @@ def test_summary_sentences_come_from_the_text(spark):
     for sentence in chosen:
         assert sentence.strip() in source
     assert got["acme"].startswith("The card was charged twice.")
+
+
+def test_reference_sql_names_the_same_stop_words(spark):
+    from redress.operators import summaries
+
+    assert summaries.STOP_WORDS == summaries.stop_words()

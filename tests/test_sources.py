@@ -22,8 +22,17 @@ def test_read_complaints_csv(spark, tmp_path):
     assert rows[1]["state"] is None and rows[1]["timely_response"] is None and rows[1]["narrative"] is None
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("Company,extra,complaint_id\nAcme,1,7\n")
+    row = read_complaints_csv(spark, str(path)).first()
+    assert (row["complaint_id"], row["company"], row["date_received"]) == (7, "Acme", None)
+
+
 def test_read_loose_documents(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes(b"hello\n")
+    for key in ("incoming/a.txt", "results/a.txt.json"):
+        (tmp_path / key).parent.mkdir()
+        (tmp_path / key).write_bytes(b"hello\n")
     docs = read_documents(spark, str(tmp_path), loose_files=True).collect()
     assert [(d["filename"], d["key"], bytes(d["content"])) for d in docs] == [("a.txt", "incoming/a.txt", b"hello\n")]
 

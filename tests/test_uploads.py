@@ -104,3 +104,9 @@ def test_decode_reports_size_and_digest(spark):
     got = {r["upload_id"]: r for r in U.decode_payloads(env).collect()}
     assert got[0]["valid"] and got[0]["n_bytes"] == 2 and got[0]["sha256"] == hashlib.sha256(b"hi").hexdigest()
     assert not got[1]["valid"] and got[1]["n_bytes"] is None and got[1]["sha256"] is None
+
+
+def test_nothing_may_follow_body_or_payload(spark):
+    good = body("a.txt", "aGk=")
+    got = outcomes(spark, [(good, None), (good + "]rest", None), (good + "," + good, None), (body("a.txt", "aGk\n"), None), (body("a.txt", "aGk"), None)])
+    assert [got[i]["status"] for i in range(4)] == ["uploaded", "upload_failed", "upload_failed", "invalid_file_data"]
