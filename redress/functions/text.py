@@ -94,3 +94,17 @@ def letter_runs(c: Column | str) -> Column:
 def year_month(c: Column | str) -> Column:
     """Calendar month of a date as yyyy-MM text."""
     return F.date_format(_c(c), "yyyy-MM")
+
+
+def single_json_object(text: Column, fields: str) -> Column:
+    """The JSON object that ``text`` consists of, as a struct of ``fields``; null for any other text.
+
+    Spark's parser stops after the first value, so text behind it would pass
+    unseen. The object is therefore read as the first of two array elements,
+    the second of which is a value that no text can foresee.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
+    both = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & (F.try_element_at(both, F.lit(2))["_seal"] == seal)
+    return F.when(whole, F.try_element_at(both, F.lit(1)))

@@ -43,6 +43,19 @@ def sentiment_with_complaints(complaints: DataFrame, scores: DataFrame) -> DataF
     return rows.join(current, "complaint_id", "inner")
 
 
+def method_agreement(lexicon_scores: DataFrame, scores: DataFrame) -> DataFrame:
+    """How often each label of the lexicon method meets each current label of the service.
+
+    ``share`` is the part of the service label's complaints.
+    """
+    service = latest_scores(scores).select("complaint_id", F.col("sentiment").alias("service_sentiment"))
+    both = lexicon_scores.select("complaint_id", F.col("sentiment").alias("lexicon_sentiment")).join(service, "complaint_id")
+    pairs = both.groupBy("service_sentiment", "lexicon_sentiment").agg(F.count(F.lit(1)).alias("complaints"))
+    # At most a few labels on either side.
+    total = F.sum("complaints").over(Window.partitionBy("service_sentiment"))
+    return pairs.withColumn("share", F.col("complaints") / total)
+
+
 def unscored_narratives(complaints: DataFrame, scores: DataFrame) -> DataFrame:
     """Complaints with a non-empty narrative and no stored score at all."""
     with_text = complaints.where(F.col("narrative").isNotNull() & (F.col("narrative") != ""))

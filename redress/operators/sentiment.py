@@ -9,8 +9,9 @@ over ``p + n + 1``, so the four scores sum to 1. The label is the largest
 mass, ties resolved NEGATIVE, POSITIVE, MIXED, NEUTRAL.
 
 Small lexicons (the usual case) are applied inside each row with hash-set
-membership tests, so scoring needs no shuffle at all; a lexicon past
-``inline_limit`` terms is joined to the exploded tokens instead.
+membership tests, so scoring needs no shuffle at all. A lexicon past
+``inline_limit`` terms is joined to the words of each distinct text instead;
+both ways give every row the same scores.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from redress.functions.text import letter_runs, truncate_utf8, unicode_trim
 
 SERVICE_MAX_BYTES = 4900
 INLINE_LIMIT = 20_000
+SALTS = 16
 
 
 def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -82,12 +84,15 @@ def score_text(
 
         scored = df.select(*keys, hits(positive).alias("_p"), hits(negative).alias("_n"))
     else:
-        with_tokens = df.select(*keys, tokens.alias("_tokens"))
-        exploded = with_tokens.select(*keys, F.explode_outer("_tokens").alias("term"))
-        joined = exploded.join(terms, "term", "left")
-        scored = joined.groupBy(*keys).agg(
-            F.count_if(F.col("polarity") == 1).alias("_p"), F.count_if(F.col("polarity") == -1).alias("_n")
-        )
+        scored = df.select(*keys, F.sha2(F.col(text_col), 256).alias("_text"), tokens.alias("_tokens"))
+        found = scored.dropDuplicates(["_text"]).select("_text", F.explode("_tokens").alias("term"))
+        counts = found.groupBy("_text", "term").agg(F.count(F.lit(1)).alias("_n"))
+        # Frequent words are spread over SALTS join keys.
+        counts = counts.withColumn("_salt", F.pmod(F.xxhash64("_text"), F.lit(SALTS)))
+        salted = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+        hit = F.when(F.col("polarity") == 1, F.col("_n")), F.when(F.col("polarity") == -1, F.col("_n"))
+        sums = counts.join(salted, ["term", "_salt"]).groupBy("_text").agg(F.sum(hit[0]).alias("_p"), F.sum(hit[1]).alias("_n"))
+        scored = scored.drop("_tokens").join(sums, "_text", "left").fillna(0, ["_p", "_n"])
     label, scores = masses_to_scores(F.col("_p"), F.col("_n"))
     return scored.select(*keys, label.alias("sentiment"), scores.alias("sentiment_scores"))
 

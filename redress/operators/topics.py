@@ -54,16 +54,16 @@ def best_kmeans(
     n_init: int = 10,
     max_iter: int = 300,
     init_mode: str = "random",
-    parallel_fits: int | None = None,
+    parallel_fits: int = 4,
 ):
     """Fit k-means from ``n_init`` seeds (``seed``, ``seed + 1``, ...) and keep the lowest cost.
 
     ``points`` needs a ``features`` vector column. It is checkpointed, not
     cached: MLlib then caches its own vector form for each fit instead of
-    converting cached rows on every pass. Up to ``parallel_fits`` fits (all
-    of them by default) run as concurrent Spark jobs. Each fit
-    runs to convergence (no centre moves), so the kept centres are the means
-    of their members. Random initial centres are the default: on
+    converting cached rows on every pass. ``parallel_fits`` fits run as
+    concurrent Spark jobs, which bounds the copies in memory. Each fit runs
+    to convergence (no centre moves), so the kept centres are the means of
+    their members. Random initial centres are the default: on
     near-orthogonal sentence vectors the k-means|| seeding tends to leave
     single-point clusters and a higher cost.
     """
@@ -74,8 +74,7 @@ def best_kmeans(
                        featuresCol="features", predictionCol="_cluster").fit(points)
         return model.summary.trainingCost, i, model
 
-    workers = n_init if parallel_fits is None else parallel_fits
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, n_init))) as pool:
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
         fits = list(pool.map(fit, range(n_init)))
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 

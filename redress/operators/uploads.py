@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redress.functions.parallel import spread
+from redress.functions.text import single_json_object
 
 MAX_UPLOAD_BYTES = 8 * 1024 * 1024
 MAX_NAME_CHARS = 200
 STRICT_BASE64 = r"\A[A-Za-z0-9+/]*={0,2}\z"
-ENVELOPE_SCHEMA = "array<struct<filename:string,file_base64:string>>"
 
 
 def sanitize_filename(c: Column) -> Column:
@@ -65,36 +65,25 @@ def _lenient_base64(body: Column) -> Column:
     return F.try_to_binary(padded, F.lit("base64"))
 
 
-def _envelopes(requests: DataFrame) -> DataFrame:
-    """One row per distinct upload_id: the parsed envelope and the payload checks, computed once.
-
-    Everything is computed below the de-duplicating aggregate and kept in
-    one struct, so a later filter on the outcome cannot be pushed beneath it
-    and re-parse multi-megabyte bodies once per reference.
-    """
+def _parse_bodies(requests: DataFrame) -> DataFrame:
+    """``readable``, ``filename`` and ``file_base64`` of every request row, repeats included."""
     raw = F.when(F.coalesce(F.col("body"), F.lit("")) == "", F.lit("{}")).otherwise(F.col("body"))
     wrapped = F.coalesce(F.col("is_base64_encoded"), F.lit(False))
     unwrapped = F.when(wrapped, F.try_validate_utf8(_lenient_base64(raw).cast("string"))).otherwise(raw)
-    # A second element that no body can foresee must come out as well: text after the object would hide it.
-    seal = F.xxhash64(unwrapped).cast("string")
-    sealed = F.concat(F.lit("["), unwrapped, F.lit(', {"filename": "'), seal, F.lit('"}]'))
-    both = F.from_json(sealed, ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
-    whole = (F.size(both) == 2) & (F.try_element_at(both, F.lit(2))["filename"] == seal)
-    parsed = F.when(whole, F.slice(both, 1, 1))
+    parsed = single_json_object(unwrapped, "filename string, file_base64 string")
     staged = spread(requests, "upload_id").select("upload_id", "received_at", parsed.alias("_parsed"))
-    readable = F.coalesce((F.size("_parsed") == 1) & F.element_at("_parsed", 1).isNotNull(), F.lit(False))
-    envelope = F.element_at("_parsed", 1)
-    fields = staged.select(
-        "upload_id",
-        "received_at",
-        readable.alias("readable"),
-        F.when(readable, envelope["filename"]).alias("filename"),
-        F.when(readable, envelope["file_base64"]).alias("file_base64"),
+    return staged.select(
+        "upload_id", "received_at", F.col("_parsed").isNotNull().alias("readable"), "_parsed.filename", "_parsed.file_base64"
     )
-    checked = fields.select("*", payload_body(F.col("file_base64")).alias("_payload"))
-    checked = checked.select("*", strict_base64_size(F.col("_payload")).alias("_size"))
-    columns = ["received_at", "readable", "filename", "file_base64", "_payload", "_size"]
-    per_id = checked.groupBy("upload_id").agg(F.first(F.struct(*columns)).alias("_e"))
+
+
+def _once(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per upload_id with ``columns``, and no others: repeats of a request are alike.
+
+    The columns are computed below the aggregate and travel in one struct, so
+    a later filter on them cannot move beneath it and parse the bodies again.
+    """
+    per_id = rows.groupBy("upload_id").agg(F.first(F.struct(*columns)).alias("_e"))
     return per_id.select("upload_id", *[F.col(f"_e.{c}").alias(c) for c in columns])
 
 
@@ -106,7 +95,7 @@ def unpack_envelopes(requests: DataFrame) -> DataFrame:
     object (strict quoting, no trailing text); members that are not strings
     come back as their JSON text.
     """
-    return _envelopes(requests).select("upload_id", "received_at", "readable", "filename", "file_base64")
+    return _once(_parse_bodies(requests), "received_at", "readable", "filename", "file_base64")
 
 
 def payload_body(file_base64: Column) -> Column:
@@ -145,46 +134,54 @@ def decode_payloads(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def validate_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
-    """Every distinct upload with its outcome; accepted rows carry name, key, size and content.
+def _check_uploads(requests: DataFrame, max_bytes: int) -> DataFrame:
+    """Outcome, names, size and payload text of every request row, repeats included.
 
     The outcome needs only the payload's text: its decoded size follows from
-    its length and padding. Bytes are decoded for accepted rows alone, so a
-    filter on the outcome never decodes a payload twice.
+    its length and padding.
     """
-    env = _envelopes(requests)
+    checked = _parse_bodies(requests).select("*", payload_body(F.col("file_base64")).alias("_payload"))
+    checked = checked.select("*", strict_base64_size(F.col("_payload")).alias("_size"))
     missing = (F.coalesce(F.col("filename"), F.lit("")) == "") | (F.coalesce(F.col("file_base64"), F.lit("")) == "")
-    size = F.col("_size")
     status = (
         F.when(~F.col("readable"), F.lit("upload_failed"))
         .when(missing, F.lit("missing_fields"))
-        .when(size.isNull(), F.lit("invalid_file_data"))
-        .when(size > max_bytes, F.lit("file_too_large"))
+        .when(F.col("_size").isNull(), F.lit("invalid_file_data"))
+        .when(F.col("_size") > max_bytes, F.lit("file_too_large"))
         .otherwise(F.lit("uploaded"))
     )
-    staged = env.withColumn("status", status)
     accepted = F.col("status") == "uploaded"
-    safe = sanitize_filename(F.col("filename"))
-    return staged.select(
+    named = checked.select("*", status.alias("status"), sanitize_filename(F.col("filename")).alias("_safe"))
+    return named.select(
         "upload_id",
         "received_at",
         "status",
         F.col("filename").alias("raw_filename"),
-        F.when(accepted, safe).alias("filename"),
-        F.when(accepted, incoming_key(safe)).alias("key"),
+        F.when(accepted, F.col("_safe")).alias("filename"),
+        F.when(accepted, incoming_key(F.col("_safe"))).alias("key"),
         F.when(accepted, F.col("_size")).alias("n_bytes"),
-        F.when(accepted, F.try_to_binary(F.col("_payload"), F.lit("base64"))).alias("content"),
+        F.when(accepted, F.col("_payload")).alias("_payload"),
     )
 
 
-def accepted_uploads(requests: DataFrame) -> DataFrame:
-    """Accepted uploads only: upload_id, received_at, raw and safe names, key and content."""
-    return validate_uploads(requests).where(F.col("status") == "uploaded").drop("status")
+OUTCOME_COLUMNS = ("received_at", "status", "raw_filename", "filename", "key", "n_bytes")
+
+
+def upload_outcomes(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Every distinct upload with its outcome; accepted rows carry name, key and size. No content is shuffled."""
+    return _once(_check_uploads(requests, max_bytes), *OUTCOME_COLUMNS)
+
+
+def accepted_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Accepted uploads only: upload_id, received_at, raw and safe names, key and size."""
+    return upload_outcomes(requests, max_bytes).where(F.col("status") == "uploaded").drop("status")
 
 
-def intake_outcomes(requests: DataFrame) -> DataFrame:
-    """The intake report: one row per distinct upload_id, without the bytes."""
-    return validate_uploads(requests).select("upload_id", "status", "filename", "key", "n_bytes")
+def upload_contents(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Accepted uploads with their decoded bytes: upload_id, filename, key and content."""
+    accepted = _check_uploads(requests, max_bytes).where(F.col("status") == "uploaded")
+    content = F.try_to_binary(F.col("_payload"), F.lit("base64"))
+    return _once(accepted.select("upload_id", "filename", "key", content.alias("content")), "filename", "key", "content")
 
 
 def object_keys(requests: DataFrame) -> DataFrame:
@@ -204,7 +201,7 @@ def upload_rejection_summary(requests: DataFrame) -> DataFrame:
     """Upload outcomes per UTC day of receipt, whatever the session time zone."""
     session_zone = requests.sparkSession.conf.get("spark.sql.session.timeZone")
     utc_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), session_zone))
-    outcomes = validate_uploads(requests).select(utc_day.alias("day"), "status")
+    outcomes = upload_outcomes(requests).select(utc_day.alias("day"), "status")
     return outcomes.groupBy("day", "status").agg(F.count(F.lit(1)).alias("uploads"))
 
 

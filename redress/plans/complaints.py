@@ -114,6 +114,12 @@ def company_sentiment_profile_job(spark: SparkSession, tables_dir: str) -> DataF
     return S.company_sentiment_profile(_complaints(spark, tables_dir), _scores(spark, tables_dir))
 
 
+def sentiment_method_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the lexicon method's labels with the sentiment service's on every scored complaint."""
+    own = complaint_sentiment(_complaints(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+    return S.method_agreement(own, _scores(spark, tables_dir))
+
+
 def complaint_sentiment_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Score every narrative with the lexicon and overwrite the scores as CSV with a header."""
     scores = complaint_sentiment(_complaints(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
@@ -323,3 +329,14 @@ COMPLAINT_PROFILE_SQL = (
     f"QUALIFY rn <= 3)\n"
     + "\nUNION ALL\n".join(_profile_row(i + 1, c) for i, c in enumerate(_PROFILE_COLUMNS))
 )
+
+SENTIMENT_METHOD_AGREEMENT_SQL = f"""
+WITH texts AS (SELECT complaint_id AS id, MAX(narrative) AS txt FROM complaints WHERE narrative IS NOT NULL GROUP BY 1),
+{LEXICON_SCORES_CTE},
+service AS (SELECT complaint_id AS id, sentiment AS service_sentiment FROM narrative_sentiment
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY complaint_id
+                                       ORDER BY scored_at DESC, model_version DESC, sentiment DESC) = 1)
+SELECT service_sentiment, sentiment AS lexicon_sentiment, COUNT(*) AS complaints,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY service_sentiment) AS share
+FROM service JOIN lexicon_scores USING (id) GROUP BY 1, 2
+"""

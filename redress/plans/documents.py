@@ -13,9 +13,10 @@ from redress.operators.summaries import summary_sql_ctes
 from redress.session import cut_lineage, work_dir
 from redress.sources.landing import (
     LANDING_SCHEMA,
-    append_landing, log_rejected,
+    append_landing,
     read_landing,
     read_result_objects,
+    take_in,
     write_result_objects,
 )
 from redress.sources.tables import read_table
@@ -65,16 +66,14 @@ def document_intake_job(spark: SparkSession, tables_dir: str, output: str | None
     running intake again over the same requests lands nothing new.
     """
     base = output or work_dir(spark, "document_intake")
-    outcomes = U.validate_uploads(_requests(spark, tables_dir))
-    append_landing(spark, outcomes.where(F.col("status") == "uploaded"), f"{base}/landing")
-    log_rejected(spark, outcomes, f"{base}/rejected")
+    outcomes = take_in(spark, _requests(spark, tables_dir), f"{base}/landing", f"{base}/rejected")
     return outcomes.select("upload_id", "status", "filename", "key", "n_bytes")
 
 
 def land_accepted_uploads_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Append accepted uploads to the landing table and return the table's rows."""
     path = output or f"{work_dir(spark, 'landing')}/landing"
-    append_landing(spark, U.accepted_uploads(_requests(spark, tables_dir)), path)
+    append_landing(spark, _requests(spark, tables_dir), path)
     return read_landing(spark, path).select(*LANDING_SCHEMA.fieldNames())
 
 
@@ -87,7 +86,7 @@ def blank_document_routing_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def text_file_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.text_file_blocks(U.accepted_uploads(_requests(spark, tables_dir)).select("upload_id", "content"))
+    return D.text_file_blocks(U.upload_contents(_requests(spark, tables_dir)))
 
 
 def document_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def document_analysis_job(spark: SparkSession, tables_dir: str, output: str | No
     results = _analysis(spark, tables_dir)
     results.write.mode("overwrite").parquet(f"{base}/results_log")
     logged = spark.read.parquet(f"{base}/results_log")
-    write_result_objects(D.latest_results(logged), f"{base}/results")
+    write_result_objects(D.latest_results(logged), base)
     return logged.select(*D.RESULT_SCHEMA.fieldNames())
 
 
@@ -142,7 +141,7 @@ def flatten_document_scores_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def document_result_files_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the current result of each name as one JSON object and read all shapes back."""
-    path = output or f"{work_dir(spark, 'document_results')}/results"
+    path = output or work_dir(spark, "document_results")
     write_result_objects(D.latest_results(_analysis(spark, tables_dir)), path)
     return D.stored_result_view(read_result_objects(spark, path))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from redress.operators import analytics as A
+from redress.operators import companies as C
 from redress.sources.tables import read_table
 
 
@@ -73,6 +74,16 @@ def company_monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFr
     return A.company_monthly_trend(_complaints(spark, tables_dir))
 
 
+def company_complaint_surges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's monthly complaints against its preceding year, to spot sudden surges."""
+    return C.complaint_surges(_complaints(spark, tables_dir))
+
+
+def resolve_company_names_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of each company under one name, so that counts per company are right."""
+    return C.resolve_names(_complaints(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over tables named as in the folder.
 
 TOP_COMPANIES_SQL = """
@@ -158,3 +169,18 @@ g AS (SELECT company, month, COUNT(*) AS complaints FROM c GROUP BY company, mon
 SELECT company, month, complaints, CAST(complaints AS DOUBLE) / SUM(complaints) OVER (PARTITION BY month) AS share
 FROM g
 """
+
+COMPANY_COMPLAINT_SURGES_SQL = """
+WITH counts AS (SELECT company, date_trunc('month', date_received) AS month, COUNT(*) AS n
+                FROM complaints WHERE company IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT company, unnest(generate_series(CAST(MIN(month) AS TIMESTAMP),
+                 (SELECT CAST(date_trunc('month', MAX(date_received)) AS TIMESTAMP) FROM complaints), INTERVAL 1 MONTH)) AS month
+          FROM counts GROUP BY company),
+filled AS (SELECT s.company, s.month, coalesce(n, 0) AS complaints
+           FROM spans s LEFT JOIN counts c ON c.company = s.company AND c.month = s.month),
+based AS (SELECT *, AVG(complaints) OVER (PARTITION BY company ORDER BY month
+                                          ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS baseline FROM filled)
+SELECT company, strftime(month, '%Y-%m') AS month, complaints, baseline,
+       CASE WHEN baseline > 0 THEN complaints / baseline END AS ratio
+FROM based
+"""

@@ -9,38 +9,80 @@ files once to Parquet (``exports.write_curated``) and query that.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.operators.uploads import name_from_key
 from redress.sources.exports import FIELDS, NULL_TOKENS
 from redress.sources.landing import LANDING_SCHEMA
+from redress.sources.objects import open_store, read_objects
+from redress.sources.tables import COMPLAINTS
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of ``path`` by header: names trimmed, in lower case, without a leading U+FEFF."""
+
+    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            headers = []
+            for file in paths:
+                files, place = open_store(file)
+                with io.TextIOWrapper(files.open_input_stream(place), "utf-8-sig", newline="") as text:
+                    headers.append([name.strip().lower() for name in next(csv.reader(text), [])])
+            yield pa.RecordBatch.from_pydict({"path": pa.array(paths), "header": pa.array(headers, pa.list_(pa.string()))})
+
+    # Paths alone are read here. One name and header per file comes back; Spark's own file index holds as much.
+    found = spark.read.format("binaryFile").load(path).select("path")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in found.mapInArrow(first_records, "path string, header array<string>").collect():
+        by_header.setdefault(tuple(row["header"]), []).append(row["path"])
+    return by_header
 
 
 def read_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw complaint CSV files (header, quoted commas, doubled quotes, quoted line breaks) as typed rows.
 
-    Columns are found by their header names, whatever their order and case;
-    others are left out. The files of one folder share a header.
+    Columns are found by the header names of each file, whatever their order
+    and case; others are left out and missing ones are null. Files with the
+    same header are read together.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    stored = {}
-    for c in raw.columns:
-        stored.setdefault(c.removeprefix("\ufeff").strip().lower(), F.col(f"`{c}`"))
-    text = {c: stored.get(c, F.lit(None).cast("string")) for c in FIELDS}
-    text = {c: F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value) for c, value in text.items()}
-    return raw.select(
+    parts = []
+    for header, files in _headers(spark, path).items():
+        schema = ", ".join(f"_{i} string" for i in range(len(header)))
+        raw = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .csv(files)
+        )
+        places = {name: F.col(f"_{i}") for i, name in reversed(list(enumerate(header)))}
+        parts.append(raw.select(*[places.get(c, F.lit(None).cast("string")).alias(c) for c in FIELDS]))
+    if not parts:
+        return spark.createDataFrame([], COMPLAINTS)
+    rows = reduce(DataFrame.union, parts)
+    text = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in FIELDS}
+    return rows.select(
         text["complaint_id"].try_cast("bigint").alias("complaint_id"),
         F.try_to_date(text["date_received"], "yyyy-MM-dd").alias("date_received"),
         *[text[c].alias(c) for c in FIELDS[2:]],
     )
 
 
+def stored_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Size and digest of every stored file but results, so that output never becomes input."""
+    return read_objects(spark, store).where(~F.col("key").startswith("results/")).select(
+        "key", name_from_key(F.col("key")).alias("filename"), F.col("length").alias("n_bytes"), F.sha2("content", 256).alias("sha256"))
+
+
 def read_documents(spark: SparkSession, path: str, loose_files: bool = False) -> DataFrame:
     """Stored documents as (upload_id, filename, key, content).
 
@@ -51,12 +93,6 @@ def read_documents(spark: SparkSession, path: str, loose_files: bool = False) ->
     """
     if not loose_files:
         return spark.read.schema(LANDING_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    folder = "/" + path.split(":", 1)[-1].strip("/") + "/"
-    key = F.substr("path", F.locate(folder, F.col("path")) + len(folder))
-    return files.where(~key.startswith("results/")).select(
-        F.xxhash64(key).alias("upload_id"),
-        F.substring_index(F.col("path"), "/", -1).alias("filename"),
-        key.alias("key"),
-        F.col("content"),
-    )
+    files = read_objects(spark, path).where(~F.col("key").startswith("results/"))
+    return files.select(
+        F.xxhash64("key").alias("upload_id"), name_from_key(F.col("key")).alias("filename"), "key", "content")

@@ -4,9 +4,9 @@ The landing table holds ``(upload_id, filename, key, content)``; the document
 stream reads it. Appends are idempotent: an upload_id already landed is
 never written again, so a repeated or replayed request lands once.
 
-Results are stored as one JSON object per safe file name, in a directory per
-result key (``result_key=results/<name>.json``); writing a name again
-replaces only that name's object (dynamic partition overwrite).
+Results are stored as one JSON object per safe file name, at
+``results/<name>.json`` below the store's folder; writing a name again
+replaces only that name's object.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from redress.functions.text import single_json_object
+from redress.operators.uploads import result_key, upload_contents, upload_outcomes
+from redress.session import cut_lineage
+from redress.sources.objects import read_objects, write_objects
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType()),
     T.StructField("filename", T.StringType()),
@@ -23,28 +28,16 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-STORED_RESULT_SCHEMA = T.StructType([
-    T.StructField("filename", T.StringType()),
-    T.StructField("extracted_text", T.StringType()),
-    T.StructField("sentiment", T.StringType()),
-    T.StructField("sentiment_scores", T.StructType([
-        T.StructField("Positive", T.DoubleType()),
-        T.StructField("Negative", T.DoubleType()),
-        T.StructField("Neutral", T.DoubleType()),
-        T.StructField("Mixed", T.DoubleType()),
-    ])),
-    T.StructField("summary", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("request_id", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-    T.StructField("result_key", T.StringType()),
-])
-
-
+STORED_FIELDS = (
+    "filename string, extracted_text string, sentiment string, "
+    "sentiment_scores struct<Positive: double, Negative: double, Neutral: double, Mixed: double>, "
+    "summary string, error string, request_id string"
+)
+RESULT_FIELDS = ("filename", "extracted_text", "sentiment", "sentiment_scores", "summary", "error", "request_id")
 REJECTED_SCHEMA = "upload_id long, received_at timestamp, raw_filename string, status string"
 
 
-def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A stored table, or an empty one when nothing has been written to ``path`` yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -56,50 +49,45 @@ def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landed uploads, or an empty table when nothing has landed yet."""
-    return _read_stored(spark, path, LANDING_SCHEMA)
+    return read_stored(spark, path, LANDING_SCHEMA)
 
 
 def log_rejected(spark: SparkSession, outcomes: DataFrame, path: str) -> None:
     """Append rejected uploads, with their category, that are not in the log yet."""
     rejected = outcomes.where(F.col("status") != "uploaded").select("upload_id", "received_at", "raw_filename", "status")
-    known = _read_stored(spark, path, REJECTED_SCHEMA).select("upload_id")
+    known = read_stored(spark, path, REJECTED_SCHEMA).select("upload_id")
     rejected.join(known, "upload_id", "left_anti").write.mode("append").parquet(path)
 
 
-def append_landing(spark: SparkSession, accepted: DataFrame, path: str) -> None:
-    """Append accepted uploads not landed before."""
-    rows = accepted.select(*LANDING_SCHEMA.fieldNames()).dropDuplicates(["upload_id"])
-    landed_ids = read_landing(spark, path).select("upload_id")
-    new = rows.join(landed_ids, "upload_id", "left_anti")
-    new = new.repartitionByRange("upload_id").sortWithinPartitions("upload_id")
-    new.write.mode("append").parquet(path)
+def append_landing(spark: SparkSession, requests: DataFrame, path: str) -> None:
+    """Append the accepted uploads among ``requests`` that have not landed before; only their payloads are decoded."""
+    new = requests.join(read_landing(spark, path).select("upload_id"), "upload_id", "left_anti")
+    upload_contents(new).select(*LANDING_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
 
-def write_result_objects(current: DataFrame, path: str) -> None:
-    """Write one JSON object per result key, replacing earlier objects of the same keys.
+def take_in(spark: SparkSession, requests: DataFrame, landing: str, rejected: str) -> DataFrame:
+    """Validate requests, land accepted uploads once and log rejected ones once; returns the outcomes."""
+    outcomes = cut_lineage(upload_outcomes(requests))
+    append_landing(spark, requests, landing)
+    log_rejected(spark, outcomes, rejected)
+    return outcomes
+
+
+def write_result_objects(current: DataFrame, store: str) -> None:
+    """Write one JSON object per file name to ``results/<name>.json`` below ``store``.
 
     Null fields are left out, which gives the three stored shapes: success
     (filename, extracted_text, sentiment, sentiment_scores, summary), no text
     (filename, error) and failure (filename, error, request_id).
     """
-    rows = current.select(
-        F.concat(F.lit("results/"), F.col("filename"), F.lit(".json")).alias("result_key"),
-        "filename", "extracted_text", "sentiment", "sentiment_scores", "summary", "error", "request_id",
-    )
-    (
-        rows.repartition("result_key")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("result_key")
-        .json(path)
-    )
-
-
-def read_result_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Read every stored result object with a fixed schema; unreadable objects keep their text."""
-    return (
-        spark.read.schema(STORED_RESULT_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(path)
-    )
+    content = F.to_json(F.struct(*RESULT_FIELDS))
+    write_objects(current.select(result_key(F.col("filename")).alias("key"), content.alias("content")), store)
+
+
+def read_result_objects(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored result with its ``result_key``; ``readable`` is false where the file is not one JSON object."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    stored = read_objects(spark, f"{store}/results").select(
+        F.concat(F.lit("results/"), F.col("key")).alias("result_key"), single_json_object(text, STORED_FIELDS).alias("_r"))
+    fields = [F.col(f"_r.{c}").alias(c) for c in RESULT_FIELDS]
+    return stored.select("result_key", F.col("_r").isNotNull().alias("readable"), *fields)

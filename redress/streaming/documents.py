@@ -1,10 +1,10 @@
 """Continuous document analysis over the append-only landing table.
 
-Intake appends accepted uploads to the landing table (each upload_id once)
-and keeps rejected requests with their category. A Structured Streaming
-query reads the landing table as a file stream; every micro-batch is
-analysed exactly as in batch and written to the result log under its own
-batch id, replacing any earlier attempt of the same batch, so a replay after
+A first Structured Streaming query reads upload requests, appends accepted
+uploads to the landing table (each upload_id once) and keeps rejected
+requests with their category. A second one reads the landing table; every
+micro-batch is analysed exactly as in batch and written to the result log
+under its own batch id, replacing any earlier attempt of the same batch, so a replay after
 a crash or restart never duplicates a result. The current store is the log
 reduced to the result with the largest upload_id per safe file name, which
 is the same whatever order the batches ran in.
@@ -13,25 +13,36 @@ is the same whatever order the batches ran in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from redress.operators.documents import RESULT_SCHEMA, analyze_documents, latest_results
-from redress.operators.uploads import validate_uploads
 from redress.session import work_dir
-from redress.sources.landing import LANDING_SCHEMA, append_landing, log_rejected, write_result_objects
-from redress.sources.tables import read_table
+from redress.sources.landing import LANDING_SCHEMA, read_stored, take_in, write_result_objects
+from redress.sources.tables import UPLOAD_REQUESTS, read_table, table_path
 
 STORE_COLUMNS = ["filename", "upload_id", "extracted_text", "sentiment", "sentiment_scores", "summary", "error",
                  "request_id"]
 
 
-def intake(spark: SparkSession, requests: DataFrame, landing: str, rejected: str) -> None:
-    """Validate requests; land accepted uploads once and log rejected ones with their category."""
-    outcomes = validate_uploads(requests)
-    append_landing(spark, outcomes.where(F.col("status") == "uploaded"), landing)
-    log_rejected(spark, outcomes, rejected)
+def start_intake_stream(spark: SparkSession, requests: str, landing: str, rejected: str, checkpoint: str,
+                        files_per_batch: int = 8):
+    """Start the stream from the upload requests at ``requests`` (a path or pattern) to the landing table.
+
+    Every batch lands its accepted uploads and logs its rejected ones, each
+    upload_id once, so a batch that runs again adds nothing.
+    """
+    source = spark.readStream.schema(UPLOAD_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(requests)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        take_in(batch.sparkSession, batch, landing, rejected)
+
+    return (
+        source.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def start_result_stream(
@@ -68,22 +79,21 @@ def start_result_stream(
 def current_results(spark: SparkSession, results_log: str) -> DataFrame:
     """The result store: one row per safe file name, the largest upload_id winning."""
     schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        log = spark.read.schema(schema).parquet(results_log)
-    except AnalysisException:
-        log = spark.createDataFrame([], schema)
+    log = read_stored(spark, results_log, schema)
     return latest_results(log.drop("batch_id")).select(*STORE_COLUMNS)
 
 
 def document_result_stream_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Land the upload requests, drain the landing table through the stream, return the store."""
+    """Stream the upload requests into the landing table and that into the result store; return the store."""
     base = output or work_dir(spark, "document_stream")
     landing, log, ckpt = f"{base}/landing", f"{base}/results_log", f"{base}/checkpoint"
-    intake(spark, read_table(spark, tables_dir, "upload_requests"), landing, f"{base}/rejected")
+    # As a pattern, the path may be one file as well as a folder of files.
+    requests = table_path(tables_dir, "upload_requests") + "*"
+    start_intake_stream(spark, requests, landing, f"{base}/rejected", f"{base}/intake_checkpoint").awaitTermination()
     query = start_result_stream(
         spark, landing, log, ckpt, read_table(spark, tables_dir, "ocr_blocks"), read_table(spark, tables_dir, "lexicon")
     )
     query.awaitTermination()
     current = current_results(spark, log)
-    write_result_objects(current, f"{base}/results")
+    write_result_objects(current, base)
     return current

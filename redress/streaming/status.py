@@ -14,15 +14,15 @@ the batch's own earlier attempt, so restarts neither lose nor repeat answers.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from redress.functions.ranking import running_max_by_key
 from redress.operators.documents import blank_routing
-from redress.operators.uploads import sanitize_filename, validate_uploads
-from redress.session import work_dir
+from redress.operators.uploads import accepted_uploads, sanitize_filename
+from redress.session import cut_lineage, work_dir
+from redress.sources.landing import read_stored
 from redress.sources.tables import API_REQUESTS, UPLOAD_REQUESTS, read_table
 
 LOG_SCHEMA = T.StructType([
@@ -54,13 +54,6 @@ def stage_in_arrival_order(df: DataFrame, id_col: str, path: str, files: int) ->
     df.repartitionByRange(files, id_col).sortWithinPartitions(id_col).write.mode("overwrite").parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def answer_checks(events: DataFrame) -> DataFrame:
     """As-of answers for the check events among ``events`` (kind, filename, ts, request_id, upload_id, code)."""
     uploads = events.where(F.col("kind") == UPLOAD).dropDuplicates(["upload_id"])
@@ -94,7 +87,7 @@ def start_status_stream(
         F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("string").alias("check_name"),
         "upload_id", "received_at", "body", "is_base64_encoded",
     ))
-    routes = blank_routing(blocks)
+    routes = cut_lineage(blank_routing(blocks).select("upload_id", "route"))
     log_path, answers_path = f"{base}/events", f"{base}/answers"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -103,9 +96,7 @@ def start_status_stream(
             F.col("requested_at").alias("ts"), "request_id", F.lit(None).cast("bigint").alias("upload_id"),
             F.lit(None).cast("string").alias("code"),
         )
-        accepted = validate_uploads(batch.where(F.col("kind") == UPLOAD).select(*UPLOAD_REQUESTS.fieldNames())).where(
-            F.col("status") == "uploaded"
-        )
+        accepted = accepted_uploads(batch.where(F.col("kind") == UPLOAD).select(*UPLOAD_REQUESTS.fieldNames()))
         with_code = accepted.join(routes, "upload_id", "left").select(
             F.lit(UPLOAD).alias("kind"), "filename", F.col("received_at").alias("ts"),
             F.lit(None).cast("bigint").alias("request_id"), "upload_id",
@@ -117,7 +108,7 @@ def start_status_stream(
             "batch_id", F.lit(batch_id).cast("bigint"))
         (new_events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(log_path))
-        logged = _read_or_empty(spark, LOG_SCHEMA, log_path)
+        logged = read_stored(spark, log_path, LOG_SCHEMA)
         mine = logged.where(F.col("batch_id") == batch_id)
         # At most NAME_BUCKETS small integers reach the Spark driver.
         buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
@@ -139,7 +130,7 @@ def start_status_stream(
 
 def latest_answers(spark: SparkSession, base: str) -> DataFrame:
     """The latest answer of every check."""
-    log = _read_or_empty(spark, ANSWER_SCHEMA, f"{base}/answers")
+    log = read_stored(spark, f"{base}/answers", ANSWER_SCHEMA)
     cols = ["filename", "status", "upload_id", "error"]
     picked = log.groupBy("request_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("a"))
     return picked.select("request_id", *[F.col(f"a.{c}").alias(c) for c in cols])

@@ -69,6 +69,8 @@ CASES = [
     (documents.document_analysis_job, documents.DOCUMENT_ANALYSIS_SQL),
     (stream_documents.document_result_stream_job, documents.DOCUMENT_RESULT_STREAM_SQL),
     (documents.document_result_files_job, documents.DOCUMENT_RESULT_FILES_SQL),
+    (reports.company_complaint_surges_report, reports.COMPANY_COMPLAINT_SURGES_SQL),
+    (complaints.sentiment_method_agreement_job, complaints.SENTIMENT_METHOD_AGREEMENT_SQL),
     (complaints.complaint_profile_job, complaints.COMPLAINT_PROFILE_SQL),
 ]
 

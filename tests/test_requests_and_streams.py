@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from redress.operators import documents as D
 from redress.operators import uploads as U
 from redress.plans import api
+from redress.sources.landing import take_in
 from redress.sources.tables import read_table
 from redress.streaming import documents as SD
 from redress.streaming import status as SS
@@ -67,7 +68,7 @@ def test_document_stream_equals_batch(spark, data_root):
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=str) == sorted(
         map(tuple, batch.select(*cols).collect()), key=str)
     # Running intake and the stream again lands nothing new and keeps the store unchanged.
-    SD.intake(spark, read_table(spark, tables_dir, "upload_requests"), f"{base}/landing", f"{base}/rejected")
+    take_in(spark, read_table(spark, tables_dir, "upload_requests"), f"{base}/landing", f"{base}/rejected")
     query = SD.start_result_stream(spark, f"{base}/landing", f"{base}/results_log", f"{base}/checkpoint",
                                    read_table(spark, tables_dir, "ocr_blocks"), read_table(spark, tables_dir, "lexicon"))
     query.awaitTermination()
@@ -77,6 +78,20 @@ def test_document_stream_equals_batch(spark, data_root):
         "upload_id").distinct().count()
 
 
+def test_uploads_streamed_in_two_parts_keep_every_outcome(spark, data_root, tmp_path):
+    requests = read_table(spark, os.path.join(data_root, "sf0.01"), "upload_requests")
+    paths = [str(tmp_path / name) for name in ("landing", "rejected", "checkpoint")]
+    for part in range(2):
+        # The second part holds some requests of the first again; the stream restarts in between.
+        requests.where(F.col("upload_id") % 3 != part).write.mode("append").parquet(str(tmp_path / "requests"))
+        SD.start_intake_stream(spark, str(tmp_path / "requests"), *paths).awaitTermination()
+    outcomes = {r["upload_id"]: r["status"] for r in U.upload_outcomes(requests).collect()}
+    landed = [r[0] for r in spark.read.parquet(paths[0]).select("upload_id").collect()]
+    rejected = [tuple(r) for r in spark.read.parquet(paths[1]).select("upload_id", "status").collect()]
+    assert sorted(landed) == sorted(i for i, s in outcomes.items() if s == "uploaded")
+    assert sorted(rejected) == sorted((i, s) for i, s in outcomes.items() if s != "uploaded")
+
+
 def test_ranking_walk_tiles_the_ranking(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     pages = api.ranking_page_walk_job(spark, tables_dir).collect()

@@ -58,7 +58,7 @@ def test_prompts_are_json_ending_with_their_text(spark, data_root):
 def test_upload_reports_agree_with_outcomes(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     requests = read_table(spark, tables_dir, "upload_requests")
-    outcomes = U.validate_uploads(requests).select("upload_id", "received_at", "status", "raw_filename", "filename").collect()
+    outcomes = U.upload_outcomes(requests).select("upload_id", "received_at", "status", "raw_filename", "filename").collect()
     daily = Counter((o["received_at"].date(), o["status"]) for o in outcomes)
     got = {(r["day"], r["status"]): r["uploads"] for r in documents.upload_rejection_summary_job(spark, tables_dir).collect()}
     assert got == dict(daily)

@@ -86,3 +86,9 @@ def test_reference_sql_names_the_same_stop_words(spark):
     from redress.operators import summaries
 
     assert summaries.STOP_WORDS == summaries.stop_words()
+
+
+def test_rows_with_the_same_key_keep_their_own_scores(spark):
+    df = spark.createDataFrame([(1, "good good"), (1, "bad"), (1, "bad"), (2, None)], "id INT, text STRING")
+    found = [sorted(map(str, score_text(df, ["id"], "text", lexicon(spark), **kw).collect())) for kw in ({}, {"inline_limit": 0})]
+    assert found[0] == found[1] and len(found[0]) == 4

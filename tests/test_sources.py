@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
-from redress.sources.files import read_complaints_csv, read_documents
+from redress.sources.files import read_complaints_csv, read_documents, stored_documents
+from redress.sources.objects import write_objects
 from redress.sources.tables import query_tables
 
 
@@ -29,6 +31,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert (row["complaint_id"], row["company"], row["date_received"]) == (7, "Acme", None)
 
 
+def test_every_csv_file_has_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("complaint_id,company\n1,A\n")
+    (tmp_path / "b.csv").write_text('\ufeff"Company",x,complaint_id,narrative\n" B\r\n""b""",0,2,nan\n', newline="")
+    rows = read_complaints_csv(spark, str(tmp_path)).orderBy("complaint_id").collect()
+    assert [(r["complaint_id"], r["company"], r["narrative"]) for r in rows] == [(1, "A", None), (2, ' B\r\n"b"', None)]
+
+
+def test_stored_documents_leave_out_results(spark, tmp_path):
+    objects = [("incoming/A.txt", b"1"), ("incoming/a.txt", b""), ("incoming/a.txt.json", b"{}"), ("results/a.txt.json", b"{}")]
+    assert write_objects(spark.createDataFrame(objects, "key string, content binary"), str(tmp_path)) == 4
+    found = {r["key"]: (r["filename"], r["n_bytes"], r["sha256"]) for r in stored_documents(spark, str(tmp_path)).collect()}
+    assert found == {k: (k.split("/")[1], len(c), hashlib.sha256(c).hexdigest()) for k, c in objects[:3]}
+
+
 def test_read_loose_documents(spark, tmp_path):
     for key in ("incoming/a.txt", "results/a.txt.json"):
         (tmp_path / key).parent.mkdir()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def body(name, payload):
 
 
 def outcomes(spark, bodies):
-    df = U.validate_uploads(requests(spark, bodies))
+    df = U.upload_outcomes(requests(spark, bodies))
     return {r["upload_id"]: r for r in df.collect()}
 
 
@@ -75,8 +76,9 @@ def test_validation_categories_in_order(spark):
                 "invalid_file_data", "invalid_file_data", "invalid_file_data", "uploaded", "upload_failed"]
     assert [got[i]["status"] for i in range(len(cases))] == expected
     assert got[6]["filename"] == "upload" and got[6]["key"] == "incoming/upload"
-    assert bytes(got[7]["content"]) == b"hi" and bytes(got[8]["content"]) == b"hi"
-    assert bytes(got[9]["content"]) == b"" and got[9]["n_bytes"] == 0
+    assert got[9]["n_bytes"] == 0
+    contents = {r["upload_id"]: bytes(r["content"]) for r in U.upload_contents(requests(spark, cases)).collect()}
+    assert contents == {6: b"hi", 7: b"hi", 8: b"hi", 9: b"", 14: b"hi"}
     assert got[10]["filename"] is None and got[10]["key"] is None
 
 
@@ -91,7 +93,14 @@ def test_size_limit_is_strictly_over_eight_mebibytes(spark):
 def test_repeated_requests_count_once(spark):
     df = requests(spark, [(body("a.txt", "aGk="), False)])
     doubled = df.unionByName(df)
-    assert U.validate_uploads(doubled).count() == 1
+    assert U.upload_outcomes(doubled).count() == 1
+
+
+def test_counting_outcomes_shuffles_no_payload(spark, capsys):
+    U.upload_rejection_summary(requests(spark, [(body("a.txt", "aGk="), False)])).explain("simple")
+    plan = capsys.readouterr().out
+    shuffled = re.search(r"Exchange hashpartitioning\(upload_id.*\n.*Aggregate\(.*output=\[(.*?)\]\)|Aggregate\(key=\[upload_id[^\n]*", plan)
+    assert shuffled and not re.search("payload|base64|content", shuffled[0])
 
 
 def test_unpack_keeps_non_string_members_as_json(spark):
