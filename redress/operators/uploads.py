@@ -179,9 +179,10 @@ def accepted_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) ->
 
 def upload_contents(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
     """Accepted uploads with their decoded bytes: upload_id, filename, key and content."""
-    accepted = _check_uploads(requests, max_bytes).where(F.col("status") == "uploaded")
     content = F.try_to_binary(F.col("_payload"), F.lit("base64"))
-    return _once(accepted.select("upload_id", "filename", "key", content.alias("content")), "filename", "key", "content")
+    checked = _check_uploads(requests, max_bytes).withColumn("content", content)
+    # Rejected rows have no name and no content; leaving them out before would parse every body again.
+    return _once(checked, "filename", "key", "content").where(F.col("filename").isNotNull())
 
 
 def object_keys(requests: DataFrame) -> DataFrame:
