@@ -94,8 +94,8 @@ def apply_model(
     ``fn`` takes a list of texts and returns one answer per text. When the
     call for a batch raises, its texts are sent again one by one, so that only
     a text that fails by itself gets an ``error`` (the exception type) and no
-    answer. ``concurrency`` caps
-    the number of partitions calling the service at once.
+    answer. ``concurrency`` caps the number of partitions calling the service
+    at once.
     """
     rows = df.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     if concurrency is not None:

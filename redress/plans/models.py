@@ -9,7 +9,7 @@ from redress.operators import classify as C
 from redress.operators import topics as T
 from redress.operators.narratives import eligible_narratives
 from redress.operators.prompts import company_prompts
-from redress.session import work_dir
+from redress.session import cut_lineage, work_dir
 from redress.sources.sinks import write_clusters
 from redress.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def labelled_vectors(complaints: DataFrame, embeddings: DataFrame) -> DataFrame:
 def issue_predictions(spark: SparkSession, tables_dir: str, seed: int = 42, test_size: float = 0.2) -> DataFrame:
     rows = labelled_vectors(_complaints(spark, tables_dir), _embeddings(spark, tables_dir))
     split = T.split_ids(rows, test_size, seed)
-    rows = rows.join(split, "complaint_id").persist()
+    rows = cut_lineage(rows.join(split, "complaint_id"))
     model = C.fit_issue_classifier(rows.where(F.col("split") == "train"))
     return C.predict_issues(model, rows.where(F.col("split") == "test"))
 
