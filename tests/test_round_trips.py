@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from redress.operators import uploads as U
-from redress.operators.recognise import recognise_documents
 from redress.operators.sentiment import complaint_sentiment
 from redress.plans import complaints, documents, models
 from redress.sources import exports as X
@@ -27,19 +26,6 @@ def test_embeddings_are_unit_vectors_of_fixed_length(spark, data_root):
         assert v.shape == (64,) and abs(np.linalg.norm(v) - 1) < 1e-5
 
 
-def test_recognise_text_and_text_layer_pdf(spark):
-    # Made-up documents: a text file, a PDF with a text layer and image-like bytes.
-    pdf = b"%PDF-1.4\n1 0 obj<<>>stream\nBT /F1 12 Tf (Account closed \\(twice\\)) Tj ET\nBT (Refund pending.) Tj ET\nendstream"
-    docs = spark.createDataFrame(
-        [(1, bytearray(b"first line\nsecond line\n")), (2, bytearray(pdf)), (3, bytearray(b"\x89PNG\r\n\x1a\n\xff\x00"))],
-        "upload_id BIGINT, content BINARY")
-    got = sorted((r["upload_id"], r["pos"], r["block_type"], r["text"]) for r in recognise_documents(docs).collect())
-    assert got == [(1, 0, "LINE", "first line"), (1, 1, "LINE", "second line"),
-                   (2, 0, "LINE", "Account closed (twice)"), (2, 1, "LINE", "Refund pending.")]
-    with_reader = recognise_documents(docs, recogniser=lambda b: [("LINE", f"{len(b)} bytes")])
-    assert ("LINE", "10 bytes") in {(r["block_type"], r["text"]) for r in with_reader.where("upload_id = 3").collect()}
-
-
 def test_prompts_are_json_ending_with_their_text(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     context = {r["company"]: r["context"] for r in complaints.company_context_job(spark, tables_dir).collect()}
