@@ -65,8 +65,11 @@ def repeated_cells(docs: DataFrame, bits: int, window: int = WINDOW) -> list[np.
         for batch in batches:
             texts, out = batch.column(0).to_pylist(), []
             for first, last in chunks(texts):
-                keys = _windows(texts[first:last], window)[3]
-                keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+                _, counts, starts, keys = _windows(texts[first:last], window)
+                # Neighbouring windows of one text count a shared key once; every text counts its own.
+                fresh = np.diff(keys, prepend=np.uint64(0)) != 0
+                fresh[np.searchsorted(starts, (np.cumsum(counts) - counts)[counts >= window])] = True
+                keys = keys[fresh]
                 for row, cells in enumerate(_cells(keys, bits)):
                     cells.sort()
                     # A count of two says all there is to know, so a third key in a cell is not sent.

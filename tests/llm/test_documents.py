@@ -82,6 +82,14 @@ def test_repeats_equal_a_full_index(docs, rows):
             assert cleaned[i]["text"] == text
 
 
+def test_short_copies_next_to_each_other(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(13)) for c in "vw")
+    texts = [passage, passage, passage, f"before it {other}", f"{other} after it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    left = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs).collect()}
+    assert left == {0: passage, 1: "", 2: "", 3: texts[3], 4: "after it"}
+
+
 def test_scores_equal_the_formula(docs, rows):
     tokens = {i: ["$", *words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "$"] for i, t, *_ in rows}
     out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
