@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: Elements without content, elements that break a line of text, and elements that never hold main text.
+#: Elements without content, elements that break a line of text, elements whose text is not read, and parts of a page around its article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-DROPPED = frozenset("""script style noscript template head title nav footer aside form button select textarea input dialog menu
-    iframe object svg canvas audio video""".split())
-#: Words in class, id or role that name the parts of a page around its article.
-NAMED = re.compile(r"""(?<![a-z])(ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|
+UNREAD = frozenset("script style noscript template head title button select textarea input iframe object svg canvas audio video".split())
+AROUND = frozenset("nav footer aside dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in class, id or role that name the parts of a page around its article; "with-sidebar" or "comments-open" tell the state of a page instead.
+NAMED = re.compile(r"""(?<![a-z])(?<!with-)(?<!without-)(?<!has-)(?<!no-)(ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|
     footers?|headers?|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|related|replies|respond|search|share|sharing|
-    sidebars?|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)(?![a-z])""", re.X)
+    sidebars?|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)(?![a-z])(?!-(?:open|closed)(?![a-z]))""", re.X)
+THREADS = frozenset("comment comments disqus replies respond".split())
+#: Share of a page's text outside links above which an element is kept whatever its name; footers and comments can be longer than their article.
+MOST, NEARLY_ALL = 0.5, 0.9
 #: Open elements that a start tag ends, and elements that shield those around them.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SHIELDS = frozenset("html body article section main div table ul ol dl blockquote td th aside nav header footer form".split())
@@ -35,12 +39,12 @@ SHIELDS = frozenset("html body article section main div table ul ol dl blockquot
 class Element:
     """One element: its own pieces (texts and elements in page order) and the counts of its subtree."""
 
-    __slots__ = ("tag", "parent", "pieces", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "pieces", "named", "title", "plain", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, named: bool) -> None:
-        self.tag, self.parent, self.named = tag, parent, named
+    def __init__(self, tag: str, parent: Element | None, named: str = "", title: str = "") -> None:
+        self.tag, self.parent, self.named, self.title = tag, parent, named, title
         self.pieces: list[str | Element] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
     def children(self) -> list[Element]:
@@ -52,7 +56,7 @@ class _Builder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None, False)
+        self.root = self.at = Element("html", None)
         self.order = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -62,13 +66,18 @@ class _Builder(HTMLParser):
         if tag in VOID:
             self.at.pieces.append(" ")
             return
-        named = False
+        named = title = ""
         for name, value in attrs:
-            if name in ("class", "id", "role"):
-                named = named or bool(NAMED.search((value or "").lower()))
-            elif name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "").lower()):
-                named = True
-        child = Element(tag, self.at, named)
+            value = (value or "").lower()
+            if name in ("class", "id", "role") and tag not in HEADINGS:
+                found = NAMED.search(value)
+                if found and name == "id" and found[0] != value:
+                    title = value
+                elif found:
+                    named = named or found[0]
+            elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
+                named = "hidden"
+        child = Element(tag, self.at, named, title)
         self.at.pieces.append(child)
         self.order.append(child)
         self.at = child
@@ -92,17 +101,51 @@ class _Builder(HTMLParser):
 
 
 def _prune(order: list[Element]) -> None:
-    """Empty what is no main text by its tag, or by its name unless the article stands inside."""
-    holds = set()
-    for node in order:
-        if node.tag in ("article", "main") and not node.named:
-            while node is not None and id(node) not in holds:
+    """Empty what is no main text by its tag or name, unless most of the page's text or its article stands inside."""
+    for node in reversed(order):
+        if node.tag not in UNREAD and node.tag != "a":
+            node.plain = sum(p.plain if isinstance(p, Element) else len(p.strip()) for p in node.pieces)
+        if node.title and not _is_heading(node.title, node):
+            node.named = node.named or NAMED.search(node.title)[0]
+    holds, core = set(), ""
+    for tag in ("article", "main"):
+        found = [n for n in order if n.tag == tag and not n.named and n.plain]
+        core = core or (tag if found else "")
+        longest = max((n.plain for n in found), default=0)
+        for node in found:
+            while node is not None and 2 * node.plain >= longest and id(node) not in holds:
                 holds.add(id(node))
                 node = node.parent
     for node in order[1:]:
-        around = node.named or (node.tag == "header" and not _within(node, "article"))
-        if node.tag in DROPPED or (around and id(node) not in holds):
+        held, part = id(node) in holds, node.tag in AROUND
+        around = node.named or node.tag == "form" or (node.tag == "header" and not _within(node, "article"))
+        if node.tag in UNREAD:
             node.pieces = [" "]
+        elif part or (around and not held):
+            share = NEARLY_ALL if part or node.named in THREADS else MOST
+            stands_for_it = held or not core or (not part and _within(node, core))
+            if not stands_for_it or node.plain <= share * order[0].plain:
+                node.pieces = [" "]
+
+
+def _is_heading(name: str, node: Element) -> bool:
+    """Whether an id repeats the first heading of its element, as in a section on related work, and more than links follows."""
+    heading, waiting = None, [node]
+    while waiting and heading is None:
+        at = waiting.pop()
+        heading = at if at.tag in HEADINGS else None
+        waiting += reversed(at.children())
+    if heading is None or node.plain <= heading.plain:
+        return False
+    words, pieces = [], [heading]
+    while pieces:
+        piece = pieces.pop()
+        if isinstance(piece, str):
+            words.append(piece)
+        else:
+            pieces += reversed(piece.pieces)
+    plain, title = ("-".join(re.findall(r"[^\W_]+", text.lower())) for text in (name, "".join(words)))
+    return plain in title
 
 
 def _within(node: Element, tag: str) -> bool:
@@ -194,7 +237,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of all ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out; character references are decoded. Null
+    and reader comments are left out, unless most of the page's text stands in
+    one; character references are decoded. Null
     and empty pages, and pages without main text, have an empty text; broken
     markup is read as far as it goes; repeated rows are read each; other
     columns are not read; an empty table gives no rows.

@@ -68,6 +68,29 @@ def test_page_text():
     assert [pages.main_text(x) for x in (None, "", "<p>", "just text", "<div>" * 2000 + "deep")] == ["", "", "", "just text", "deep"]
 
 
+PROSE = "<p>" + "Words of the main text go on for a while, and then some. " * 4 + "</p>"
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class='with-sidebar'", "div class='no-sidebar'", "div class='nav-open'", "div class='header-fixed'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrapped_pages_keep_their_text(wrapper, inner):
+    page = PAGE.format(inner).replace("<header>", f"<{wrapper}><header>", 1) + f"</{wrapper.split()[0]}>"
+    assert pages.main_text(page) == MAIN_TEXT
+
+
+def test_names_do_not_empty_articles():
+    section = f"<section id='related-work'><h2 id='related-work-title'>Related work</h2>{PROSE}</section>"
+    links = "<div id='related-posts'><h3>Related posts</h3><a href='/a'>Another post</a></div>"
+    thread = f"<div id='comments'>{PROSE * 8}</div>"
+    text = pages.main_text(f"<article class='post comments-open'><h1>Title</h1>{PROSE * 3}{section}{links}</article>{thread}")
+    assert text.split("\n")[0] == "Title" and text.count("Words of") == 16 and "Related work" in text and "Another" not in text
+
+
+def test_a_footer_longer_than_its_article_is_left_out():
+    assert pages.main_text(f"<article><h1>Title</h1><p>Short.</p></article><footer>{PROSE}</footer>") == "Title\nShort."
+    assert pages.main_text(f"<div><h1>Title</h1><p>Short text, but some of it.</p></div><footer>{PROSE}</footer>").startswith("Title\nShort")
+
+
 def test_pages_table(spark):
     rows = spark.createDataFrame([(1, "u", PAGE.format("article"), 3), (1, "u", None, 3)], "page_id long, url string, html string, text int")
     assert sorted(r["n_chars"] for r in pages.extract_pages(rows).collect()) == [0, len(MAIN_TEXT)]
