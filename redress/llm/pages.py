@@ -190,9 +190,6 @@ def _chosen(root: Element) -> list[Element]:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    articles = [n for n in path if n.tag == "article"]
-    if articles:
-        return articles[-1:]
     threshold = min(n.density for n in path)
     out, waiting = [], [root]
     while waiting:
@@ -201,7 +198,18 @@ def _chosen(root: Element) -> list[Element]:
             out.append(node)
         else:
             waiting += reversed(node.children())
-    return out
+    return _whole_articles(out)
+
+
+def _whole_articles(found: list[Element]) -> list[Element]:
+    """``found``, with the outermost article around an element in its place, so that headings and short paragraphs stay."""
+    out: dict[int, Element] = {}
+    for node in found:
+        whole, up = node, node.parent
+        while up is not None:
+            whole, up = (up if up.tag == "article" else whole), up.parent
+        out.setdefault(id(whole), whole)
+    return list(out.values())
 
 
 def main_text(html: str | None) -> str:

@@ -91,6 +91,12 @@ def test_a_footer_longer_than_its_article_is_left_out():
     assert pages.main_text(f"<div><h1>Title</h1><p>Short text, but some of it.</p></div><footer>{PROSE}</footer>").startswith("Title\nShort")
 
 
+def test_all_sibling_articles_are_kept():
+    articles = "".join(f"<article class='comments-open'><h2>Part {i}</h2>{PROSE * i}</article>" for i in (1, 2, 3))
+    text = pages.main_text(f"<nav><a href='/'>Home</a></nav><main>{articles}</main><footer>me</footer>")
+    assert [line for line in text.split("\n") if line.startswith("Part")] == ["Part 1", "Part 2", "Part 3"] and text.count("Words of") == 24
+
+
 def test_pages_table(spark):
     rows = spark.createDataFrame([(1, "u", PAGE.format("article"), 3), (1, "u", None, 3)], "page_id long, url string, html string, text int")
     assert sorted(r["n_chars"] for r in pages.extract_pages(rows).collect()) == [0, len(MAIN_TEXT)]
