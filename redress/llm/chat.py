@@ -1,7 +1,8 @@
 """Chat formatting: turn records of many layouts into one marked-up training text each.
 
 A table's nested field paths are hashed. The hash of a known layout selects its
-mapping, a plain SQL expression that gives canonical turns (role and text).
+mapping, a plain SQL expression that gives canonical turns (role and text); in a
+table of several layouts, each row takes the mapping whose fields it fills.
 The turns are then written in one template, with the parts to learn from
 listed as spans. Everything runs as built-in Spark expressions.
 """
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,17 +56,30 @@ MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
 
 
 def canonical_turns(schema: StructType) -> Column:
-    """The mapping for a table with ``schema``, as a column of ``array<struct<role, text>>``.
+    """The turns of every row of a table with ``schema``, as a column of ``array<struct<role, text>>``.
 
     Fields that no layout knows are left aside. Where a table holds the fields
-    of several layouts, the one with the most fields is meant.
+    of several layouts, a row has the first one whose fields it fills, or else
+    the first one of which it fills any; layouts with more fields come first.
     """
     present = set(field_paths(schema))
-    prints = [fingerprint(present & set(paths)) for paths in sorted(LAYOUTS, key=len, reverse=True)]
-    known = next((p for p in prints if p in MAPPINGS), None)
-    if known is None:
+    known = [paths for paths in sorted(LAYOUTS, key=len, reverse=True) if fingerprint(present & set(paths)) == fingerprint(paths)]
+    if not known:
         raise ValueError(f"no chat layout for the fields {sorted(present)}")
-    return F.expr(MAPPINGS[known])
+    turns = [F.expr(MAPPINGS[fingerprint(paths)]) for paths in known]
+    if len(known) == 1:
+        return turns[0]
+    turns = [t.cast("array<struct<role: string, text: string>>") for t in turns]
+    filled = [[_filled(c) for c in sorted({(p.split("[")[0], "[" in p) for p in paths})] for paths in known]
+    whole = [F.when(reduce(and_, fields), t) for fields, t in zip(filled, turns)]
+    partly = [F.when(reduce(or_, fields), t) for fields, t in zip(filled, turns)]
+    return F.coalesce(*whole, *partly, turns[0])
+
+
+def _filled(column: tuple[str, bool]) -> Column:
+    """Whether a column, given by its name and whether it is a list, is neither null nor empty."""
+    name, is_list = column
+    return F.coalesce(F.size(name) > 0 if is_list else F.col(name).cast("string") != "", F.lit(False))
 
 
 def escape(text: Column) -> Column:

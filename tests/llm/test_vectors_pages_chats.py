@@ -125,6 +125,18 @@ def test_layouts_give_the_same_turns(spark, columns):
     assert row["formatted"][span["start"] : span["start"] + span["length"]] == "yo"
 
 
+def test_rows_of_several_layouts_in_one_table(spark):
+    # Made-up records, as read with one merged schema.
+    lines = ['{"id": 1, "messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]}', '{"id": 2, "prompt": "hi", "response": "yo"}',
+             '{"id": 3, "messages": [], "instruction": "hi", "output": "yo"}', '{"id": 4, "instruction": "hi", "input": "you", "output": null}', '{"id": 5, "prompt": "hi"}', '{"id": 6}']
+    schema = "id long, messages array<struct<role: string, content: string>>, prompt string, response string, instruction string, input string, output string"
+    records = spark.createDataFrame([(line,) for line in lines], "line string").select(F.from_json("line", schema).alias("r")).select("r.*")
+    turns = chat.read_turns(F.col("formatted")).alias("turns")
+    got = {r["id"]: [t["text"] for t in r["turns"]] for r in chat.format_chats(records, "id").select("id", turns).collect()}
+    assert {i: got[i] for i in range(1, 6)} == {1: ["hi", "yo"], 2: ["hi", "yo"], 3: ["hi", "yo"], 4: ["hi\n\nyou", ""], 5: ["hi", ""]}
+    assert not any(got[6])
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         chat.format_chats(spark.sql("SELECT 1 AS id, 2 AS other"), "id")
