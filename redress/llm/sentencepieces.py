@@ -34,6 +34,17 @@ _RUNS = re.compile(r"\w+|[^\w\n]+|\n+")
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+class _Codes(dict):
+    """Ids of each piece as bytes; a character that is no piece has those of its bytes."""
+
+    def __init__(self, ids: dict[str, int], byte_ids: list[int]) -> None:
+        super().__init__((piece, np.array(i, "<u4").tobytes()) for piece, i in ids.items())
+        self.byte_ids = np.array(byte_ids, "<u4")
+
+    def __missing__(self, character: str) -> bytes:
+        return self.byte_ids[list(character.encode())].tobytes()
+
+
 class PieceModel(dict):
     """Maps a word, with the spaces before it but one, to its ids as little-endian unsigned 32-bit numbers."""
 
@@ -46,8 +57,9 @@ class PieceModel(dict):
         for i in special:
             del self.ids[model.id_to_piece(i)]
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
-        self.begin, self.end, self.unknown = model.bos_id(), model.eos_id(), model.unk_id()
-        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.begin, self.end = (np.array(i, "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
+        byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.codes = _Codes(self.ids, byte_ids)
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids) or model.encode("a ") != model.encode("a") + [self.ids[SPACE]]:
             raise ValueError("only models that keep all spaces, before the words, are supported")
         self.automaton = ahocorasick.Automaton()
@@ -62,7 +74,7 @@ class PieceModel(dict):
         self.surface = [piece.replace(SPACE, " ").encode() for piece in map(model.id_to_piece, everything)]
         for i in special:
             self.surface[i] = b" \xe2\x81\x87 " if model.is_unknown(i) else b""
-        for b, i in enumerate(self.byte_ids):
+        for b, i in enumerate(byte_ids):
             self.surface[i] = bytes([b])
         self.spaced = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.silent = {i for i in everything if model.is_control(i)}
@@ -80,22 +92,22 @@ class PieceModel(dict):
 
     def fits(self, left: str, right: str) -> bool:
         """Whether ``right`` may follow ``left`` in an encoded text."""
-        if left[-1] + right[0] not in self.joined:
-            return True
-        pair = (left, right)
-        if pair not in self.together:
-            if len(self.together) >= CACHED_WORDS:
-                self.together.clear()
-            self.together[pair] = self.merged(left + right) == [left, right]
-        return self.together[pair]
+        if len(self.together) >= CACHED_WORDS:
+            self.together.clear()
+        good = left[-1] + right[0] not in self.joined or self.merged(left + right) == [left, right]
+        self.together[left, right] = good
+        return good
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of ``text``, in which spaces are written as ``SPACE``; a character that the model lacks is a piece."""
-        last = list(text)
-        done = -1
+        last, together, done = list(text), self.together, -1
         for end, piece in self.automaton.iter(text):
-            start = end - len(piece)
-            if end > done and (start < 0 or self.fits(last[start], piece)):
+            if end > done:
+                start = end - len(piece)
+                if start >= 0:
+                    good = together.get((last[start], piece))
+                    if not (self.fits(last[start], piece) if good is None else good):
+                        continue
                 last[end], done = piece, end
         found, at = [], len(text) - 1
         while at >= 0:
@@ -104,27 +116,28 @@ class PieceModel(dict):
         return found[::-1]
 
     def _encode_part(self, part: str) -> bytes:
-        if part in self.parts:
-            return self.parts[part]
-        ids: list[int] = []
-        for piece in self.pieces(part):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.byte_ids[b] for b in piece.encode()]
-        found = np.array(ids, "<u4").tobytes()
-        if len(part) <= CACHED_LENGTH:
-            if len(self.parts) >= CACHED_WORDS:
-                self.parts.clear()
-            self.parts[part] = found
+        found = self.parts.get(part)
+        if found is None:
+            found = b"".join(map(self.codes.__getitem__, self.pieces(part)))
+            if len(part) <= CACHED_LENGTH:
+                if len(self.parts) >= CACHED_WORDS:
+                    self.parts.clear()
+                self.parts[part] = found
         return found
 
     def __missing__(self, word: str) -> bytes:
-        # Words differ more in the marks and line feeds around them than in their letters.
-        text = SPACE + word
-        runs = [run.start() for run in _RUNS.finditer(text)]
-        cuts = [at for at in runs if at and text[at - 1 : at + 1] not in self.joined]
-        found = b"".join(self._encode_part(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)]))
+        if word.isalpha():
+            found = b"".join(map(self.codes.__getitem__, self.pieces(SPACE + word)))
+        else:
+            # Letters are encoded apart from the marks around them, which vary more.
+            text = SPACE + word
+            cuts = [at for run in _RUNS.finditer(text) if (at := run.start()) > 1 and text[at - 1 : at + 1] not in self.joined]
+            if not cuts:
+                found = self._encode_part(text)
+            else:
+                found = self[text[1 : cuts[0]]] + b"".join(self._encode_part(text[a:b]) for a, b in zip(cuts, [*cuts[1:], len(text)]))
+            if "\n" in word:
+                return found
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -136,7 +149,7 @@ class PieceModel(dict):
         words = text.replace(SPACE, " ").split(" ") if text else []
         if "" in words:
             words = _with_spaces(words)
-        return b"".join([np.array(self.begin, "<u4").tobytes(), *map(self.__getitem__, words), np.array(self.end, "<u4").tobytes()])
+        return b"".join([self.begin, *map(self.__getitem__, words), self.end])
 
     def decode(self, ids: bytes | None) -> str:
         """The text of encoded ids, without the space put before it."""
