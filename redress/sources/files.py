@@ -1,74 +1,31 @@
 """Loose files: raw complaint CSV files and stored documents.
 
-Raw CSV exports with quoted line breaks cannot be split inside a file, so
-each file is read whole (``multiLine``); every field arrives as text, the
-usual null tokens become null and typed columns are cast with ``try_cast``,
-so a malformed value gives null instead of failing the job. Convert raw
-files once to Parquet (``exports.write_curated``) and query that.
+CSV fields arrive as text, the usual null tokens become null and typed columns
+are cast with ``try_cast``, so a malformed value gives null instead of failing
+the job. Convert raw files once to Parquet (``exports.write_curated``) and query
+that.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.operators.uploads import name_from_key
+from redress.sources.csv_ranges import RANGE_BYTES, read_csv_files
 from redress.sources.exports import FIELDS, NULL_TOKENS
 from redress.sources.landing import LANDING_SCHEMA
-from redress.sources.objects import open_store, read_objects
-from redress.sources.tables import COMPLAINTS
-
-
-def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of ``path`` by header: names trimmed, in lower case, without a leading U+FEFF."""
-
-    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch["path"].to_pylist()
-            headers = []
-            for file in paths:
-                files, place = open_store(file)
-                with io.TextIOWrapper(files.open_input_stream(place), "utf-8-sig", newline="") as text:
-                    headers.append([name.strip().lower() for name in next(csv.reader(text), [])])
-            yield pa.RecordBatch.from_pydict({"path": pa.array(paths), "header": pa.array(headers, pa.list_(pa.string()))})
-
-    # Paths alone are read here. One name and header per file comes back; Spark's own file index holds as much.
-    found = spark.read.format("binaryFile").load(path).select("path")
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in found.mapInArrow(first_records, "path string, header array<string>").collect():
-        by_header.setdefault(tuple(row["header"]), []).append(row["path"])
-    return by_header
+from redress.sources.objects import read_objects
 
 
-def read_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_complaints_csv(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Raw complaint CSV files (header, quoted commas, doubled quotes, quoted line breaks) as typed rows.
 
     Columns are found by the header names of each file, whatever their order
-    and case; others are left out and missing ones are null. Files with the
-    same header are read together.
+    and case; others are left out and missing ones are null. Files of more than
+    ``range_bytes`` are read by several tasks.
     """
-    parts = []
-    for header, files in _headers(spark, path).items():
-        schema = ", ".join(f"_{i} string" for i in range(len(header)))
-        raw = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(files)
-        )
-        places = {name: F.col(f"_{i}") for i, name in reversed(list(enumerate(header)))}
-        parts.append(raw.select(*[places.get(c, F.lit(None).cast("string")).alias(c) for c in FIELDS]))
-    if not parts:
-        return spark.createDataFrame([], COMPLAINTS)
-    rows = reduce(DataFrame.union, parts)
+    rows = read_csv_files(spark, path, FIELDS, range_bytes)
     text = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in FIELDS}
     return rows.select(
         text["complaint_id"].try_cast("bigint").alias("complaint_id"),
