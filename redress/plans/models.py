@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.operators import answers as A
 from redress.operators import classify as C
 from redress.operators import topics as T
 from redress.operators.narratives import eligible_narratives
 from redress.operators.prompts import company_prompts
 from redress.session import cut_lineage, work_dir
-from redress.sources.sinks import write_clusters
+from redress.sources.sinks import write_clusters, write_sentiment_csv
 from redress.sources.tables import read_table
 
 
@@ -22,6 +23,22 @@ def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "narrative_embeddings")
 
 
+def collect_model_answers_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The sentiment model's current answer for every complaint sent to it; answered ones are also written as CSV."""
+    base = output or work_dir(spark, "model_answers")
+    attempts = A.read_batch_replies(read_table(spark, tables_dir, "model_calls"), read_table(spark, tables_dir, "model_call_texts"))
+    answers = A.current_answers(attempts)
+    answers.write.mode("overwrite").parquet(f"{base}/answers")
+    written = spark.read.schema(answers.schema).parquet(f"{base}/answers")
+    write_sentiment_csv(written.where("error IS NULL"), f"{base}/sentiment")
+    return written
+
+
+def current_company_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text generator's current summary of every company, or why there is none."""
+    return A.current_summaries(_complaints(spark, tables_dir), read_table(spark, tables_dir, "generator_replies"))
+
+
 def embed_narratives_job(spark: SparkSession, tables_dir: str, dim: int = 384) -> DataFrame:
     """Hashed TF-IDF unit vectors of every eligible cleaned narrative."""
     texts = eligible_narratives(_complaints(spark, tables_dir)).select("complaint_id", "narrative_clean")

@@ -75,6 +75,25 @@ API_REQUESTS = T.StructType([
     T.StructField("offset", T.StringType()),
 ])
 
+MODEL_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("called_at", T.TimestampType()),
+    T.StructField("response", T.StringType()),
+])
+
+MODEL_CALL_TEXTS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("complaint_id", T.LongType()),
+])
+
+GENERATOR_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("response", T.StringType()),
+])
+
 SCHEMAS = {
     "complaints": COMPLAINTS,
     "complaint_exports": COMPLAINT_EXPORTS,
@@ -84,6 +103,9 @@ SCHEMAS = {
     "upload_requests": UPLOAD_REQUESTS,
     "ocr_blocks": OCR_BLOCKS,
     "api_requests": API_REQUESTS,
+    "model_calls": MODEL_CALLS,
+    "model_call_texts": MODEL_CALL_TEXTS,
+    "generator_replies": GENERATOR_REPLIES,
 }
 
 

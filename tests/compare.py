@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("complaints", "complaint_exports", "narrative_sentiment", "narrative_embeddings", "lexicon",
-          "upload_requests", "ocr_blocks", "api_requests")
+          "upload_requests", "ocr_blocks", "api_requests", "model_calls", "model_call_texts", "generator_replies")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

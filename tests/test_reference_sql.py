@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from redress.operators import summaries
+from redress.operators import answers, summaries
 from redress.plans import api, complaints, dashboard, documents, models, reports
 from redress.streaming import documents as stream_documents
 from tests.compare import assert_same_rows
@@ -72,6 +72,8 @@ CASES = [
     (reports.company_complaint_surges_report, reports.COMPANY_COMPLAINT_SURGES_SQL),
     (complaints.sentiment_method_agreement_job, complaints.SENTIMENT_METHOD_AGREEMENT_SQL),
     (complaints.complaint_profile_job, complaints.COMPLAINT_PROFILE_SQL),
+    (models.collect_model_answers_job, answers.CURRENT_ANSWERS_SQL),
+    (models.current_company_summaries_job, answers.CURRENT_SUMMARIES_SQL),
 ]
 
 
