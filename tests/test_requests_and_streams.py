@@ -14,6 +14,7 @@ from redress.sources.landing import take_in
 from redress.sources.tables import read_table
 from redress.streaming import documents as SD
 from redress.streaming import status as SS
+from redress.streaming.logs import append_log, read_keys
 
 
 def brute_force_status(spark, tables_dir):
@@ -69,15 +70,42 @@ def test_document_stream_equals_batch(spark, data_root):
         map(tuple, batch.select(*cols).collect()), key=str)
     # Running intake and the stream again lands nothing new and keeps the store unchanged.
     take_in(spark, read_table(spark, tables_dir, "upload_requests"), f"{base}/landing", f"{base}/rejected")
-    query = SD.start_result_stream(spark, f"{base}/landing", f"{base}/results_log", f"{base}/checkpoint",
-                                   read_table(spark, tables_dir, "ocr_blocks"), read_table(spark, tables_dir, "lexicon"))
-    query.awaitTermination()
+    SD.start_result_stream(spark, f"{base}/landing", os.path.join(tables_dir, "ocr_blocks.parquet*"), read_table(spark, tables_dir, "lexicon"), base).awaitTermination()
     again = SD.current_results(spark, f"{base}/results_log")
     assert again.count() == streamed.count()
     assert spark.read.parquet(f"{base}/landing").count() == spark.read.parquet(f"{base}/landing").select(
         "upload_id").distinct().count()
 
 
+def test_blocks_that_arrive_late_or_in_parts_complete_their_documents(spark, data_root, tmp_path):
+    tables_dir, base = os.path.join(data_root, "sf0.01"), str(tmp_path)
+    requests, blocks, lexicon = (read_table(spark, tables_dir, name) for name in ("upload_requests", "ocr_blocks", "lexicon"))
+    third = F.pmod(F.xxhash64("upload_id"), F.lit(3))
+    # Some blocks come before their documents, some after, and some documents get theirs in two parts.
+    arrivals = [(third == 0, third == 1), (third != 0, F.col("pos") % 2 == 0), (F.lit(False), F.lit(True))]
+    failed = []
+    for uploads, found in arrivals:
+        requests.where(uploads).write.mode("append").parquet(f"{base}/requests")
+        blocks.where(found).write.mode("append").parquet(f"{base}/arrived")
+        SD.start_intake_stream(spark, f"{base}/requests", f"{base}/landing", f"{base}/rejected", f"{base}/intake").awaitTermination()
+        SD.start_result_stream(spark, f"{base}/landing", f"{base}/arrived", lexicon, base).awaitTermination()
+        failed.append(SD.current_results(spark, f"{base}/results_log").where("error = 'processing_failed'").count())
+    assert failed[0] > failed[-1]
+    batch = D.latest_results(D.analyze_uploads(requests, blocks, lexicon)).select(*SD.STORE_COLUMNS)
+    assert sorted(map(str, SD.current_results(spark, f"{base}/results_log").collect())) == sorted(map(str, batch.collect()))
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path, capsys):
+    for batch in range(3):
+        append_log(spark.range(batch * 100, batch * 100 + 100).withColumn("text", F.lit("x")), str(tmp_path), "id", batch)
+    keys = spark.range(7, 9)
+    rows = read_keys(spark, str(tmp_path), "id long, text string", keys)
+    assert sorted(r["id"] for r in rows.collect()) == [7, 8]
+    capsys.readouterr()
+    rows.explain("formatted")
+    assert "PartitionFilters: [bucket" in capsys.readouterr().out.replace("isnotnull(bucket", "bucket")
+
+
 def test_uploads_streamed_in_two_parts_keep_every_outcome(spark, data_root, tmp_path):
     requests = read_table(spark, os.path.join(data_root, "sf0.01"), "upload_requests")
     paths = [str(tmp_path / name) for name in ("landing", "rejected", "checkpoint")]
