@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` over at least the default parallelism, hash-partitioned by ``keys`` when given."""
+    """``df`` over at least the default parallelism, hash-partitioned by ``keys`` when given; a stream stays as it is."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -164,6 +164,11 @@ def _check_uploads(requests: DataFrame, max_bytes: int) -> DataFrame:
     )
 
 
+def checked_uploads(requests: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Outcome and safe name of every request row, repeats included; needs no shuffle, so it also works on a stream."""
+    return _check_uploads(requests, max_bytes).select("upload_id", "received_at", "status", "filename")
+
+
 OUTCOME_COLUMNS = ("received_at", "status", "raw_filename", "filename", "key", "n_bytes")
 
 

@@ -1,40 +1,37 @@
 """Continuous answers to document status checks.
 
-Status checks (from the API log) and uploads arrive as two streams. Both are
-read with Structured Streaming and merged into one event stream. Each
-micro-batch appends its checks and accepted uploads (with the result code of
-each upload) to two logs under its batch id, then re-answers every check of
-the safe file names the batch touched, against everything known so far: the
-answer is the accepted upload of that name with the largest upload_id
-received at or before the check. A check whose upload arrives in a later
-batch is answered again then, so the latest answer per request equals the
-batch answer. Answers go to a log keyed by batch id; every write replaces
-the batch's own earlier attempt, so restarts neither lose nor repeat answers.
+Status checks (from the API log) and uploads arrive as two streams in any order.
+A check is answered by the accepted upload of its safe file name with the largest
+upload_id among those received at or before it. The state kept for a name is its
+uploads, without those that can never be an answer, and the times of its checks.
+A new upload changes only the answers of checks after it that an older upload or
+none had answered; these are found in the state and answered again, and nothing
+else is read or worked on. The latest answer of each request therefore equals the
+batch answer.
+
+Answers go to a log keyed by batch id. Every write replaces the batch's own
+earlier attempt, and the state goes back to where the batch began, so restarts
+neither lose nor repeat answers. For very many names, keep the state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from redress.functions.ranking import running_max_by_key
 from redress.operators.documents import blank_routing
-from redress.operators.uploads import accepted_uploads, sanitize_filename
+from redress.operators.uploads import checked_uploads, sanitize_filename
 from redress.session import cut_lineage, work_dir
 from redress.sources.landing import read_stored
 from redress.sources.tables import API_REQUESTS, UPLOAD_REQUESTS, read_table
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("upload_id", T.LongType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("batch_id", T.LongType()),
-])
 ANSWER_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("filename", T.StringType()),
@@ -43,10 +40,12 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
-CHECK, UPLOAD = 1, 0
-# The event log is partitioned by a hash bucket of the file name, so a batch re-reads only
-# the buckets of the names it touched.
-NAME_BUCKETS = 64
+#: What became of an upload's document, by the number kept in the state.
+ERRORS = ("", "processing_failed", "no_text")
+#: Answers as the state gives them, without nulls: these would make pandas round the ids.
+FOUND = "request_id long, filename string, ready boolean, upload_id long, error string"
+#: The checks of a name are dealt into so many states, and its uploads go to each, so that one name polled very often is no single task's work.
+SHARES = 8
 
 
 def stage_in_arrival_order(df: DataFrame, id_col: str, path: str, files: int) -> None:
@@ -54,74 +53,66 @@ def stage_in_arrival_order(df: DataFrame, id_col: str, path: str, files: int) ->
     df.repartitionByRange(files, id_col).sortWithinPartitions(id_col).write.mode("overwrite").parquet(path)
 
 
-def answer_checks(events: DataFrame) -> DataFrame:
-    """As-of answers for the check events among ``events`` (kind, filename, ts, request_id, upload_id, code)."""
-    uploads = events.where(F.col("kind") == UPLOAD).dropDuplicates(["upload_id"])
-    checks = events.where(F.col("kind") == CHECK).dropDuplicates(["request_id"])
-    merged = uploads.unionByName(checks).select("kind", "filename", "ts", "request_id", "upload_id")
-    scanned = running_max_by_key(
-        merged, "filename", [F.col("ts").asc(), F.col("kind").asc(), F.col("upload_id").asc()], "upload_id", "winner"
-    )
-    answered = scanned.where(F.col("kind") == CHECK).select("request_id", "filename", F.col("winner").alias("upload_id"))
-    codes = uploads.select("upload_id", "code")
-    joined = answered.join(codes, "upload_id", "left")
-    ready = F.col("upload_id").isNotNull()
-    return joined.select(
-        "request_id", "filename", F.when(ready, F.lit("ready")).otherwise(F.lit("processing")).alias("status"),
-        "upload_id", F.when(ready, F.col("code")).alias("error"),
-    )
+def possible_answers(uploads: np.ndarray) -> np.ndarray:
+    """The uploads (rows of time, id and error) that answer some check: each has a larger id than all before it."""
+    uploads = uploads[np.lexsort((-uploads[:, 1], uploads[:, 0]))]
+    before = np.concatenate(([np.iinfo(np.int64).min], np.maximum.accumulate(uploads[:, 1])[:-1]))
+    return uploads[uploads[:, 1] > before]
+
+
+def _answers(uploads: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Place of the answering upload for checks at ``times``; -1 for none."""
+    return np.searchsorted(uploads[:, 0], times, "right") - 1
+
+
+def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in new uploads and checks of one name; return new answers and those that change."""
+    kept = [np.frombuffer(part, np.int64) for part in state.get] if state.exists else [np.zeros(0, np.int64)] * 2
+    uploads, checks = kept[0].reshape(-1, 3), kept[1].reshape(-1, 2)
+    new = pd.concat(list(batches))
+    sent = possible_answers(np.vstack((uploads, new.loc[~new["asked"], ["at", "id", "error"]].to_numpy(np.int64))))
+    # Only checks at or after the first new answer can change.
+    fresh = sent[~np.isin(sent[:, 1], uploads[:, 1]), 0]
+    later = checks[np.searchsorted(checks[:, 0], fresh[0]) :] if len(fresh) else checks[:0]
+    old = np.append(uploads[:, 1], -1)[_answers(uploads, later[:, 0])]
+    changed = later[old != np.append(sent[:, 1], -1)[_answers(sent, later[:, 0])]]
+    found = new.loc[new["asked"], ["at", "id"]].to_numpy(np.int64)
+    checks = np.vstack((checks, found))
+    state.update((sent.tobytes(), checks[np.argsort(checks[:, 0], kind="stable")].tobytes()))
+    due = np.vstack((changed, found))
+    place = _answers(sent, due[:, 0])
+    answer = np.vstack((sent, [0, 0, 0]))[place]
+    yield pd.DataFrame({"request_id": due[:, 1], "filename": key[0], "ready": place >= 0, "upload_id": answer[:, 1], "error": np.array(ERRORS)[answer[:, 2]]})
 
 
 def start_status_stream(
     spark: SparkSession, checks_src: str, uploads_src: str, blocks: DataFrame, base: str, files_per_batch: int = 1
 ):
     """Start the merged check and upload stream; answers accumulate in ``base``/answers."""
-    checks = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(checks_src)
+    requests = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(checks_src)
     uploads = spark.readStream.schema(UPLOAD_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(uploads_src)
-    events = checks.select(
-        F.lit(CHECK).alias("kind"), "request_id", "requested_at", "check_name",
-        F.lit(None).cast("bigint").alias("upload_id"), F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("body"), F.lit(None).cast("boolean").alias("is_base64_encoded"),
-    ).unionByName(uploads.select(
-        F.lit(UPLOAD).alias("kind"), F.lit(None).cast("bigint").alias("request_id"),
-        F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("string").alias("check_name"),
-        "upload_id", "received_at", "body", "is_base64_encoded",
-    ))
     routes = cut_lineage(blank_routing(blocks).select("upload_id", "route"))
-    log_path, answers_path = f"{base}/events", f"{base}/answers"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        new_checks = batch.where((F.col("kind") == CHECK) & (F.coalesce(F.col("check_name"), F.lit("")) != "")).select(
-            F.lit(CHECK).alias("kind"), sanitize_filename(F.col("check_name")).alias("filename"),
-            F.col("requested_at").alias("ts"), "request_id", F.lit(None).cast("bigint").alias("upload_id"),
-            F.lit(None).cast("string").alias("code"),
-        )
-        accepted = accepted_uploads(batch.where(F.col("kind") == UPLOAD).select(*UPLOAD_REQUESTS.fieldNames()))
-        with_code = accepted.join(routes, "upload_id", "left").select(
-            F.lit(UPLOAD).alias("kind"), "filename", F.col("received_at").alias("ts"),
-            F.lit(None).cast("bigint").alias("request_id"), "upload_id",
-            F.when(F.col("route").isNull(), F.lit("processing_failed"))
-            .when(F.col("route") == "no_text", F.lit("no_text")).alias("code"),
-        )
-        bucket = F.pmod(F.xxhash64("filename"), F.lit(NAME_BUCKETS)).cast("int")
-        new_events = new_checks.unionByName(with_code).withColumn("bucket", bucket).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint"))
-        (new_events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(log_path))
-        logged = read_stored(spark, log_path, LOG_SCHEMA)
-        mine = logged.where(F.col("batch_id") == batch_id)
-        # At most NAME_BUCKETS small integers reach the Spark driver.
-        buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        touched = mine.select("filename").distinct()
-        known = logged.where(F.col("bucket").isin(*buckets)).join(touched, "filename", "left_semi")
-        answers = answer_checks(known).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (answers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(answers_path))
+    error = F.when(F.col("route").isNull(), 1).when(F.col("route") == "no_text", 2).otherwise(0)
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    accepted = checked_uploads(uploads).where("status = 'uploaded'").join(routes, "upload_id", "left").select(
+        "filename", shares.alias("share"), F.unix_micros("received_at").alias("at"), F.lit(False).alias("asked"), F.col("upload_id").alias("id"),
+        error.cast("bigint").alias("error"))
+    checks = requests.where(F.coalesce("check_name", F.lit("")) != "").select(
+        sanitize_filename(F.col("check_name")).alias("filename"), F.pmod(F.xxhash64("request_id"), F.lit(SHARES)).cast("int").alias("share"),
+        F.unix_micros("requested_at").alias("at"), F.lit(True).alias("asked"), F.col("request_id").alias("id"), F.lit(0).cast("bigint").alias("error"))
+    answers = accepted.unionByName(checks).groupBy("filename", "share").applyInPandasWithState(
+        _update, FOUND, "uploads binary, checks binary", "update", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = batch.select(
+            "request_id", "filename", F.when(F.col("ready"), "ready").otherwise("processing").alias("status"),
+            F.when(F.col("ready"), F.col("upload_id")).alias("upload_id"), F.nullif("error", F.lit("")).alias("error"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (found.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/answers"))
 
     return (
-        events.writeStream.foreachBatch(process)
+        answers.writeStream.foreachBatch(write)
+        .outputMode("update")
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from redress.operators import documents as D
 from redress.operators import uploads as U
 from redress.plans import api
 from redress.sources.landing import take_in
-from redress.sources.tables import read_table
+from redress.sources.tables import API_REQUESTS, OCR_BLOCKS, UPLOAD_REQUESTS, read_table
 from redress.streaming import documents as SD
 from redress.streaming import status as SS
 from redress.streaming.logs import append_log, read_keys
@@ -58,6 +59,33 @@ def test_status_stream_equals_batch_and_survives_restart(spark, data_root):
     assert as_dict(SS.latest_answers(spark, base)) == streamed
 
 
+def test_a_batch_answers_only_checks_that_its_uploads_change(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2024, 5, 1, hour)
+
+    body = '{"filename": "%s", "file_base64": "QQ=="}'
+    arrivals = [  # uploads (id, name, hour), then checks (id, name, hour)
+        ([(1, "a.txt", 3)], [(i, "a.txt", i) for i in range(10)]),
+        ([(2, "a.txt", 7), (3, "b.txt", 1)], []),
+        ([(2, "a.txt", 7)], [(20, "a.txt", 8), (21, "b.txt", 0)]),
+        ([(4, "b.txt", 0), (0, "a.txt", 5)], []),
+    ]
+    blocks = spark.createDataFrame([(1, 0, "LINE", "text", 9.0), (2, 0, "LINE", " ", 9.0)], OCR_BLOCKS)
+    for uploads, checks in arrivals:
+        spark.createDataFrame([(i, at(h), body % name, False) for i, name, h in uploads], UPLOAD_REQUESTS).write.mode("append").parquet(f"{tmp_path}/uploads")
+        spark.createDataFrame([(i, at(h), name, None, None, None, None) for i, name, h in checks], API_REQUESTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/checks")
+        SS.start_status_stream(spark, f"{tmp_path}/checks", f"{tmp_path}/uploads", blocks, str(tmp_path), 100).awaitTermination()
+    log = spark.read.parquet(f"{tmp_path}/answers").orderBy("batch_id", "request_id").collect()
+    batches = sorted({r["batch_id"] for r in log})
+    answered = [[(r["request_id"], r["upload_id"], r["error"]) for r in log if r["batch_id"] == b] for b in batches]
+    assert answered == [
+        [(i, None, None) if i < 3 else (i, 1, None) for i in range(10)],
+        [(i, 2, "no_text") for i in (7, 8, 9)],
+        [(20, 2, "no_text"), (21, None, None)],
+        [(21, 4, "processing_failed")],
+    ]
+
+
 def test_document_stream_equals_batch(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     base = tempfile.mkdtemp(prefix="doc-stream-")
