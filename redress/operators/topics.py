@@ -38,7 +38,9 @@ def embedded_eligible_ids(complaints: DataFrame, embeddings: DataFrame, min_word
 
 
 def embed_texts(texts: DataFrame, text_col: str = "narrative_clean", dim: int = 384) -> DataFrame:
-    """Unit-length hashed TF-IDF vectors of ``text_col`` as an ``embedding`` float array."""
+    """Unit-length hashed TF-IDF vectors of ``text_col`` as an ``embedding`` float array; an empty table has none to weigh terms by."""
+    if texts.isEmpty():
+        return texts.withColumn("embedding", F.lit(None).cast("array<float>"))
     tokens = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"(?U)\w+", gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim)
     tokenized = tf.transform(tokens.transform(texts))
@@ -80,7 +82,9 @@ def best_kmeans(
 
 
 def cluster_points(points: DataFrame, k: int = 8, seed: int = 42, n_init: int = 10) -> DataFrame:
-    """``complaint_id`` and renumbered ``topic_cluster_id`` for every point."""
+    """``complaint_id`` and renumbered ``topic_cluster_id`` for every point; without points there are no rows."""
+    if points.isEmpty():
+        return points.select("complaint_id", F.lit(0).alias("topic_cluster_id"))
     model = best_kmeans(points, k, seed, n_init)
     assigned = model.transform(points).select("complaint_id", "_cluster")
     stats = assigned.groupBy("_cluster").agg(F.count(F.lit(1)).alias("_size"), F.min("complaint_id").alias("_first"))

@@ -156,7 +156,8 @@ def curate_complaints_job(spark: SparkSession, tables_dir: str, output: str | No
     merged = X.merge_exports(_complaints(spark, tables_dir), parsed)
     curated = X.curate(merged)
     X.write_curated(curated, f"{base}/complaints")
-    return spark.read.parquet(f"{base}/complaints").select(
+    # With a schema, since a table without rows has no files to take one from.
+    return spark.read.schema(curated.schema).parquet(f"{base}/complaints").select(
         *X.FIELDS, "narrative_clean", "narrative_word_count", F.col("year").cast("int").alias("year")
     )
 

@@ -10,6 +10,7 @@ from redress.operators import classify as C
 from redress.operators import topics as T
 from redress.operators.narratives import eligible_narratives
 from redress.operators.prompts import company_prompts
+from redress.operators.similar import similar_complaints
 from redress.session import cut_lineage, work_dir
 from redress.sources.sinks import write_clusters, write_sentiment_csv
 from redress.sources.tables import read_table
@@ -65,6 +66,11 @@ def topic_clustering_job(
     )
 
 
+def similar_complaints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar other complaints of every embedded complaint."""
+    return similar_complaints(_embeddings(spark, tables_dir))
+
+
 def sample_complaints_job(spark: SparkSession, tables_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
     ids = T.eligible_rows(_complaints(spark, tables_dir)).select("complaint_id")
     return T.sample_ids(ids, n, seed)
@@ -86,6 +92,8 @@ def issue_predictions(spark: SparkSession, tables_dir: str, seed: int = 42, test
     rows = labelled_vectors(_complaints(spark, tables_dir), _embeddings(spark, tables_dir))
     split = T.split_ids(rows, test_size, seed)
     rows = cut_lineage(rows.join(split, "complaint_id"))
+    if rows.where(F.col("split") == "train").isEmpty():
+        return rows.select("complaint_id", "label", F.lit(None).cast("string").alias("prediction")).limit(0)
     model = C.fit_issue_classifier(rows.where(F.col("split") == "train"))
     return C.predict_issues(model, rows.where(F.col("split") == "test"))
 

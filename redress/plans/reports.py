@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redress.operators import analytics as A
 from redress.operators import companies as C
+from redress.operators import periods as P
+from redress.session import work_dir
 from redress.sources.tables import read_table
 
 
@@ -42,6 +44,14 @@ def approx_monthly_distinct_companies_report(spark: SparkSession, tables_dir: st
     return A.approx_monthly_distinct_companies(_complaints(spark, tables_dir))
 
 
+def distinct_companies_by_period_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store a summary of every month and answer all periods from these."""
+    path = output or f"{work_dir(spark, 'months')}/months"
+    months = P.summarize_months(_complaints(spark, tables_dir))
+    months.write.mode("overwrite").parquet(path)
+    return P.distinct_by_period(spark.read.schema(months.schema).parquet(path))
+
+
 def on_time_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.on_time_rate(_complaints(spark, tables_dir))
 

@@ -9,12 +9,18 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.session import cut_lineage
+
+LISTED_AT_ONCE = 10_000
+FILES_A_TASK, BYTES_A_TASK, MOST_TASKS = 1000, 128 << 20, 20_000
+
 
 def open_store(store: str) -> tuple[fs.FileSystem, str]:
     """The file system of an address and the path in it."""
@@ -50,29 +56,50 @@ def write_objects(objects: DataFrame, store: str) -> int:
     return written.agg(F.sum("written")).first()[0] or 0
 
 
-def _empty_objects(spark: SparkSession, store: str) -> DataFrame:
-    """The keys of all files without a byte below ``store``: Spark's file sources leave these out."""
+def list_objects(spark: SparkSession, store: str) -> DataFrame:
+    """``key`` (the path below ``store``) and ``length`` of every file.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            files, root = open_store(store)
-            found = files.get_file_info(fs.FileSelector(root, recursive=True))
-            keys = [f.path[len(root.rstrip("/")) + 1 :] for f in found if f.is_file and not f.size]
-            shown = [k for k in keys if not any(part[0] in "._" for part in k.split("/"))]
-            yield pa.RecordBatch.from_pydict({"key": pa.array(shown, pa.string())})
+    Folders are listed level by level, each level by many tasks, so that neither
+    a task nor Spark's driver ever holds the listing of the whole store. Files and
+    folders whose names start with '.' or '_' are left out. A store that nothing
+    has been written to has no files.
+    """
 
-    return spark.range(0, 1, 1, 1).mapInArrow(find, "key string")
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_store(store)
+        root = root.rstrip("/")
+        for batch in batches:
+            for folder in batch["key"].to_pylist():
+                found = files.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True))
+                shown = [f for f in found if f.base_name[0] not in "._"]
+                for at in range(0, len(shown), LISTED_AT_ONCE):
+                    part = shown[at : at + LISTED_AT_ONCE]
+                    yield pa.RecordBatch.from_pydict({
+                        "key": pa.array([f.path[len(root) + 1 :] for f in part], pa.string()),
+                        "length": pa.array([f.size if f.is_file else None for f in part], pa.int64())})
+
+    tasks = spark.sparkContext.defaultParallelism
+    folders, levels = spark.createDataFrame([("",)], "key string").coalesce(1), []
+    while not folders.isEmpty():
+        found = cut_lineage(folders.mapInArrow(look, "key string, length long"))
+        levels.append(found.where("length IS NOT NULL"))
+        folders = found.where("length IS NULL").select("key").repartition(tasks)
+    return reduce(DataFrame.union, levels)
 
 
 def read_objects(spark: SparkSession, store: str) -> DataFrame:
-    """Every file below ``store``, empty ones too: ``key``, its path below that folder, ``length`` and ``content``.
+    """Every file below ``store``, empty ones too: ``key``, ``length`` and ``content``."""
 
-    ``content`` is read only where a query uses it. Files and folders whose
-    names start with '.' or '_' are left out.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(store)
-    # Paths come back with or without a scheme and host; the folder's own path is the part they share.
-    folder = "/" + store.split("://", 1)[-1].removeprefix("file:").strip("/") + "/"
-    key = F.substr("path", F.locate(folder, F.concat(F.lit("/"), F.col("path"))) + len(folder) - 1)
-    empty = _empty_objects(spark, store).select("key", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"))
-    return files.select(key.alias("key"), "length", "content").union(empty)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_store(store)
+        for batch in batches:
+            # A file is a batch of its own: files may be large.
+            for key in batch["key"].to_pylist():
+                with files.open_input_file(f"{root.rstrip('/')}/{key}") as file:
+                    content = file.read()
+                yield pa.RecordBatch.from_pydict({"key": [key], "length": [len(content)], "content": pa.array([content], pa.binary())})
+
+    listed = list_objects(spark, store)
+    size = listed.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+    tasks = max(size["files"] // FILES_A_TASK, size["bytes"] // BYTES_A_TASK, min(size["files"], spark.sparkContext.defaultParallelism), 1)
+    return listed.repartition(min(tasks, MOST_TASKS)).mapInArrow(read, "key string, length long, content binary")

@@ -94,7 +94,9 @@ def start_status_stream(
     routes = cut_lineage(blank_routing(blocks).select("upload_id", "route"))
     error = F.when(F.col("route").isNull(), 1).when(F.col("route") == "no_text", 2).otherwise(0)
     shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
-    accepted = checked_uploads(uploads).where("status = 'uploaded'").join(routes, "upload_id", "left").select(
+    # The task's number keeps the filter above the checks; below them, every body would be parsed again for it.
+    checked = checked_uploads(uploads).withColumn("task", F.spark_partition_id()).where("status = 'uploaded' AND task >= 0")
+    accepted = checked.join(routes, "upload_id", "left").select(
         "filename", shares.alias("share"), F.unix_micros("received_at").alias("at"), F.lit(False).alias("asked"), F.col("upload_id").alias("id"),
         error.cast("bigint").alias("error"))
     checks = requests.where(F.coalesce("check_name", F.lit("")) != "").select(

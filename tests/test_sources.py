@@ -7,7 +7,8 @@ import hashlib
 import os
 
 from redress.sources.files import read_complaints_csv, read_documents, stored_documents
-from redress.sources.objects import write_objects
+from redress.sources.landing import read_result_objects
+from redress.sources.objects import list_objects, read_objects, write_objects
 from redress.sources.tables import query_tables
 
 
@@ -58,3 +59,18 @@ def test_query_tables_binds_values(spark, data_root):
     sql = "SELECT COUNT(*) AS n FROM complaints WHERE company = :company"
     assert query_tables(spark, tables_dir, sql, {"company": "x' OR '1'='1"}).first()["n"] == 0
     assert query_tables(spark, tables_dir, sql, {"company": "MERIDIAN INFORMATION SOLUTIONS INC."}).first()["n"] > 0
+
+
+def test_stores_are_listed_level_by_level(spark, tmp_path):
+    keys = [f"a{i}/b{j}/c{k}.txt" for i in range(3) for j in range(3) for k in range(4)] + ["top.txt", "A0/b0/c0.txt", "é %20?.txt"]
+    for key in [*keys, ".hidden/x", "a0/_temporary/x", "a0/.y"]:
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text("" if key == "top.txt" else key)
+    listed = {r["key"]: r["length"] for r in list_objects(spark, str(tmp_path)).collect()}
+    assert listed == {key: 0 if key == "top.txt" else len(key.encode()) for key in keys}
+    assert {r["key"]: r["content"].decode() for r in read_objects(spark, f"file://{tmp_path}").collect()} == {key: "" if key == "top.txt" else key for key in keys}
+
+
+def test_a_store_that_does_not_exist_yet(spark, tmp_path):
+    assert read_objects(spark, str(tmp_path / "none")).collect() == []
+    assert read_result_objects(spark, str(tmp_path / "none")).collect() == []
