@@ -9,6 +9,7 @@ the body decides what else on the page belongs to it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -25,25 +26,33 @@ UNREAD = frozenset("script style noscript template head title button select text
 AROUND = frozenset("nav footer aside dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that name the parts of a page around its article; "with-sidebar" or "comments-open" tell the state of a page instead.
-NAMED = re.compile(r"""(?<![a-z])(?<!with-)(?<!without-)(?<!has-)(?<!no-)(ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|
+NAMED = re.compile(r"""(?<![a-z])(?<!with-)(?<!without-)(?<!has-)(?<!no-)(ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|comment(?:s|list|area|section|thread|box|form|wrapper)?|complementary|contentinfo|cookies?|consent|disqus|
     footers?|headers?|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|related|replies|respond|search|share|sharing|
     sidebars?|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)(?![a-z])(?!-(?:open|closed)(?![a-z]))""", re.X)
-THREADS = frozenset("comment comments disqus replies respond".split())
-#: Share of a page's text outside links above which an element is kept whatever its name; footers and comments can be longer than their article.
+#: Names of what readers write. It is left out however much longer than its article it is.
+THREADS = re.compile("comment|disqus|replies|respond")
+#: Share of a page's text outside links above which an element is kept whatever its name; footers can be longer than their article.
 MOST, NEARLY_ALL = 0.5, 0.9
+#: An article whose heading leads elsewhere and that has less than this share of the main article's text only points to another page.
+TEASER = 0.34
 #: Open elements that a start tag ends, and elements that shield those around them.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDED = frozenset({"p"}.union(*ENDS.values()))
 SHIELDS = frozenset("html body article section main div table ul ol dl blockquote td th aside nav header footer form".split())
 
 
 class Element:
     """One element: its own pieces (texts and elements in page order) and the counts of its subtree."""
 
-    __slots__ = ("tag", "parent", "pieces", "named", "title", "plain", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "pieces", "open", "named", "title", "plain", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, named: str = "", title: str = "") -> None:
         self.tag, self.parent, self.named, self.title = tag, parent, named, title
         self.pieces: list[str | Element] = []
+        #: Elements from here up to the closest shield that a start tag may end.
+        self.open: frozenset[str] = frozenset() if parent is None or tag in SHIELDS else parent.open
+        if tag in ENDED:
+            self.open |= {tag}
         self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -58,6 +67,8 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
         self.order = [self.root]
+        #: How many elements of each tag are open, so that an end tag without a start costs nothing.
+        self.depth: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.at is self.root:
@@ -81,20 +92,23 @@ class _Builder(HTMLParser):
         self.at.pieces.append(child)
         self.order.append(child)
         self.at = child
+        self.depth[tag] += 1
 
     def _close(self, tags: set[str]) -> None:
-        node = self.at
-        while node is not self.root and node.tag not in tags and node.tag not in SHIELDS:
-            node = node.parent
-        if node.tag in tags:
-            self.at = node.parent
+        if not self.at.open.isdisjoint(tags):
+            while self._leave() not in tags:
+                pass
+
+    def _leave(self) -> str:
+        """Close the innermost element and return its tag."""
+        tag, self.at = self.at.tag, self.at.parent
+        self.depth[tag] -= 1
+        return tag
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.at = node.parent
+        if self.depth[tag]:
+            while self._leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         self.at.pieces.append(data)
@@ -122,9 +136,12 @@ def _prune(order: list[Element]) -> None:
         if node.tag in UNREAD:
             node.pieces = [" "]
         elif part or (around and not held):
-            share = NEARLY_ALL if part or node.named in THREADS else MOST
-            stands_for_it = held or not core or (not part and _within(node, core))
-            if not stands_for_it or node.plain <= share * order[0].plain:
+            if THREADS.match(node.named) and not held:
+                keep = node.plain == order[0].plain
+            else:
+                stands_for_it = held or not core or (not part and _within(node, core))
+                keep = stands_for_it and node.plain > (NEARLY_ALL if part else MOST) * order[0].plain
+            if not keep:
                 node.pieces = [" "]
 
 
@@ -191,10 +208,10 @@ def _chosen(root: Element) -> list[Element]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    out, waiting = [], [root]
+    out, waiting, above = [], [root], set(map(id, path))
     while waiting:
         node = waiting.pop()
-        if node is best or (node not in path and node.density >= threshold):
+        if node is best or (id(node) not in above and node.density >= threshold):
             out.append(node)
         else:
             waiting += reversed(node.children())
@@ -202,14 +219,29 @@ def _chosen(root: Element) -> list[Element]:
 
 
 def _whole_articles(found: list[Element]) -> list[Element]:
-    """``found``, with the outermost article around an element in its place, so that headings and short paragraphs stay."""
+    """``found``, with the outermost article around an element in its place, so that headings and short paragraphs stay.
+
+    Articles that only point to other pages are left out.
+    """
     out: dict[int, Element] = {}
     for node in found:
         whole, up = node, node.parent
         while up is not None:
             whole, up = (up if up.tag == "article" else whole), up.parent
         out.setdefault(id(whole), whole)
-    return list(out.values())
+    longest = max((n.chars - n.link_chars for n in out.values()), default=0)
+    return [n for n in out.values() if n.tag != "article" or n.chars - n.link_chars >= TEASER * longest or not _heading_leads_away(n)]
+
+
+def _heading_leads_away(article: Element) -> bool:
+    """Whether the first heading of an article is a link."""
+    waiting = [article]
+    while waiting:
+        node = waiting.pop()
+        if node.tag in HEADINGS:
+            return 0 < node.chars == node.link_chars
+        waiting += reversed(node.children())
+    return False
 
 
 def main_text(html: str | None) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,35 @@ def test_a_footer_longer_than_its_article_is_left_out():
     assert pages.main_text(f"<div><h1>Title</h1><p>Short text, but some of it.</p></div><footer>{PROSE}</footer>").startswith("Title\nShort")
 
 
+@pytest.mark.parametrize("name", ["id='comments'", "class='commentlist'", "class='comment-list'", "id='disqus_thread'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_comments_never_replace_the_article(name, inner):
+    thread = f"<div {name}>{PROSE.replace('Words', 'Remarks') * 12}</div>"
+    outside = pages.main_text(f"<nav><a href='/'>Home</a></nav><{inner}><h1>Title</h1>{PROSE}</{inner}>{thread}")
+    within = pages.main_text(f"<nav><a href='/'>Home</a></nav><{inner}><h1>Title</h1>{PROSE}{thread}</{inner}>")
+    assert "Words of" in outside and "Remarks" not in outside
+    assert within.startswith("Title\nWords of") and "Remarks" not in within
+
+
+def test_density_leaves_out_link_lists_without_a_name():
+    links = "".join(f"<li><a href='/{i}'>Another page of this site</a></li>" for i in range(30))
+    text = pages.main_text(f"<div><ul>{links}</ul></div><div><h1>Title</h1>{PROSE * 4}</div><div><ul>{links}</ul></div>")
+    assert text.count("Words of") == 16 and "Another page" not in text
+
+
+def test_teasers_of_other_articles_are_left_out():
+    teasers = "".join(f"<article><h3><a href='/{i}'>Other story {i}</a></h3><p>What happened next may surprise you, so read on.</p></article>" for i in range(3))
+    text = pages.main_text(f"<main><article><h1>Title</h1>{PROSE * 4}</article>{teasers}</main>")
+    assert text.startswith("Title") and text.count("Words of") == 16 and "story" not in text
+
+
+@pytest.mark.parametrize("page", ["<font>x" * 50_000, "<b><address>x</i>" * 30_000, "<p><div>" + "<font><address>y" * 30_000, "<p>x<b>" * 50_000])
+def test_tags_left_open_take_linear_time(page):
+    start = time.process_time()
+    assert pages.main_text(page)
+    assert time.process_time() - start < 10
+
+
 def test_all_sibling_articles_are_kept():
     articles = "".join(f"<article class='comments-open'><h2>Part {i}</h2>{PROSE * i}</article>" for i in (1, 2, 3))
     text = pages.main_text(f"<nav><a href='/'>Home</a></nav><main>{articles}</main><footer>me</footer>")
