@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from redress.operators import answers as A
 from redress.operators import classify as C
 from redress.operators import topics as T
+from redress.operators.meaning import RANK, fit_term_space
 from redress.operators.narratives import eligible_narratives
 from redress.operators.prompts import company_prompts
 from redress.operators.similar import similar_complaints
@@ -40,10 +41,11 @@ def current_company_summaries_job(spark: SparkSession, tables_dir: str) -> DataF
     return A.current_summaries(_complaints(spark, tables_dir), read_table(spark, tables_dir, "generator_replies"))
 
 
-def embed_narratives_job(spark: SparkSession, tables_dir: str, dim: int = 384) -> DataFrame:
-    """Hashed TF-IDF unit vectors of every eligible cleaned narrative."""
+def embed_narratives_job(spark: SparkSession, tables_dir: str, dim: int = RANK) -> DataFrame:
+    """Unit vectors of every eligible cleaned narrative, close to each other where narratives mean alike."""
     texts = eligible_narratives(_complaints(spark, tables_dir)).select("complaint_id", "narrative_clean")
-    return T.embed_texts(texts, "narrative_clean", dim).select("complaint_id", "narrative_clean", "embedding")
+    space = fit_term_space(texts, "narrative_clean", dim)
+    return texts.select("complaint_id", "narrative_clean", space.embed(F.col("narrative_clean")).alias("embedding"))
 
 
 def topic_clustering_job(
