@@ -195,8 +195,9 @@ def document_status_checks(requests: DataFrame, uploads: DataFrame, blocks: Data
         events, "filename", [F.col("ts").asc(), F.col("kind").asc(), F.col("upload_id").asc()], "upload_id", "winner"
     )
     answered = scanned.where(F.col("kind") == 1).select("request_id", "filename", F.col("winner").alias("upload_id"))
-    routes = blank_routing(blocks)
-    joined = answered.join(routes, "upload_id", "left")
+    # Checks without an answer have nothing to look up; joined on a null id, they would all go to one task.
+    unanswered = answered.where("upload_id IS NULL").withColumn("route", F.lit(None).cast("string"))
+    joined = answered.where("upload_id IS NOT NULL").join(blank_routing(blocks), "upload_id", "left").unionByName(unanswered)
     ready = F.col("upload_id").isNotNull()
     error = F.when(ready & F.col("route").isNull(), F.lit("processing_failed")).when(
         ready & (F.col("route") == "no_text"), F.lit("no_text")

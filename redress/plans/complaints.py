@@ -15,7 +15,7 @@ from redress.operators import narratives as N
 from redress.operators import scores as S
 from redress.operators.sentiment import LEXICON_SCORES_CTE, complaint_sentiment
 from redress.operators.summaries import company_summaries
-from redress.session import work_dir
+from redress.session import cut_lineage, work_dir
 from redress.sources import exports as X
 from redress.sources.sinks import write_sentiment_csv
 from redress.sources.tables import read_table
@@ -138,7 +138,8 @@ def export_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_exports_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the accepted export records into the complaint table and write the merged table."""
-    parsed = X.parse_exports(read_table(spark, tables_dir, "complaint_exports"))
+    # Kept, since the merge reads the records twice.
+    parsed = cut_lineage(X.parse_exports(read_table(spark, tables_dir, "complaint_exports")))
     merged = X.merge_exports(_complaints(spark, tables_dir), parsed)
     path = output or work_dir(spark, "merged_complaints")
     merged.write.mode("overwrite").parquet(path)
@@ -151,7 +152,7 @@ def curate_complaints_job(spark: SparkSession, tables_dir: str, output: str | No
     Rejected export records are quarantined beside it, with their reason.
     """
     base = output or work_dir(spark, "curated_complaints")
-    parsed = X.parse_exports(read_table(spark, tables_dir, "complaint_exports"))
+    parsed = cut_lineage(X.parse_exports(read_table(spark, tables_dir, "complaint_exports")))
     parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
     merged = X.merge_exports(_complaints(spark, tables_dir), parsed)
     curated = X.curate(merged)

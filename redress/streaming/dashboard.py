@@ -7,6 +7,8 @@ every batch only writes what it changes: a revised complaint leaves its old
 groups and enters its new ones. Changes, accepted versions and rejected
 records are each stored under the number of their batch, so a batch that runs
 again after a stop replaces its own rows and nothing is lost or counted twice.
+Stored complaints and versions lie in logs by complaint, of which a batch reads
+only the folders of its own complaints.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from redress.session import cut_lineage, work_dir
 from redress.sources.exports import parse_exports
 from redress.sources.landing import read_stored
 from redress.sources.tables import COMPLAINT_EXPORTS, read_table, table_path
+from redress.streaming.logs import append_log, read_keys
 
 GROUPS = ("month", "timely_response", "company", "issue", "state")
 VERSION = ("exported_at", "export_id", "record_no")
 _GROUP_FIELDS = ", ".join(f"{g} string" for g in GROUPS)
-VERSIONS_SCHEMA = f"complaint_id long, exported_at timestamp, export_id long, record_no int, {_GROUP_FIELDS}, batch_id long"
+STORED_FIELDS = f"complaint_id long, {_GROUP_FIELDS}"
+VERSION_FIELDS = f"complaint_id long, exported_at timestamp, export_id long, record_no int, {_GROUP_FIELDS}"
 REJECTED_SCHEMA = "export_id long, record_no int, reason string, batch_id long"
 COUNTS_SCHEMA = "dimension string, label string, n long, batch_id long"
 
@@ -49,7 +53,8 @@ def start_dashboard_stream(spark: SparkSession, exports: str, complaints: DataFr
 
     The stored table must stay as it is while the folder ``base`` is in use.
     """
-    stored = _with_month(complaints)
+    stored = _with_month(complaints).select("complaint_id", *GROUPS)
+    append_log(stored, f"{base}/stored", "complaint_id", 0)
     count_groups(stored).write.mode("overwrite").parquet(f"{base}/stored_counts")
     source = spark.readStream.schema(COMPLAINT_EXPORTS).option("maxFilesPerTrigger", files_per_batch).parquet(exports)
 
@@ -64,8 +69,8 @@ def start_dashboard_stream(spark: SparkSession, exports: str, complaints: DataFr
         version = F.struct(*VERSION)
         latest = F.max_by(F.struct(*VERSION, *GROUPS), version).alias("_r")
         new = parsed.where("reason is null").groupBy("complaint_id").agg(latest)
-        log = read_stored(session, f"{base}/versions", VERSIONS_SCHEMA).where(earlier)
-        old = log.join(new.select("complaint_id"), "complaint_id", "left_semi").groupBy("complaint_id").agg(latest)
+        log = read_keys(session, f"{base}/versions", VERSION_FIELDS, new.select("complaint_id"), before=batch_id)
+        old = log.groupBy("complaint_id").agg(latest)
         both = new.join(old.withColumnRenamed("_r", "_old"), "complaint_id", "left")
         order = [F.struct(*[F.col(f"{side}.{c}") for c in VERSION]) for side in ("_r", "_old")]
         # A version that came late, after a newer one, changes nothing.
@@ -73,11 +78,11 @@ def start_dashboard_stream(spark: SparkSession, exports: str, complaints: DataFr
         entering = won.select("complaint_id", "_r.*")
         leaving = won.where("_old is not null").select("_old.*").select(*GROUPS)
         first = won.where("_old is null").select("complaint_id")
-        replaced = stored.join(first, "complaint_id", "left_semi").select(*GROUPS)
+        replaced = read_keys(session, f"{base}/stored", STORED_FIELDS, first).select(*GROUPS)
         changes = count_groups(entering).union(count_groups(leaving.union(replaced), "-1"))
         changes = changes.groupBy("dimension", "label").agg(F.sum("n").alias("n")).where("n != 0")
         _replace_batch(changes, batch_id, f"{base}/changes")
-        _replace_batch(entering, batch_id, f"{base}/versions")
+        append_log(entering, f"{base}/versions", "complaint_id", batch_id)
 
     return (
         source.writeStream.foreachBatch(process)

@@ -32,10 +32,11 @@ def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> Da
     return read_stored(spark, path, f"{schema}, bucket int, batch_id bigint").where(F.col("batch_id") == batch_id).drop("bucket", "batch_id")
 
 
-def read_keys(spark: SparkSession, path: str, schema: str, keys: DataFrame) -> DataFrame:
-    """All rows of the log whose key is among the distinct ``keys``, a table of that one column."""
+def read_keys(spark: SparkSession, path: str, schema: str, keys: DataFrame, before: int | None = None) -> DataFrame:
+    """All rows of the log whose key is among the distinct ``keys``, a table of that one column; those of batches ``before`` one if given."""
     (key,) = keys.columns
     # At most BUCKETS small numbers reach Spark's driver.
     buckets = [row[0] for row in keys.select(_bucket(key)).distinct().collect()]
     log = read_stored(spark, path, f"{schema}, bucket int, batch_id bigint").where(F.col("bucket").isin(buckets))
+    log = log if before is None else log.where(F.col("batch_id") < before)
     return log.drop("bucket", "batch_id").join(keys, key, "left_semi")
