@@ -28,7 +28,8 @@ LAYOUTS: dict[tuple[str, ...], str] = {
     ("messages[].content", "messages[].role"): "transform(messages, m -> struct(m.role AS role, m.content AS text))",
     ("conversations[].from", "conversations[].value"): """transform(conversations, m -> struct(
         CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))""",
-    ("turns[].role", "turns[].text", "turns[].turn"): "transform(array_sort(turns), m -> struct(m.role AS role, m.text AS text))",
+    ("turns[].role", "turns[].text", "turns[].turn"): """transform(
+        array_sort(transform(turns, m -> struct(m.turn AS turn, m.role AS role, m.text AS text))), m -> struct(m.role AS role, m.text AS text))""",
     ("completion", "prompt"): "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))",
     ("prompt", "response"): "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, response AS text))",
     ("answer", "question"): "array(struct('user' AS role, question AS text), struct('assistant' AS role, answer AS text))",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 import numpy as np
@@ -168,6 +169,25 @@ def test_rows_of_several_layouts_in_one_table(spark):
     assert not any(got[6])
 
 
+def test_turns_are_ordered_by_number_whatever_the_order_of_their_fields(spark):
+    turns = "array(named_struct('role', 'user', 'text', 'hi', 'turn', 1), named_struct('role', 'assistant', 'text', 'yo', 'turn', 2), named_struct('role', 'system', 'text', 'x', 'turn', 0))"
+    row = chat.format_chats(spark.sql(f"SELECT 1 AS id, {turns} AS turns"), "id").select(chat.read_turns(F.col("formatted")).alias("back")).first()
+    assert [t["text"] for t in row["back"]] == ["x", "hi", "yo"]
+
+
+def test_digests_equal_plain_python(spark):
+    # Made-up conversations with null roles, texts and turn numbers.
+    rows = [(i % 7, None if i % 11 == 0 else 50 - i, ("user", "assistant", None)[i % 3], None if i % 5 == 0 else f"<|im_end|> {i} </s>") for i in range(50)]
+    got = {r["conv_id"]: r for r in chat.chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in range(7):
+        turns = sorted((r for r in rows if r[0] == conv), key=lambda r: [(v is not None, v or 0 if i == 0 else v or "") for i, v in enumerate(r[1:])])
+        said = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
+        learned = "".join(text or "" for _, _, role, text in turns if role == "assistant")
+        row = got[conv]
+        assert (row["n_turns"], row["loss_chars"]) == (len(turns), len(learned))
+        assert (row["turns_sha256"], row["loss_sha256"]) == tuple(hashlib.sha256(t.encode()).hexdigest() for t in (said, learned))
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         chat.format_chats(spark.sql("SELECT 1 AS id, 2 AS other"), "id")
