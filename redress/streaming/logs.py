@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from redress.sources.landing import read_stored
 
-BUCKETS = 64
+#: More folders leave more of a log unread, but every batch writes a file to each that it touches. A log keeps the number it began with.
+BUCKETS = 16
 
 
 def _bucket(key: str) -> Column:

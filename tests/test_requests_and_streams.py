@@ -64,7 +64,7 @@ def test_a_batch_answers_only_checks_that_its_uploads_change(spark, tmp_path):
         return dt.datetime(2024, 5, 1, hour)
 
     body = '{"filename": "%s", "file_base64": "QQ=="}'
-    arrivals = [  # uploads (id, name, hour), then checks (id, name, hour)
+    arrivals = [  # made-up uploads (id, name, hour), then checks (id, name, hour)
         ([(1, "a.txt", 3)], [(i, "a.txt", i) for i in range(10)]),
         ([(2, "a.txt", 7), (3, "b.txt", 1)], []),
         ([(2, "a.txt", 7)], [(20, "a.txt", 8), (21, "b.txt", 0)]),
