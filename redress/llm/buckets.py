@@ -8,12 +8,13 @@ bucket, and no task ever holds more than a bucket or a fragment.
 
 Keys are 64-bit hashes. Answers come back in the order of the question, without
 the keys. Where a rare mix-up of two keys does no harm, only the lower halves
-of the keys travel.
+of the keys travel. In a large corpus questions and answers pass through tasks
+in between, so that no bucket writes to every fragment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 BUCKET_BYTES = 16 << 20
-QUESTION = pa.schema([("fragment", pa.int32()), ("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("facts", pa.binary())])
-ANSWER = pa.schema([("bucket", pa.int32()), ("fragment", pa.int32()), ("kind", pa.int32()), ("facts", pa.binary()), ("totals", pa.binary())])
+#: Parts of the key space that one task writes to at most. Larger corpora take more hops instead of more messages.
+FAN_OUT = 1024
+QUESTION = pa.schema([("to", pa.int64()), ("sender", pa.int64()), ("kind", pa.int32()), ("keys", pa.binary()), ("facts", pa.binary())])
+ANSWER = pa.schema([("to", pa.int64()), ("sender", pa.int64()), ("kind", pa.int32()), ("facts", pa.binary())])
 _HALF = np.uint64(32)
+_TOTALS = -1
 
 
 def bucketed(docs: DataFrame, *more: Column, most: int = BUCKET_BYTES) -> tuple[DataFrame, int, int]:
@@ -36,81 +40,165 @@ def bucketed(docs: DataFrame, *more: Column, most: int = BUCKET_BYTES) -> tuple[
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // most))
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(number)).cast("int")
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(number)).cast("long")
     return docs.select(F.col("doc_id").alias("doc_id"), F.col("text").cast("binary").alias("text"), bucket.alias("bucket"), *more), number, size
 
 
-def questions(bucket: int, kind: int, keys: np.ndarray, facts: np.ndarray, fragments: int, width: str = "<u8") -> list[tuple]:
-    """Rows that ask about ``keys`` (distinct and sorted), with a fact for each; ``width`` "<u4" sends their lower halves."""
-    ends = np.searchsorted(keys >> _HALF, _bounds(fragments))
-    sent = keys.astype(width)
-    return [(f, bucket, kind, sent[a:b].tobytes(), facts[a:b].tobytes()) for f, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-
-
-def _bounds(fragments: int) -> np.ndarray:
-    """Upper halves at which the fragments of the key space begin, and the end of the last."""
-    return np.array([(f << 32) // fragments for f in range(fragments + 1)], np.uint64)
-
-
 def table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     """An Arrow table of ``rows``, which may be none."""
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.table([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
+class Route:
+    """The way of questions from ``number`` buckets to as many fragments of the key space.
+
+    At every hop a task writes to ``fan`` parts of the range of keys it holds.
+    Each part gathers what ``fan`` tasks sent, so a task in between holds about
+    as many keys as a bucket, and messages grow in proportion to the buckets.
+    """
+
+    def __init__(self, number: int, fan_out: int = FAN_OUT) -> None:
+        self.number, self.hops, self.fan = number, 1, 1
+        while fan_out**self.hops < number:
+            self.hops += 1
+        while self.fan**self.hops < number:
+            self.fan += 1
+
+    def _crowds(self, hop: int) -> int:
+        return -(-self.number // self.fan**hop)
+
+    def send(self, hop: int, sender: int, kind: int, keys: np.ndarray, facts: np.ndarray, width: str) -> list[tuple]:
+        """Messages of the given hop (from 1) about ``keys``, which are sorted; ``facts`` has one entry for each."""
+        parts, crowds = self.fan**hop, self._crowds(hop)
+        first, crowd = divmod(sender, self._crowds(hop - 1))
+        first, crowd = first * self.fan, crowd // self.fan
+        bounds = np.array([-(-(p << 32) // parts) for p in range(first, first + self.fan + 1)], np.uint64)
+        ends, sent = np.searchsorted(keys >> _HALF, bounds), keys.astype(width)
+        return [((first + p) * crowds + crowd, sender, kind, sent[a:b].tobytes(), facts[a:b].tobytes())
+                for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+
+
+def _by_kind(messages: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    """The messages of each kind, ordered by sender."""
+    for kind in sorted(pc.unique(messages["kind"]).to_pylist()):
+        yield kind, messages.filter(pc.equal(messages["kind"], kind)).sort_by("sender")
+
+
+def _entries(column: pa.ChunkedArray, number: int) -> np.ndarray:
+    """``number`` entries of equal size, whatever their type."""
+    data = b"".join(column.to_pylist())
+    return np.frombuffer(data, f"V{len(data) // number}")
+
+
+def _gathered(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys that messages of one kind ask about, the order that sorts them, and how many each message has."""
+    keys = np.frombuffer(b"".join(messages["keys"].to_pylist()), "<u8")
+    return keys, np.argsort(keys, kind="stable"), pc.binary_length(messages["keys"]).to_numpy() // 8
+
+
 def ask_corpus(
     texts: DataFrame,
     number: int,
-    ask: Callable[[int, pa.Table], list[tuple]],
-    add_up: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    ask: Callable[[pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray]]],
+    add_up: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
     fact: str,
     finish: Callable[[pa.Table, dict[int, bytes], np.ndarray], list[tuple]],
     schema: pa.Schema,
-    width: str = "<u8",
+    short: Container[int] = (),
+    totals: tuple[int, int, Callable[[np.ndarray, np.ndarray], np.ndarray]] | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Run ``ask`` in every bucket, ``add_up`` in every fragment and ``finish`` in every bucket again.
 
-    ``ask(bucket, texts)`` gives rows of ``questions``. ``add_up(kind, places,
-    facts)`` gets, for all questions of a kind in a fragment, the place of each
-    key among the distinct ones and its fact (of type ``fact``); it returns an
-    answer to each question and an array of totals. ``finish(texts, answers,
-    totals)`` gets the answers by kind, in the order of the bucket's own keys,
-    and the sum of the totals over all fragments; it returns rows of ``schema``.
+    ``ask(texts)`` gives kinds of questions, each with its distinct, sorted keys
+    and a fact for each key. ``add_up(kind, places, facts)`` gets, for all
+    questions of a kind in a fragment, the place of each key among the distinct
+    ones and its fact (of type ``fact``); it returns an answer to each question.
+    ``finish(texts, answers, sums)`` gets the answers by kind, in the order of
+    the bucket's own keys, and returns rows of ``schema``.
+
+    Keys of the kinds in ``short`` lose their upper halves on the last hop.
+    ``totals`` may name a kind, how many numbers to sum over all fragments, and
+    a function of places and facts that gives them; ``finish`` gets the sums.
     """
+    route = Route(number, fan_out)
+
+    def width(hop: int, kind: int) -> str:
+        return "<u4" if hop == route.hops and kind in short else "<u8"
 
     def question(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        return table(ask(key[0].as_py(), batch), QUESTION)
+        rows = []
+        for kind, keys, facts in ask(batch):
+            rows += route.send(1, key[0].as_py(), kind, keys, facts, width(1, kind))
+        return table(rows, QUESTION)
+
+    def forward(hop: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+        def send_on(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
+            rows = []
+            for kind, part in _by_kind(batch):
+                keys, order, _ = _gathered(part)
+                rows += route.send(hop, key[0].as_py(), kind, keys[order], _entries(part["facts"], len(keys))[order], width(hop, kind))
+            return table(rows, QUESTION)
+        return send_on
+
+    def back(key: tuple[pa.Scalar, ...], batch: pa.Table, replies: pa.Table) -> pa.Table:
+        rows, answers = [], dict(_by_kind(replies))
+        for kind, part in _by_kind(batch):
+            keys, order, counts = _gathered(part)
+            found = _entries(answers[kind]["facts"], len(keys))
+            own = np.empty_like(found)
+            own[order] = found
+            ends = np.cumsum(counts)
+            rows += [(to, key[0].as_py(), kind, own[b - n : b].tobytes()) for to, n, b in zip(part["sender"].to_pylist(), counts, ends)]
+        return table(rows, ANSWER)
+
+    def places(kind: int, part: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        asked = [np.frombuffer(k, width(route.hops, kind)) for k in part["keys"].to_pylist()]
+        return asked, np.unique(np.concatenate(asked), return_inverse=True)[1], np.frombuffer(b"".join(part["facts"].to_pylist()), fact)
 
     def answer(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        rows, totals = [], np.zeros(1)
-        fragment = key[0].as_py()
-        for kind in sorted(set(batch["kind"].to_pylist())):
-            part = batch.filter(pc.equal(batch["kind"], kind))
-            asked = [np.frombuffer(k, width) for k in part["keys"].to_pylist()]
-            places = np.unique(np.concatenate(asked), return_inverse=True)[1]
-            found, sums = add_up(kind, places, np.frombuffer(b"".join(part["facts"].to_pylist()), fact))
-            totals = totals + sums
-            at = 0
-            for bucket, keys in zip(part["bucket"].to_pylist(), asked):
-                rows.append((bucket, fragment, kind, found[at : at + len(keys)].tobytes(), None))
+        rows = []
+        for kind, part in _by_kind(batch):
+            asked, place, facts = places(kind, part)
+            found, at = add_up(kind, place, facts), 0
+            for sender, keys in zip(part["sender"].to_pylist(), asked):
+                rows.append((sender, key[0].as_py(), kind, found[at : at + len(keys)].tobytes()))
                 at += len(keys)
-        # Totals go to every bucket, also to those that asked this fragment nothing.
-        rows += [(bucket, fragment, -1, None, totals.astype("<f8").tobytes()) for bucket in range(number)] if totals.any() else []
         return table(rows, ANSWER)
 
+    def tally(batch: pa.Table) -> pa.Table:
+        part = batch.filter(pc.equal(batch["kind"], totals[0]))
+        sums = totals[2](*places(totals[0], part)[1:]) if part.num_rows else np.zeros(totals[1])
+        return pa.table({f"t{i}": [float(x)] for i, x in enumerate(sums)})
+
     def closing(batch: pa.Table, replies: pa.Table) -> pa.Table:
         if not batch.num_rows:
             return table([], schema)
-        replies = replies.sort_by([("kind", "ascending"), ("fragment", "ascending")])
-        answers: dict[int, list[bytes]] = {}
-        totals = np.zeros(1)
-        for kind, facts, sums in zip(replies["kind"].to_pylist(), replies["facts"].to_pylist(), replies["totals"].to_pylist()):
-            if kind < 0:
-                totals = totals + np.frombuffer(sums, "<f8")
-            else:
-                answers.setdefault(kind, []).append(facts)
-        return table(finish(batch, {k: b"".join(v) for k, v in answers.items()}, totals), schema)
-
-    asked = texts.groupBy("bucket").applyInArrow(question, from_arrow_schema(QUESTION))
-    answered = asked.groupBy("fragment").applyInArrow(answer, from_arrow_schema(ANSWER))
-    return texts.groupBy("bucket").cogroup(answered.groupBy("bucket")).applyInArrow(closing, from_arrow_schema(schema))
+        answers = {kind: b"".join(part["facts"].to_pylist()) for kind, part in _by_kind(replies)}
+        return table(finish(batch, answers, np.frombuffer(answers.pop(_TOTALS, b""), "<f8")), schema)
+
+    asked = [texts.groupBy("bucket").applyInArrow(question, from_arrow_schema(QUESTION))]
+    for hop in range(2, route.hops + 1):
+        asked.append(asked[-1].groupBy("to").applyInArrow(forward(hop), from_arrow_schema(QUESTION)))
+    answered = asked[-1].groupBy("to").applyInArrow(answer, from_arrow_schema(ANSWER))
+    for sent in reversed(asked[:-1]):
+        answered = sent.groupBy("to").cogroup(answered.groupBy("to")).applyInArrow(back, from_arrow_schema(ANSWER))
+    if totals:
+        names = [f"t{i}" for i in range(totals[1])]
+        sums = asked[-1].groupBy("to").applyInArrow(tally, ", ".join(f"{n} double" for n in names)).agg(*[F.sum(n).alias(n) for n in names])
+        answered = answered.union(sums.mapInArrow(_for_all(number), from_arrow_schema(ANSWER)))
+    return texts.groupBy("bucket").cogroup(answered.groupBy("to")).applyInArrow(closing, from_arrow_schema(schema))
+
+
+def _for_all(number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One message to each bucket with the single row of sums."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sums = np.array([x or 0.0 for x in row.values()], "<f8").tobytes()
+                for first in range(0, number, 10_000):
+                    yield from table([(b, 0, _TOTALS, sums) for b in range(first, min(first + 10_000, number))], ANSWER).to_batches()
+
+    return spread

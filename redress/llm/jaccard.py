@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.functions.graph import components
-from redress.llm.buckets import ask_corpus, bucketed, questions
+from redress.llm.buckets import ask_corpus, bucketed
 from redress.llm.words import gram_hashes, hash_words, mix
 from redress.session import cut_lineage
 
@@ -59,15 +59,15 @@ def shared_shingles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """Every document's set size and, where enough of its shingles occur elsewhere, those shingles, the rarest first."""
     texts, number, _ = bucketed(docs)
 
-    def ask(bucket: int, batch: pa.Table) -> list[tuple]:
+    def ask(batch: pa.Table) -> list[tuple]:
         keys, counts = np.unique(np.concatenate(shingle_sets(batch["text"].to_pylist(), words)), return_counts=True)
-        return questions(bucket, 0, keys, np.minimum(counts, 255).astype("u1"), number, "<u4")
+        return [(0, keys, np.minimum(counts, 255).astype("u1"))]
 
-    def add_up(_kind: int, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def add_up(_kind: int, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
         # A byte on a log scale tells rare from frequent; 0 is a single document.
-        return np.minimum(8 * np.log2(np.bincount(places, counts)), 255).astype("u1")[places], np.zeros(1)
+        return np.minimum(8 * np.log2(np.bincount(places, counts)), 255).astype("u1")[places]
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], _totals: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, bytes], _sums: np.ndarray) -> list[tuple]:
         sets = shingle_sets(batch["text"].to_pylist(), words)
         places = np.unique(np.concatenate(sets), return_inverse=True)[1]
         spread, at, rows = np.frombuffer(answers.get(0, b""), "u1")[places], 0, []
@@ -86,7 +86,7 @@ def shared_shingles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             rows.append((doc_id, n, same, own[:1].view(np.int64)[0], rare, kept.tobytes()))
         return rows
 
-    return ask_corpus(texts, number, ask, add_up, "u1", finish, FOUND, "<u4")
+    return ask_corpus(texts, number, ask, add_up, "u1", finish, FOUND, short=(0,))
 
 
 def _link(key: tuple[pa.Scalar, ...], cell: pa.Table, percent: int) -> pa.Table:

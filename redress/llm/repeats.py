@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from redress.llm.buckets import ask_corpus, bucketed, questions
+from redress.llm.buckets import ask_corpus, bucketed
 from redress.llm.words import chunks, gram_hashes, hash_words
 
 WINDOW = 13
@@ -137,17 +137,17 @@ def _judge(docs: DataFrame, window: int, keep: Callable[..., tuple], schema: pa.
         grams = gram_hashes(words, window)[starts]
         return batch, ids, texts, counts, starts, grams
 
-    def ask(bucket: int, batch: pa.Table) -> list[tuple]:
+    def ask(batch: pa.Table) -> list[tuple]:
         _, ids, _, counts, starts, grams = suspects(batch)
         keys, first = np.unique(grams, return_index=True)
-        return questions(bucket, 0, keys, np.repeat(ids, counts)[starts[first]], number)
+        return [(0, keys, np.repeat(ids, counts)[starts[first]])]
 
-    def add_up(_kind: int, places: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def add_up(_kind: int, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
         least = np.full(places.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, places, ids)
-        return (least[places] < ids).astype("u1"), np.zeros(1)
+        return (least[places] < ids).astype("u1")
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], _totals: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, bytes], _sums: np.ndarray) -> list[tuple]:
         batch, ids, texts, counts, starts, grams = suspects(batch)
         _, first, places = np.unique(grams, return_index=True, return_inverse=True)
         owner = np.repeat(ids, counts)

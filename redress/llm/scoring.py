@@ -13,15 +13,17 @@ that its own texts can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.llm.buckets import ask_corpus, bucketed, questions
+from redress.llm.buckets import ask_corpus, bucketed
 from redress.llm.words import gram_hashes, hash_words
 
-ORDER = 2
+ORDER = 3
 PRIOR = 100.0
 #: A token takes several times the memory of its text here.
 BUCKET_BYTES = 10 << 20
@@ -98,22 +100,22 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     texts, number, _ = bucketed(docs, out.alias("held_out"), most=BUCKET_BYTES)
 
-    def ask(bucket: int, batch: pa.Table) -> list[tuple]:
+    def ask(batch: pa.Table) -> Iterator[tuple]:
         tokens, starts = _tokens(batch["text"].to_pylist())
         learned = np.concatenate(([False], np.repeat(~batch["held_out"].to_numpy(), np.diff(starts))))
-        rows = []
         for n in range(1, order + 1):
             grams, at = _grams(tokens, starts, n)
             keys, places = np.unique(grams, return_inverse=True)
-            rows += questions(bucket, n, keys, np.bincount(places, learned[at], len(keys)).astype("<u4"), number)
-        return rows
+            yield n, keys, np.bincount(places, learned[at], len(keys)).astype("<u4")
+
+    def add_up(_n: int, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.minimum(np.bincount(places, counts), 2**32 - 1).astype("<u4")[places]
 
-    def add_up(n: int, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def tokens_and_kinds(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
         sums = np.bincount(places, counts)
-        totals = np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()]) if n == 1 else np.zeros(4)
-        return np.minimum(sums, 2**32 - 1).astype("<u4")[places], totals
+        return np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()])
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], totals: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, bytes], sums: np.ndarray) -> list[tuple]:
         tokens, starts = _tokens(batch["text"].to_pylist())
         counts = []
         for n in range(1, order + 1):
@@ -122,7 +124,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
             here[at] = np.frombuffer(answers[n], "<u4")[np.searchsorted(np.unique(grams), grams)]
             counts.append(here)
         del grams, at, tokens
-        total, kinds, once, twice = totals if len(totals) == 4 else np.zeros(4)
+        total, kinds, once, twice = sums
         known = counts[0] > 0
         base = np.log10((counts[0] + 1.0) / (total + kinds + 1))
         discount = (once + 1) / (once + 2 * twice + 2)
@@ -138,11 +140,11 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
             arcs.append(np.where(seen, np.log10(chance), np.nan))
             failures.append(np.log10(prior / (context + prior)))
         scores = _traverse(starts, arcs, failures)
-        sums = [np.add.reduceat(x, starts[:-1]) for x in (known.astype(np.int64), base)]
-        return list(zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), np.diff(starts).tolist(), sums[0].tolist(),
-                        [int(total)] * batch.num_rows, sums[1].tolist(), scores.tolist()))
+        seen, base = (np.add.reduceat(x, starts[:-1]) for x in (known.astype(np.int64), base))
+        return list(zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), np.diff(starts).tolist(), seen.tolist(),
+                        [int(total)] * batch.num_rows, base.tolist(), scores.tolist()))
 
-    return ask_corpus(texts, number, ask, add_up, "<u4", finish, SCORES)
+    return ask_corpus(texts, number, ask, add_up, "<u4", finish, SCORES, short=range(2, order + 1), totals=(1, 4, tokens_and_kinds))
 
 
 def score_documents_job(spark: SparkSession, tables: str) -> DataFrame:

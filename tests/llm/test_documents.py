@@ -90,25 +90,30 @@ def test_short_copies_next_to_each_other(spark):
     assert left == {0: passage, 1: "", 2: "", 3: texts[3], 4: "after it"}
 
 
-def test_scores_equal_the_formula(docs, rows):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_the_formula(docs, rows, order):
     tokens = {i: ["$", *words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "$"] for i, t, *_ in rows}
     out = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
-    one, two = Counter(), Counter()
+    counts = Counter()
     for i, t in tokens.items():
         if i not in out:
-            one.update(t[1:])
-            two.update(zip(t, t[1:]))
+            counts.update(tuple(t[k - n + 1 : k + 1]) for k in range(1, len(t)) for n in range(1, order + 1) if k >= n - 1)
+    one = {gram[0]: n for gram, n in counts.items() if len(gram) == 1}
     total, kinds, times = sum(one.values()), len(one), Counter(one.values())
     discount = (times[1] + 1) / (times[1] + 2 * times[2] + 2)
-    for r in scoring.score_documents(docs, prior=5.0).collect():
-        t, score = tokens[r["doc_id"]], 0.0
-        for before, token in zip(t, t[1:]):
-            alone = (one[token] - discount if one[token] else discount * kinds) / total
-            score += math.log10((two[before, token] + 5 * alone) / (one[before] + 5))
+
+    def chance(context, token):
+        if not context:
+            return (one[token] - discount if token in one else discount * kinds) / total
+        seen = one["$"] if context == ("$",) else counts[context]
+        return (counts[*context, token] + 5 * chance(context[1:], token)) / (seen + 5)
+
+    for r in scoring.score_documents(docs, order=order, prior=5.0).collect():
+        t = tokens[r["doc_id"]]
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (r["doc_id"] in out, len(t) - 1, total)
-        assert r["n_known"] == sum(one[x] > 0 for x in t[1:])
-        assert r["base_score"] == pytest.approx(sum(math.log10((one[x] + 1) / (total + kinds + 1)) for x in t[1:]))
-        assert r["score"] == pytest.approx(score)
+        assert r["n_known"] == sum(x in one for x in t[1:])
+        assert r["base_score"] == pytest.approx(sum(math.log10((one.get(x, 0) + 1) / (total + kinds + 1)) for x in t[1:]))
+        assert r["score"] == pytest.approx(sum(math.log10(chance(tuple(t[max(k - order + 1, 0) : k]), t[k])) for k in range(1, len(t))))
 
 
 def test_mix_meets_its_targets(docs, rows):
