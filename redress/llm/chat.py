@@ -22,6 +22,7 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 #: The first character of a control string, backslashes that escape it, and the rest. Marks of other chat templates count, too.
 CONTROL = r"([<\[])(\\*)(\|im_start\|>|\|im_end\|>|/?s>|/?INST\]|</?SYS>>)"
 ESCAPED = CONTROL.replace(r"(\\*)", r"\\(\\*)")
+CUT_BITS = 10
 
 #: Field paths of each known layout and the expression that gives its turns.
 LAYOUTS: dict[tuple[str, ...], str] = {
@@ -60,21 +61,25 @@ def canonical_turns(schema: StructType) -> Column:
     """The turns of every row of a table with ``schema``, as a column of ``array<struct<role, text>>``.
 
     Fields that no layout knows are left aside. Where a table holds the fields
-    of several layouts, a row has the first one whose fields it fills, or else
-    the first one of which it fills any; layouts with more fields come first.
+    of several layouts, the hash of the paths that a row fills selects its
+    mapping. A row whose hash is none of theirs has the first layout whose
+    fields it fills, or else the first one of which it fills any; layouts with
+    more fields come first.
     """
     present = set(field_paths(schema))
-    known = [paths for paths in sorted(LAYOUTS, key=len, reverse=True) if fingerprint(present & set(paths)) == fingerprint(paths)]
+    known = [paths for paths in sorted(LAYOUTS, key=len, reverse=True) if present.issuperset(paths)]
     if not known:
         raise ValueError(f"no chat layout for the fields {sorted(present)}")
-    turns = [F.expr(MAPPINGS[fingerprint(paths)]) for paths in known]
     if len(known) == 1:
-        return turns[0]
-    turns = [t.cast("array<struct<role: string, text: string>>") for t in turns]
-    filled = [[_filled(c) for c in sorted({(p.split("[")[0], "[" in p) for p in paths})] for paths in known]
-    whole = [F.when(reduce(and_, fields), t) for fields, t in zip(filled, turns)]
-    partly = [F.when(reduce(or_, fields), t) for fields, t in zip(filled, turns)]
-    return F.coalesce(*whole, *partly, turns[0])
+        return F.expr(MAPPINGS[fingerprint(known[0])])
+    turns = {fingerprint(paths): F.expr(MAPPINGS[fingerprint(paths)]).cast("array<struct<role: string, text: string>>") for paths in known}
+    filled = {path: _filled((path.split("[")[0], "[" in path)) for paths in known for path in paths}
+    layout = F.sha2(F.array_join(F.array(*[F.when(filled[path], path) for path in sorted(filled)]), "\n"), 256)
+    mapped = [F.when(layout == name, t) for name, t in turns.items()]
+    # Rows that fill the fields of several layouts, or only some of one, have a hash that no layout has.
+    whole = [F.when(reduce(and_, [filled[p] for p in paths]), t) for paths, t in zip(known, turns.values())]
+    partly = [F.when(reduce(or_, [filled[p] for p in paths]), t) for paths, t in zip(known, turns.values())]
+    return F.coalesce(*mapped, *whole, *partly, *list(turns.values())[:1])
 
 
 def _filled(column: tuple[str, bool]) -> Column:
@@ -126,6 +131,20 @@ def format_chats(records: DataFrame, key: str) -> DataFrame:
     return marked.select(F.col("key").alias(key), text.alias("formatted"), F.aggregate("turns", begin, advance)["spans"].alias("loss_spans"))
 
 
+def texts_under(spans: Column, text: Column) -> Column:
+    """The parts of ``text`` under ``spans``, as a list of strings.
+
+    Finding a place in a string takes a walk from its start, so the text is
+    cut into short strings first and each span reads only those it touches.
+    """
+    def part(cuts: Column, span: Column) -> Column:
+        touched = F.slice(cuts, F.shiftright(span["start"], CUT_BITS) + 1, F.shiftright(span["length"], CUT_BITS) + 2)
+        return F.substr(F.array_join(touched, ""), span["start"].bitwiseAND((1 << CUT_BITS) - 1) + 1, span["length"])
+
+    cuts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << CUT_BITS}}}"), F.lit(0))
+    return F.transform(F.array(cuts), lambda c: F.transform(spans, lambda s: part(c, s)))[0]  # binds the cuts once
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted text, as ``array<struct<role, text>>``."""
     pieces = F.filter(F.split(formatted, r"<\|im_end\|>\n"), lambda p: p != "")
@@ -152,7 +171,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     records = conversations.groupBy("conv_id").agg(F.collect_list(F.struct("turn", "role", "text")).alias("turns"))
     chats = format_chats(records, "conv_id").select("*", read_turns(F.col("formatted")).alias("back"))
     said = F.array_join(F.transform("back", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform("loss_spans", lambda s: unescape(F.substr("formatted", s["start"] + 1, s["length"]))), "")
+    learned = F.array_join(F.transform(texts_under(F.col("loss_spans"), F.col("formatted")), unescape), "")
     return chats.select("conv_id", "formatted", "back", said.alias("said"), learned.alias("learned")).select(
         "conv_id", F.size("back").cast("long").alias("n_turns"), F.sha2("said", 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),

@@ -4,10 +4,16 @@ Each tree halves the vectors again and again along random directions. Vectors
 near a cut go to both sides, so that close pairs seldom part, and many trees
 catch those that do. Vectors are compared within leaves only; every pair found
 is verified, and linked vectors are joined into groups.
+
+The upper cuts are fitted on a sample. Where a branch holds too few rows of it
+to go on, further cuts along directions that the whole tree shares keep leaves
+small however large the table is, and the forest itself stays small.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,43 +28,62 @@ TREES = 8
 LEAF = 1000
 SPILL = 0.15
 SAMPLE = 20_000
+#: Sample rows that a branch needs for cuts of its own, and the share of rows that a cut leaves on one side.
+ENOUGH = 32
+SIDE = 0.56
 BLOCK = 4096
 SEED = 11
 
 
+def _cut(at: np.ndarray) -> tuple[float, float]:
+    """Where the right side of a cut begins and the left one ends."""
+    middle, margin = (float(np.median(at)), SPILL * float(at.std())) if len(at) else (0.0, 0.0)
+    return middle - margin, middle + margin
+
+
 class Tree:
-    """Cuts of one tree: node 0 is the root; a child below 0 is a leaf."""
+    """Cuts of one tree: node 0 is the root; a child below 0 is a leaf, which may have finer cuts."""
 
     def __init__(self, sample: np.ndarray, share: float, rng: np.random.Generator, first_leaf: int) -> None:
         """Cut ``sample``, in which each row stands for ``share`` rows, down to leaves of about ``LEAF`` rows."""
         self.directions: list[np.ndarray] = []
         self.cuts: list[tuple[float, float]] = []
         self.children: list[list[int]] = []
+        self.finer: dict[int, list[tuple[float, float]]] = {}
         self.leaves = first_leaf
+        levels = math.ceil(math.log(max(ENOUGH * share / LEAF, 1), 1 / SIDE))
+        self.shared = np.random.default_rng((SEED, first_leaf)).standard_normal((levels, sample.shape[1]))
         self.root = self._split(sample, share, rng)
 
     def _split(self, rows: np.ndarray, share: float, rng: np.random.Generator) -> int:
         direction = rng.standard_normal(rows.shape[1])
         at = rows @ direction
-        middle, margin = (float(np.median(at)), SPILL * float(at.std())) if len(at) else (0.0, 0.0)
-        left, right = at <= middle + margin, at > middle - margin
-        if len(rows) * share <= LEAF or len(rows) < 32 or left.all() or right.all():
+        low, high = _cut(at)
+        left, right = at <= high, at > low
+        if len(rows) * share <= LEAF or len(rows) < ENOUGH or left.all() or right.all():
             self.leaves += 1
+            if len(rows) and len(rows) * share > LEAF:
+                levels = math.ceil(math.log(len(rows) * share / LEAF, 1 / SIDE))
+                self.finer[self.leaves] = [_cut(rows @ d) for d in self.shared[:levels]]
             return -self.leaves
         node = len(self.cuts)
         self.directions.append(direction)
-        self.cuts.append((middle - margin, middle + margin))
+        self.cuts.append((low, high))
         self.children.append([0, 0])
         self.children[node] = [self._split(rows[left], share, rng), self._split(rows[right], share, rng)]
         return node
 
     def route(self, rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Leaves and the places of the rows in each."""
+        """Leaves and the places of the rows in each; the upper half of a leaf's number is its place among the finer cuts."""
         out, waiting = [], [(self.root, np.arange(len(rows)))]
         while waiting:
             node, places = waiting.pop()
             if node < 0:
-                out.append((-node, places))
+                within = [(0, places)]
+                for direction, (low, high) in zip(self.shared, self.finer.get(-node, ())):
+                    cut = [(code, here, rows[here] @ direction) for code, here in within if len(here)]
+                    within = [part for code, here, at in cut for part in ((2 * code, here[at <= high]), (2 * code + 1, here[at > low]))]
+                out += [(code << 32 | -node, here) for code, here in within]
                 continue
             at, (low, high) = rows[places] @ self.directions[node], self.cuts[node]
             waiting += [(self.children[node][0], places[at <= high]), (self.children[node][1], places[at > low])]
@@ -77,7 +102,9 @@ def _compare(key: tuple[pa.Scalar, ...], cell: pa.Table, columns: int, cosine: f
     passed = np.zeros((len(ids), lengths.max()), np.int64)
     passed[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(leaves)
     passed[passed >= leaf] = 0
-    seen, links, group, pairs = np.zeros(leaf, bool), np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+    known, places = np.unique(np.append(passed, 0), return_inverse=True)  # 0 comes first
+    passed = places[:-1].reshape(passed.shape)
+    seen, links, group, pairs = np.zeros(len(known), bool), np.zeros(len(ids), np.int64), np.arange(len(ids)), []
     for at in range(0, len(ids), 512):
         near = rows[at : at + 512] @ rows.T >= cosine
         near &= (part[at : at + 512, None] != part) if a != b else True
@@ -108,7 +135,8 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", cosine: float =
     ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (whether that
     is the row itself). No pair below ``cosine`` is linked; a pair above it is
     missed when all trees part it. The cuts are fitted on at most ``SAMPLE``
-    vectors, drawn by a hash of their ids; every row is then routed. Equal
+    vectors, drawn by a hash of their ids; every row is then routed, and leaves
+    stay near ``LEAF`` rows unless these are too alike to be cut. Equal
     vectors are compared once and counted as often as they occur. Vectors that
     are null, zero, or hold null or non-finite components link with nothing;
     shorter vectors end in zeros; other columns are not read; an empty table
@@ -139,9 +167,9 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", cosine: float =
             place = np.concatenate([h[1] for h in hits])
             order = np.lexsort((leaf, place))
             own = np.split(leaf[order], np.searchsorted(place[order], np.arange(1, len(here))))
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(own, pa.list_(pa.int32())), packed(here)], names=["vec_id", "copies", "leaves", "unit"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(own, pa.list_(pa.int64())), packed(here)], names=["vec_id", "copies", "leaves", "unit"])
 
-    routed = classes.select("vector", "vec_id", "copies").mapInArrow(route, "vec_id long, copies long, leaves array<int>, unit binary")
+    routed = classes.select("vector", "vec_id", "copies").mapInArrow(route, "vec_id long, copies long, leaves array<long>, unit binary")
     routed = cut_lineage(routed)
     sizes = routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     held = routed.select("*", F.explode("leaves").alias("leaf")).join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))

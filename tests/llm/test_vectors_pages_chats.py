@@ -191,3 +191,38 @@ def test_digests_equal_plain_python(spark):
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="no chat layout"):
         chat.format_chats(spark.sql("SELECT 1 AS id, 2 AS other"), "id")
+
+
+def test_texts_under_spans_equal_slices(spark):
+    text = "aé😀\n" * 3000
+    spans = [(0, 0), (0, 5), (1020, 9), (1024, 1024), (4095, 5000), (11_999, 1), (12_000, 0)]
+    row = spark.createDataFrame([(text, spans), ("", [(0, 0)])], "text string, spans array<struct<start: int, length: int>>")
+    got = [r[0] for r in row.select(chat.texts_under(F.col("spans"), F.col("text"))).collect()]
+    assert got == [[text[a : a + n] for a, n in spans], [""]]
+
+
+def test_leaves_stay_small_when_the_table_outgrows_the_sample(monkeypatch):
+    monkeypatch.setattr(forest, "LEAF", 100)
+    rows = np.random.default_rng(3).standard_normal((40_000, 32))
+    largest = []
+    for number in (4000, 40_000):
+        tree = forest.Tree(rows[:400], number / 400, np.random.default_rng(1), 0)
+        leaves = tree.route(rows[:number])
+        assert len(set(leaf for leaf, _ in leaves)) == len(leaves)
+        assert set(np.concatenate([places for _, places in leaves])) == set(range(number))
+        largest.append(max(len(places) for _, places in leaves))
+    assert max(largest) < 500
+
+
+def test_small_samples_still_find_the_links(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF", 50)
+    monkeypatch.setattr(forest, "SAMPLE", 100)
+    rng = np.random.default_rng(5)
+    first = rng.standard_normal((1500, 24))
+    rows = np.concatenate((first, first + 0.1 * rng.standard_normal(first.shape)))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in forest.near_vectors(table).collect()}
+    links = near.sum(1) - 1
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.9 * links.sum()
