@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the tables, and returns documents with the same columns. The last
-stage returns token pieces with their places in the packed sequences.
+stage returns token pieces with their places in the packed sequences. All of
+them take null and empty texts, null ids and sources, and empty tables, which
+give empty results.
 """
 
 from __future__ import annotations
@@ -21,29 +23,39 @@ from redress.session import work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labels table, does not reject."""
+    """Documents that the quality classifier, trained on the labels table, does not reject.
+
+    Null and empty texts get a score like any other text; repeated rows are judged alike.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return docs.where(quality_score(F.col("text"), model) >= THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
+    """One document of every group of near copies: the one with the smallest id.
+
+    Rows that repeat both id and text stay once; different texts under one id
+    stay. Texts without words are in no group, and neither are null ids.
+    """
     copies = near_copies(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the passages that an earlier one holds."""
+    """All documents, without the passages that one with a smaller id holds; a null id counts as the largest."""
     return remove_repeats(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents mixed to the target weights of their sources, repeated where a source has too little text."""
+    """Documents mixed to the target weights of their sources, repeated where a source has too little text.
+
+    A null source is a source of its own; documents without words take no room and stay.
+    """
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token pieces of all documents, packed into sequences."""
+    """Token pieces of all documents, packed into sequences; a text without tokens is an end mark alone."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
