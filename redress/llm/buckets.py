@@ -14,6 +14,7 @@ in between, so that no bucket writes to every fragment.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator
 
 import numpy as np
@@ -75,7 +76,7 @@ class Route:
         first, crowd = first * self.fan, crowd // self.fan
         bounds = np.array([-(-(p << 32) // parts) for p in range(first, first + self.fan + 1)], np.uint64)
         ends, sent = np.searchsorted(keys >> _HALF, bounds), keys.astype(width)
-        return [((first + p) * crowds + crowd, sender, kind, sent[a:b].tobytes(), facts[a:b].tobytes())
+        return [((first + p) * crowds + crowd, sender, kind, sent[a:b].tobytes(), _packed(facts[a:b]))
                 for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
 
 
@@ -85,10 +86,15 @@ def _by_kind(messages: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield kind, messages.filter(pc.equal(messages["kind"], kind)).sort_by("sender")
 
 
-def _entries(column: pa.ChunkedArray, number: int) -> np.ndarray:
-    """``number`` entries of equal size, whatever their type."""
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, f"V{len(data) // number}")
+def _packed(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then the second of each, and so on: mostly small numbers shrink well this way."""
+    return np.ascontiguousarray(numbers).view("u1").reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The numbers behind all ``_packed`` values of ``column``."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(np.frombuffer(x, "u1").reshape(size, -1).T.tobytes() for x in column.to_pylist()), kind)
 
 
 def _gathered(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +108,8 @@ def ask_corpus(
     number: int,
     ask: Callable[[pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray]]],
     add_up: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
-    fact: str,
-    finish: Callable[[pa.Table, dict[int, bytes], np.ndarray], list[tuple]],
+    types: tuple[str, str],
+    finish: Callable[[pa.Table, dict[int, np.ndarray], np.ndarray], list[tuple]],
     schema: pa.Schema,
     short: Container[int] = (),
     totals: tuple[int, int, Callable[[np.ndarray, np.ndarray], np.ndarray]] | None = None,
@@ -114,7 +120,8 @@ def ask_corpus(
     ``ask(texts)`` gives kinds of questions, each with its distinct, sorted keys
     and a fact for each key. ``add_up(kind, places, facts)`` gets, for all
     questions of a kind in a fragment, the place of each key among the distinct
-    ones and its fact (of type ``fact``); it returns an answer to each question.
+    ones and its fact; it returns an answer to each question. ``types`` are those
+    of facts and answers.
     ``finish(texts, answers, sums)`` gets the answers by kind, in the order of
     the bucket's own keys, and returns rows of ``schema``.
 
@@ -123,6 +130,7 @@ def ask_corpus(
     a function of places and facts that gives them; ``finish`` gets the sums.
     """
     route = Route(number, fan_out)
+    fact, reply = types
 
     def width(hop: int, kind: int) -> str:
         return "<u4" if hop == route.hops and kind in short else "<u8"
@@ -138,7 +146,7 @@ def ask_corpus(
             rows = []
             for kind, part in _by_kind(batch):
                 keys, order, _ = _gathered(part)
-                rows += route.send(hop, key[0].as_py(), kind, keys[order], _entries(part["facts"], len(keys))[order], width(hop, kind))
+                rows += route.send(hop, key[0].as_py(), kind, keys[order], _unpacked(part["facts"], fact)[order], width(hop, kind))
             return table(rows, QUESTION)
         return send_on
 
@@ -146,16 +154,16 @@ def ask_corpus(
         rows, answers = [], dict(_by_kind(replies))
         for kind, part in _by_kind(batch):
             keys, order, counts = _gathered(part)
-            found = _entries(answers[kind]["facts"], len(keys))
+            found = _unpacked(answers[kind]["facts"], reply)
             own = np.empty_like(found)
             own[order] = found
             ends = np.cumsum(counts)
-            rows += [(to, key[0].as_py(), kind, own[b - n : b].tobytes()) for to, n, b in zip(part["sender"].to_pylist(), counts, ends)]
+            rows += [(to, key[0].as_py(), kind, _packed(own[b - n : b])) for to, n, b in zip(part["sender"].to_pylist(), counts, ends)]
         return table(rows, ANSWER)
 
     def places(kind: int, part: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         asked = [np.frombuffer(k, width(route.hops, kind)) for k in part["keys"].to_pylist()]
-        return asked, np.unique(np.concatenate(asked), return_inverse=True)[1], np.frombuffer(b"".join(part["facts"].to_pylist()), fact)
+        return asked, np.unique(np.concatenate(asked), return_inverse=True)[1], _unpacked(part["facts"], fact)
 
     def answer(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         rows = []
@@ -163,7 +171,7 @@ def ask_corpus(
             asked, place, facts = places(kind, part)
             found, at = add_up(kind, place, facts), 0
             for sender, keys in zip(part["sender"].to_pylist(), asked):
-                rows.append((sender, key[0].as_py(), kind, found[at : at + len(keys)].tobytes()))
+                rows.append((sender, key[0].as_py(), kind, _packed(found[at : at + len(keys)])))
                 at += len(keys)
         return table(rows, ANSWER)
 
@@ -175,8 +183,10 @@ def ask_corpus(
     def closing(batch: pa.Table, replies: pa.Table) -> pa.Table:
         if not batch.num_rows:
             return table([], schema)
-        answers = {kind: b"".join(part["facts"].to_pylist()) for kind, part in _by_kind(replies)}
-        return table(finish(batch, answers, np.frombuffer(answers.pop(_TOTALS, b""), "<f8")), schema)
+        answers: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(0, reply))
+        for kind, part in _by_kind(replies):
+            answers[kind] = _unpacked(part["facts"], "<f8" if kind == _TOTALS else reply)
+        return table(finish(batch, answers, answers[_TOTALS]), schema)
 
     asked = [texts.groupBy("bucket").applyInArrow(question, from_arrow_schema(QUESTION))]
     for hop in range(2, route.hops + 1):
@@ -197,7 +207,7 @@ def _for_all(number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sums = np.array([x or 0.0 for x in row.values()], "<f8").tobytes()
+                sums = _packed(np.array([x or 0.0 for x in row.values()], "<f8"))
                 for first in range(0, number, 10_000):
                     yield from table([(b, 0, _TOTALS, sums) for b in range(first, min(first + 10_000, number))], ANSWER).to_batches()
 

@@ -67,10 +67,10 @@ def shared_shingles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         # A byte on a log scale tells rare from frequent; 0 is a single document.
         return np.minimum(8 * np.log2(np.bincount(places, counts)), 255).astype("u1")[places]
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], _sums: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, np.ndarray], _sums: np.ndarray) -> list[tuple]:
         sets = shingle_sets(batch["text"].to_pylist(), words)
         places = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        spread, at, rows = np.frombuffer(answers.get(0, b""), "u1")[places], 0, []
+        spread, at, rows = answers[0][places], 0, []
         for doc_id, own in zip(batch["doc_id"].to_pylist(), sets):
             n, often = len(own), spread[at : at + len(own)]
             at += n
@@ -86,7 +86,7 @@ def shared_shingles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             rows.append((doc_id, n, same, own[:1].view(np.int64)[0], rare, kept.tobytes()))
         return rows
 
-    return ask_corpus(texts, number, ask, add_up, "u1", finish, FOUND, short=(0,))
+    return ask_corpus(texts, number, ask, add_up, ("u1", "u1"), finish, FOUND, short=(0,))
 
 
 def _link(key: tuple[pa.Scalar, ...], cell: pa.Table, percent: int) -> pa.Table:

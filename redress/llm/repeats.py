@@ -147,11 +147,11 @@ def _judge(docs: DataFrame, window: int, keep: Callable[..., tuple], schema: pa.
         np.minimum.at(least, places, ids)
         return (least[places] < ids).astype("u1")
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], _sums: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, np.ndarray], _sums: np.ndarray) -> list[tuple]:
         batch, ids, texts, counts, starts, grams = suspects(batch)
         _, first, places = np.unique(grams, return_index=True, return_inverse=True)
         owner = np.repeat(ids, counts)
-        gone = (np.frombuffer(answers.get(0, b""), "u1")[places] == 1) | (owner[starts[first]][places] < owner[starts])
+        gone = (answers[0][places] == 1) | (owner[starts[first]][places] < owner[starts])
         edges = np.zeros(len(owner) + 1, np.int32)
         np.add.at(edges, starts[gone], 1)
         np.add.at(edges, starts[gone] + window, -1)
@@ -162,7 +162,7 @@ def _judge(docs: DataFrame, window: int, keep: Callable[..., tuple], schema: pa.
             rows.append(keep(row, text, n, None if own.all() else own.tolist()))
         return rows
 
-    return ask_corpus(texts, number, ask, add_up, "<i8", finish, schema)
+    return ask_corpus(texts, number, ask, add_up, ("<i8", "u1"), finish, schema)
 
 
 def passage_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:

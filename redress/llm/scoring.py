@@ -115,13 +115,13 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
         sums = np.bincount(places, counts)
         return np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()])
 
-    def finish(batch: pa.Table, answers: dict[int, bytes], sums: np.ndarray) -> list[tuple]:
+    def finish(batch: pa.Table, answers: dict[int, np.ndarray], sums: np.ndarray) -> list[tuple]:
         tokens, starts = _tokens(batch["text"].to_pylist())
         counts = []
         for n in range(1, order + 1):
             grams, at = _grams(tokens, starts, n)
             here = np.zeros(len(tokens), np.uint32)
-            here[at] = np.frombuffer(answers[n], "<u4")[np.searchsorted(np.unique(grams), grams)]
+            here[at] = answers[n][np.searchsorted(np.unique(grams), grams)]
             counts.append(here)
         del grams, at, tokens
         total, kinds, once, twice = sums
@@ -144,7 +144,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -
         return list(zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), np.diff(starts).tolist(), seen.tolist(),
                         [int(total)] * batch.num_rows, base.tolist(), scores.tolist()))
 
-    return ask_corpus(texts, number, ask, add_up, "<u4", finish, SCORES, short=range(2, order + 1), totals=(1, 4, tokens_and_kinds))
+    return ask_corpus(texts, number, ask, add_up, ("<u4", "<u4"), finish, SCORES, short=range(2, order + 1), totals=(1, 4, tokens_and_kinds))
 
 
 def score_documents_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,10 +28,10 @@ def test_words_are_counted_over_any_number_of_hops(spark, fan_out, short):
         return np.bincount(places, facts).astype("<u4")[places]
 
     def finish(batch, answers, sums):
-        return [(batch["bucket"][0].as_py(), int(np.frombuffer(answers.get(7, b""), "<u4").sum()), sums[0])]
+        return [(batch["bucket"][0].as_py(), int(answers[7].sum()), sums[0])]
 
     rows = spark.createDataFrame(list(texts.items()), "bucket long, text string").select("bucket", F.col("text").cast("binary").alias("text"))
-    got = ask_corpus(rows, number, ask, add_up, "<u4", finish, COUNTS, short, (7, 1, lambda _places, facts: np.array([facts.sum()])), fan_out)
+    got = ask_corpus(rows, number, ask, add_up, ("<u4", "<u4"), finish, COUNTS, short, (7, 1, lambda _places, facts: np.array([facts.sum()])), fan_out)
     often = Counter(w for t in texts.values() for w in t.split())
     assert {r["bucket"]: (r["count"], r["total"]) for r in got.collect()} == {
         b: (sum(often[w] for w in t.split()), sum(often.values())) for b, t in texts.items()}
