@@ -7,8 +7,8 @@ and answers each of them. So a very frequent key costs a task one entry a
 bucket, and no task ever holds more than a bucket or a fragment.
 
 Keys are 64-bit hashes. Answers come back in the order of the question, without
-the keys. Where a rare mix-up of two keys does no harm, only the lower halves
-of the keys travel. In a large corpus questions and answers pass through tasks
+the keys. Where a rare mix-up of two keys does no harm, only 32 bits of each
+key travel. In a large corpus questions and answers pass through tasks
 in between, so that no bucket writes to every fragment.
 """
 
@@ -75,9 +75,16 @@ class Route:
         first, crowd = divmod(sender, self._crowds(hop - 1))
         first, crowd = first * self.fan, crowd // self.fan
         bounds = np.array([-(-(p << 32) // parts) for p in range(first, first + self.fan + 1)], np.uint64)
-        ends, sent = np.searchsorted(keys >> _HALF, bounds), keys.astype(width)
-        return [((first + p) * crowds + crowd, sender, kind, sent[a:b].tobytes(), _packed(facts[a:b]))
-                for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        ends = np.searchsorted(keys >> _HALF, bounds)
+        rows = []
+        for p, (a, b) in enumerate(zip(ends, ends[1:])):
+            if b > a:
+                own = keys[a:b]
+                if width == "<u4":  # the first 32 bits that tell keys of this part from each other
+                    own = ((own - (bounds[p] << _HALF)) >> np.uint64(33 - parts.bit_length())).astype(width)
+                steps = np.diff(own, prepend=own.dtype.type(0))
+                rows.append(((first + p) * crowds + crowd, sender, kind, _packed(steps), _packed(facts[a:b])))
+        return rows
 
 
 def _by_kind(messages: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -97,9 +104,15 @@ def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(np.frombuffer(x, "u1").reshape(size, -1).T.tobytes() for x in column.to_pylist()), kind)
 
 
+def _keys(value: bytes, width: str) -> np.ndarray:
+    """The keys of one message, which travel as steps from each to the next."""
+    steps = np.frombuffer(np.frombuffer(value, "u1").reshape(np.dtype(width).itemsize, -1).T.tobytes(), width)
+    return np.cumsum(steps, dtype=steps.dtype)
+
+
 def _gathered(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys that messages of one kind ask about, the order that sorts them, and how many each message has."""
-    keys = np.frombuffer(b"".join(messages["keys"].to_pylist()), "<u8")
+    keys = np.concatenate([_keys(k, "<u8") for k in messages["keys"].to_pylist()])
     return keys, np.argsort(keys, kind="stable"), pc.binary_length(messages["keys"]).to_numpy() // 8
 
 
@@ -125,7 +138,7 @@ def ask_corpus(
     ``finish(texts, answers, sums)`` gets the answers by kind, in the order of
     the bucket's own keys, and returns rows of ``schema``.
 
-    Keys of the kinds in ``short`` lose their upper halves on the last hop.
+    Keys of the kinds in ``short`` are cut to 32 bits on the last hop.
     ``totals`` may name a kind, how many numbers to sum over all fragments, and
     a function of places and facts that gives them; ``finish`` gets the sums.
     """
@@ -162,7 +175,7 @@ def ask_corpus(
         return table(rows, ANSWER)
 
     def places(kind: int, part: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        asked = [np.frombuffer(k, width(route.hops, kind)) for k in part["keys"].to_pylist()]
+        asked = [_keys(k, width(route.hops, kind)) for k in part["keys"].to_pylist()]
         return asked, np.unique(np.concatenate(asked), return_inverse=True)[1], _unpacked(part["facts"], fact)
 
     def answer(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
