@@ -88,3 +88,12 @@ def test_models_zero_vectors_and_scale(spark):
     scaled = table.withColumn("embedding", F.transform("embedding", lambda x: (x * 3).cast("float")))
     assert sorted(map(tuple, similar_complaints(scaled).select("complaint_id", "rank", "similar_id").collect())) == sorted(tuple(r)[:3] for r in got)
     assert similar_complaints(table.limit(0)).collect() == []
+
+
+def test_no_vector_is_copied_for_the_cells_it_searches(spark):
+    """Vectors without any groups need nearly all cells; only neighbours found are shuffled then."""
+    vectors = np.random.default_rng(6).standard_normal((400, 32))
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "complaint_id long, embedding array<float>, model string")
+    got = similar_complaints(table, cell_size=20)
+    assert "vector" not in got._jdf.queryExecution().toString()
+    assert recall(got.collect(), table.collect()) >= 0.95
