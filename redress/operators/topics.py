@@ -62,14 +62,16 @@ def best_kmeans(
 
     ``points`` needs a ``features`` vector column. It is checkpointed, not
     cached: MLlib then caches its own vector form for each fit instead of
-    converting cached rows on every pass. ``parallel_fits`` fits run as
+    converting cached rows on every pass. They lie in one partition a core at
+    most: every task of every pass reports to Spark's driver, so more tasks
+    would send it more without being faster. ``parallel_fits`` fits run as
     concurrent Spark jobs, which bounds the copies in memory. Each fit runs
     to convergence (no centre moves), so the kept centres are the means of
     their members. Random initial centres are the default: on
     near-orthogonal sentence vectors the k-means|| seeding tends to leave
     single-point clusters and a higher cost.
     """
-    points = cut_lineage(points)
+    points = cut_lineage(points).coalesce(points.sparkSession.sparkContext.defaultParallelism)
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode=init_mode,

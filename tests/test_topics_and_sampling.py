@@ -54,6 +54,14 @@ def test_clustering_properties(spark, data_root):
     assert list(sizes) == sorted(sizes, reverse=True)
 
 
+def test_clustering_uses_one_task_a_core_at_most(spark, monkeypatch):
+    seen, fit = [], T.KMeans.fit
+    monkeypatch.setattr(T.KMeans, "fit", lambda self, points: seen.append(points.rdd.getNumPartitions()) or fit(self, points))
+    rows = spark.range(0, 400, 1, 100).select(F.array(F.rand(1), F.rand(2)).alias("embedding"), F.col("id").alias("complaint_id"))
+    T.best_kmeans(T.vectors(rows), k=2, n_init=2)
+    assert len(seen) == 2 and max(seen) <= spark.sparkContext.defaultParallelism
+
+
 def test_split_is_stable_and_about_one_in_five(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.1")
     emb = read_table(spark, tables_dir, "narrative_embeddings")
