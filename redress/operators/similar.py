@@ -42,7 +42,9 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
     """``complaint_id``, ``model`` and the ``vector`` at unit length; vectors that have no direction are left out."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     sized = embeddings.select("complaint_id", "model", "embedding", length.alias("length")).where("length > 0 AND length < double('Infinity')")
-    return sized.select("complaint_id", "model", F.transform("embedding", lambda x: (x / F.col("length")).cast("float")).alias("vector"))
+    # As a variable the length is computed once a vector; as a column Spark would put its expression in place and compute it for every component.
+    unit = F.transform(F.array("length"), lambda n: F.transform("embedding", lambda x: (x / n).cast("float")))[0]
+    return sized.select("complaint_id", "model", unit.alias("vector"))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
